@@ -165,7 +165,8 @@ def distributor_feed_rows(fact: DataFrame, contracts: DataFrame, year: int | Non
         F.sum(F.when(F.col("year") == F.col("_t") - 1, F.col("net"))).alias("prev"),
         F.max("_t").alias("_t"))
     ids = fact.groupBy("distributor_id", "distributor_name", "distributor_tier").agg(F.count(F.lit(1)).alias("_n"))
-    latest = ids.join(contracts, "distributor_id").groupBy("distributor_name", "distributor_tier").agg(
+    terms = contracts.select("distributor_id", "end_date", "contract_id", "start_date", "status")
+    latest = ids.join(terms, "distributor_id").groupBy("distributor_name", "distributor_tier").agg(
         F.max(F.struct("end_date", "contract_id", "start_date", "status")).alias("c"))
     j = (matrix.join(growth, (matrix["n"] == growth["distributor_name"]) & (matrix["ti"] == growth["distributor_tier"]),
                      "left").drop("distributor_name", "distributor_tier")

@@ -1,0 +1,3 @@
+"""DuckDB SQL stating what some queries return, used to test the Spark jobs."""
+
+ORACLE_SQL: dict[str, str] = {}

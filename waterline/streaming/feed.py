@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 from waterline.operators.analysis import monthly_trend
 from waterline.operators.lines import late_line_audit, utc_date
 from waterline.operators.reports import count_if
-from waterline.plans.store import FactStore, MergeResult, bucket_of, path_exists
+from waterline.plans.store import FactStore, MergeResult, bucket_of, is_directory, path_exists
 from waterline.schemas import TXN_LINES
 from waterline.session import reliable_checkpoint
 from waterline.sources.tables import read_masters, table_path
@@ -36,12 +36,25 @@ from waterline.sources.tables import read_masters, table_path
 BatchFn = Callable[[DataFrame, int], None]
 
 
+def _stream_source_path(spark: SparkSession, source: str) -> str:
+    """A path the file stream source accepts for ``source``.
+
+    A folder is used as it is.  A single file becomes a glob matching only
+    that file (its last character in brackets), since the file source lists a
+    folder or a glob, not a bare file.
+    """
+    source = source.rstrip("/")
+    if is_directory(spark, source) or any(ch in source for ch in "*?[{"):
+        return source
+    return f"{source[:-1]}[{source[-1]}]"
+
+
 def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The raw feed as a stream: a Parquet file or folder of files, oldest first."""
     reader = spark.readStream.schema(TXN_LINES).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source)
+    return reader.parquet(_stream_source_path(spark, source))
 
 
 def run_stream(stream: DataFrame, on_batch: BatchFn, progress_dir: str, available_now: bool = True) -> None:
