@@ -64,3 +64,13 @@ def pct_change(curr: Column | str, prev: Column | str) -> Column:
     """100 x (curr - prev) / prev; NULL when prev is NULL or 0."""
     curr, prev = col_(curr), col_(prev)
     return F.try_divide((curr - prev) * hundred(), prev)
+
+
+def fraction(num: Column | str, den: Column | str) -> Column:
+    """num / den in DOUBLE for unrounded ratios; NULL when den is 0 or NULL.
+
+    Decimal division keeps only a handful of digits once the operands are
+    wide, so reports that publish a ratio unrounded divide in double
+    precision instead (the operands stay exact decimals up to this point).
+    """
+    return F.try_divide(col_(num).cast("double"), col_(den).cast("double"))

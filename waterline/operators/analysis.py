@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waterline.functions.lookup import bounded_broadcast
-from waterline.functions.numeric import as_double, dec, hundred, mean, ratio
+from waterline.functions.numeric import as_double, dec, fraction, hundred, mean, ratio
 from waterline.functions.rules import concentration_level, price_position, recommendation
-from waterline.operators.reports import ALL_ROWS, SEGMENT, segment_benchmark
+from waterline.operators.reports import all_rows, SEGMENT, segment_benchmark
+from waterline.operators.star_sql import (DISTRIBUTOR_SCORECARD_CTES, FAMILY_ANALYSIS_CTES,
+                                         PRICE_OPPORTUNITIES_CTES, PROMOTION_SUMMARY_CTES, with_star)
 
 
 def quarterly_summary(fact: DataFrame) -> DataFrame:
@@ -25,8 +27,8 @@ def quarterly_summary(fact: DataFrame) -> DataFrame:
                     as_double("net").alias("net_revenue"), as_double("margin").alias("gross_margin"),
                     as_double("disc").alias("avg_discount"), as_double("mpct").alias("avg_margin"),
                     as_double("rebate").alias("rebate_spend"),
-                    as_double(ratio("net", "total_lenses")).alias("asp"),
-                    as_double(ratio(F.col("rebate") * hundred(), "net")).alias("rebate_pct_rev"))
+                    fraction("net", "total_lenses").alias("asp"),
+                    fraction(F.col("rebate") * hundred(), "net").alias("rebate_pct_rev"))
 
 
 def monthly_trend(fact: DataFrame) -> DataFrame:
@@ -41,7 +43,7 @@ def monthly_trend_from_sums(g: DataFrame) -> DataFrame:
     """Final projection of the monthly trend from (year, month, net, volume, disc, mpct, rebate)."""
     return g.select("year", "month", as_double("net").alias("net_revenue"), F.col("volume").cast("long"),
                     as_double("disc").alias("avg_discount"), as_double("mpct").alias("avg_margin"),
-                    as_double("rebate").alias("rebate_spend"), as_double(ratio("net", "volume")).alias("asp"))
+                    as_double("rebate").alias("rebate_spend"), fraction("net", "volume").alias("asp"))
 
 
 def family_analysis_exact(fact: DataFrame, rivals: DataFrame) -> DataFrame:
@@ -68,10 +70,10 @@ def distributor_scorecard_exact(fact: DataFrame) -> DataFrame:
         F.sum("net_revenue").alias("net"), F.sum("total_lenses").alias("volume"),
         mean("discount_pct").alias("disc"), mean("margin_pct").alias("mpct"),
         F.count(F.lit(1)).alias("txn_count"))
-    total_net, total_volume = F.sum("net").over(ALL_ROWS), F.sum("volume").over(ALL_ROWS)
-    asp = ratio("net", "volume")
-    return g.select("*", ratio(F.col("net") * hundred(), total_net).alias("share"), asp.alias("asp"),
-                    F.round(ratio(asp * hundred(), ratio(total_net, total_volume)), 0).alias("index"))
+    total_net, total_volume = F.sum("net").over(all_rows()), F.sum("volume").over(all_rows())
+    asp = fraction("net", "volume")
+    return g.select("*", fraction(F.col("net") * hundred(), total_net).alias("share"), asp.alias("asp"),
+                    F.round(fraction(asp * 100, fraction(total_net, total_volume)), 0).alias("index"))
 
 
 def distributor_scorecard(fact: DataFrame) -> DataFrame:
@@ -98,8 +100,8 @@ def promotion_summary_exact(fact: DataFrame, programs: DataFrame) -> DataFrame:
     g = per_id.join(p, "rebate_promo_id").groupBy("promo_name", "promo_type").agg(
         F.sum("redemptions").alias("redemptions"), F.sum("net").alias("net"), F.sum("cost").alias("cost"),
         F.sum("margin").alias("margin"))
-    return g.select("*", ratio("net", "cost").alias("revenue_roi"),
-                    ratio(F.col("margin") - F.col("cost"), "cost").alias("net_roi"))
+    return g.select("*", fraction("net", "cost").alias("revenue_roi"),
+                    fraction(F.col("margin") - F.col("cost"), "cost").alias("net_roi"))
 
 
 def promotion_summary(fact: DataFrame, programs: DataFrame) -> DataFrame:
@@ -145,3 +147,46 @@ def top_recommendations(opportunities: DataFrame, k: int = 10) -> DataFrame:
         F.row_number().over(w).cast("int").alias("rank"), "product_name", "family", "avg_net", "avg_margin",
         "competitor_avg", "gap_pct", "est_2pct_increase",
         recommendation("avg_net", "avg_margin", "competitor_avg").alias("recommendation"))
+
+
+# SQL statement of each result above, for checking on a second engine ----------------
+
+QUARTERLY_SUMMARY_SQL = with_star("""SELECT year, quarter, count(*) AS transactions, CAST(sum(total_lenses) AS BIGINT) AS total_lenses,
+       CAST(sum(net_revenue) AS DOUBLE) AS net_revenue, CAST(sum(gross_margin) AS DOUBLE) AS gross_margin,
+       CAST(avg(discount_pct) AS DOUBLE) AS avg_discount, CAST(avg(margin_pct) AS DOUBLE) AS avg_margin,
+       CAST(sum(rebate_amount) AS DOUBLE) AS rebate_spend, sum(net_revenue) / nullif(sum(total_lenses), 0) AS asp,
+       100 * sum(rebate_amount) / nullif(sum(net_revenue), 0) AS rebate_pct_rev
+FROM fact GROUP BY year, quarter""")
+
+FAMILY_ANALYSIS_SQL = with_star(FAMILY_ANALYSIS_CTES + """
+SELECT family, lens_type, replacement, net_revenue, volume, avg_list, avg_net, avg_discount, avg_margin, competitor_avg,
+       price_position FROM fa""")
+
+DISTRIBUTOR_SCORECARD_SQL = with_star(DISTRIBUTOR_SCORECARD_CTES + """ SELECT * FROM sc""")
+
+CONCENTRATION_SUMMARY_SQL = with_star(DISTRIBUTOR_SCORECARD_CTES + """
+SELECT coalesce(sum(revenue_share * revenue_share), 0) AS hhi,
+       CASE WHEN coalesce(sum(revenue_share * revenue_share), 0) > 2500 THEN 'HIGHLY CONCENTRATED'
+            WHEN coalesce(sum(revenue_share * revenue_share), 0) > 1500 THEN 'MODERATELY CONCENTRATED'
+            ELSE 'COMPETITIVE' END AS level,
+       max(revenue_share) AS top_share
+FROM sc""")
+
+PROMOTION_SUMMARY_SQL = with_star(PROMOTION_SUMMARY_CTES + """ SELECT * FROM ps""")
+
+PRICE_OPPORTUNITIES_SQL = with_star(PRICE_OPPORTUNITIES_CTES + """
+SELECT product_name, family, lens_type, replacement, avg_net, avg_margin, volume, net_revenue, competitor_avg, gap_pct,
+       est_2pct_increase FROM po""")
+
+TOP_RECOMMENDATIONS_SQL = with_star(PRICE_OPPORTUNITIES_CTES + """
+SELECT CAST(row_number() OVER (ORDER BY est_2pct_increase DESC NULLS LAST, product_name, family) AS INTEGER) AS rank,
+       product_name, family, avg_net, avg_margin, competitor_avg, gap_pct, est_2pct_increase,
+       CASE WHEN avg_net < 0.95 * competitor_avg AND avg_margin > 0.55 THEN 'PRICE_INCREASE'
+            WHEN avg_net > 1.05 * competitor_avg THEN 'ABOVE_MARKET'
+            WHEN avg_margin < 0.45 THEN 'MARGIN_PRESSURE' ELSE 'HOLD' END AS recommendation
+FROM po ORDER BY rank LIMIT 10""")
+
+MONTHLY_TREND_SQL = with_star("""SELECT year, month, CAST(sum(net_revenue) AS DOUBLE) AS net_revenue, CAST(sum(total_lenses) AS BIGINT) AS volume,
+       CAST(avg(discount_pct) AS DOUBLE) AS avg_discount, CAST(avg(margin_pct) AS DOUBLE) AS avg_margin,
+       CAST(sum(rebate_amount) AS DOUBLE) AS rebate_spend, sum(net_revenue) / nullif(sum(total_lenses), 0) AS asp
+FROM fact GROUP BY year, month""")

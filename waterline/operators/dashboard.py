@@ -16,14 +16,16 @@ from waterline.functions.rules import month_abbreviation
 from waterline.operators.analysis import (distributor_scorecard_exact, family_analysis_exact,
                                           price_opportunities, promotion_summary_exact, top_recommendations)
 from waterline.operators.findings import eligible_redemption_rate, promotion_actions
-from waterline.operators.reports import ALL_ROWS, SEGMENT
+from waterline.operators.reports import all_rows, SEGMENT
+from waterline.operators.star_sql import (CAMPAIGN_STATUS_CTES, DISTRIBUTOR_SCORECARD_CTES,
+                                         PERIOD_ROWS_CTES, TOP_PRODUCT_MATRIX_CTES, with_star)
 
 FEED_SECTIONS = ["quarterly", "monthly", "products", "promos", "distributors", "insights", "recommendations"]
 
 
 def _target_year(df: DataFrame, year: int | None) -> DataFrame:
     """Rows of ``year``, or of the latest year present when ``year`` is None."""
-    target = F.max("year").over(ALL_ROWS) if year is None else F.lit(year)
+    target = F.max("year").over(all_rows()) if year is None else F.lit(year)
     return df.withColumn("_target", target).where(F.col("year") == F.col("_target")).drop("_target")
 
 
@@ -126,7 +128,7 @@ def distributor_matrix(fact: DataFrame) -> DataFrame:
         F.col("distributor_name").alias("n"), F.col("distributor_tier").alias("ti"), round_to("share", 1).alias("sh"),
         ix.alias("ix"), round_to(F.col("disc") * hundred(), 1).alias("dc"),
         round_to(F.col("mpct") * hundred(), 1).alias("mg"), band.alias("index_band"),
-        F.coalesce(F.col("share") == F.max("share").over(ALL_ROWS), F.lit(False)).alias("is_top"))
+        F.coalesce(F.col("share") == F.max("share").over(all_rows()), F.lit(False)).alias("is_top"))
 
 
 def promotion_portfolio(status: DataFrame) -> DataFrame:
@@ -158,7 +160,7 @@ def distributor_feed_rows(fact: DataFrame, contracts: DataFrame, year: int | Non
     """Distributor tiles with growth, contract status, renewal month and a risk flag per name and tier."""
     matrix = distributor_matrix(fact)
     by_year = fact.groupBy("distributor_name", "distributor_tier", "year").agg(F.sum("net_revenue").alias("net"))
-    target = F.max("year").over(ALL_ROWS) if year is None else F.lit(year)
+    target = F.max("year").over(all_rows()) if year is None else F.lit(year)
     by_year = by_year.withColumn("_t", target)
     growth = by_year.groupBy("distributor_name", "distributor_tier").agg(
         F.sum(F.when(F.col("year") == F.col("_t"), F.col("net"))).alias("curr"),
@@ -297,3 +299,43 @@ def dashboard_feed(fact: DataFrame, programs: DataFrame, skus: DataFrame, rivals
     for s in sections[1:]:
         doc = doc.join(s, "_doc")
     return doc.select(*FEED_SECTIONS)
+
+
+# SQL statement of each result above, for checking on a second engine ----------------
+
+PERIOD_SERIES_SQL = with_star(PERIOD_ROWS_CTES + """
+SELECT section, CAST(period AS INTEGER) AS period, label, revenue, rebate, CAST(asp AS DOUBLE) AS asp FROM periods""")
+
+TOP_PRODUCT_MATRIX_SQL = with_star(TOP_PRODUCT_MATRIX_CTES + """ SELECT * FROM tpm""")
+
+CAMPAIGN_STATUS_SQL = with_star(CAMPAIGN_STATUS_CTES + """ SELECT * FROM cs""")
+
+DISTRIBUTOR_MATRIX_SQL = with_star(DISTRIBUTOR_SCORECARD_CTES + """
+SELECT distributor_name AS n, distributor_tier AS ti, round(revenue_share, 1) AS sh, CAST(price_index AS BIGINT) AS ix,
+       round(avg_discount * 100, 1) AS dc, round(avg_margin * 100, 1) AS mg,
+       CASE WHEN price_index < 100 THEN 'below 100' WHEN price_index <= 103 THEN '100-103' ELSE 'above 103' END AS index_band,
+       revenue_share = max(revenue_share) OVER () AS is_top
+FROM sc""")
+
+HEADLINE_KPIS_SQL = with_star(PERIOD_ROWS_CTES + """,
+q AS (SELECT * FROM periods WHERE section = 'quarterly'),
+l AS (SELECT * FROM q ORDER BY period DESC LIMIT 1),
+p AS (SELECT q.* FROM q, l WHERE q.period = l.period - 1),
+f AS (SELECT * FROM q ORDER BY period LIMIT 1)
+SELECT CAST((SELECT y FROM target) AS INTEGER) AS year, l.label AS last_quarter, l.revenue AS last_revenue,
+       round(100 * (l.revenue - p.revenue) / nullif(p.revenue, 0), 1) AS revenue_change_pct,
+       CAST(l.asp AS DOUBLE) AS last_asp, round(100 * (l.asp - f.asp) / nullif(f.asp, 0), 1) AS asp_change_vs_first_pct,
+       l.rebate AS last_rebate, round(100 * (l.rebate - p.rebate) / nullif(p.rebate, 0), 0) AS rebate_change_pct,
+       round(100 * l.rebate / nullif(l.revenue, 0), 0) AS rebate_share_pct,
+       (SELECT CAST(sum(revenue) AS BIGINT) FROM q) AS year_revenue, (SELECT CAST(sum(lines) AS BIGINT) FROM q) AS year_lines,
+       (SELECT CAST(sum(lenses) AS BIGINT) FROM q) AS year_lenses
+FROM l CROSS JOIN f LEFT JOIN p ON true""")
+
+PROMOTION_PORTFOLIO_SQL = with_star(CAMPAIGN_STATUS_CTES + """
+SELECT CAST(coalesce(sum(sp), 0) AS BIGINT) AS total_spend, round(avg(rt), 1) AS avg_redemption_rate,
+       CAST(coalesce(sum(ir), 0) AS BIGINT) AS promoted_revenue, round(sum(ir) / nullif(sum(sp), 0), 1) AS blended_roi
+FROM cs""")
+
+COMPETITOR_COMPARISON_SQL = with_star(TOP_PRODUCT_MATRIX_CTES + """
+SELECT rank, n, np, cp, round(CAST(cp AS DECIMAL(18,2)) - CAST(np AS DECIMAL(18,2)), 2) AS gap
+FROM tpm WHERE rp = 'Daily' AND cp IS NOT NULL AND cp <> 0""")

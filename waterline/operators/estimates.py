@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waterline.functions.lookup import bounded_broadcast
-from waterline.functions.numeric import as_double, ratio
-from waterline.operators.reports import ALL_ROWS
+from waterline.functions.numeric import fraction
+from waterline.operators.reports import all_rows
+from waterline.operators.star_sql import with_star
 
 # Relative standard deviation of the distinct-count sketch: 1% gives a 5% bound with wide margin.
 DISTINCT_RSD = 0.01
@@ -49,7 +50,7 @@ def approx_heavy_distributors(fact: DataFrame, share: float = 0.05) -> DataFrame
     within any error bound) at the cost of one small shuffle.
     """
     g = fact.groupBy("distributor_id").agg(F.count(F.lit(1)).alias("est_lines"))
-    g = g.withColumn("_total", F.sum("est_lines").over(ALL_ROWS))
+    g = g.withColumn("_total", F.sum("est_lines").over(all_rows()))
     est_share = F.col("est_lines") / F.col("_total")
     return g.where(est_share >= share).select("distributor_id", "est_lines", est_share.alias("est_share"))
 
@@ -120,7 +121,7 @@ def price_elasticity_by_family(fact: DataFrame, min_points: int = 3) -> DataFram
     pts = fact.groupBy("family", "year", "month").agg(F.sum("net_revenue").alias("net"),
                                                       F.sum("total_lenses").alias("vol"))
     pts = pts.where((F.col("vol") > 0) & (F.col("net") > 0)).select(
-        "family", F.log(as_double(ratio("net", "vol"))).alias("x"), F.log(F.col("vol").cast("double")).alias("y"))
+        "family", F.log(fraction("net", "vol")).alias("x"), F.log(F.col("vol").cast("double")).alias("y"))
     w = Window.partitionBy("family")
     pts = pts.select("family", "x", "y", (F.col("x") - F.avg("x").over(w)).alias("dx"),
                      (F.col("y") - F.avg("y").over(w)).alias("dy"))
@@ -135,3 +136,15 @@ def price_elasticity_by_family(fact: DataFrame, min_points: int = 3) -> DataFram
                     F.when(ok, F.col("my") - slope * F.col("mx")).alias("intercept"),
                     F.when(ok, r2).alias("r2"))
 
+
+
+# SQL statement of the exact model above, for checking on a second engine ----------------
+
+PRICE_ELASTICITY_BY_FAMILY_SQL = with_star(""", pts AS (
+    SELECT family, ln(CAST(sum(net_revenue) AS DOUBLE) / sum(total_lenses)) AS x, ln(sum(total_lenses)) AS y
+    FROM fact GROUP BY family, year, month HAVING sum(total_lenses) > 0 AND sum(net_revenue) > 0)
+SELECT family, count(*) AS points,
+       CASE WHEN count(*) >= 3 AND max(x) > min(x) THEN regr_slope(y, x) END AS elasticity,
+       CASE WHEN count(*) >= 3 AND max(x) > min(x) THEN regr_intercept(y, x) END AS intercept,
+       CASE WHEN count(*) >= 3 AND max(x) > min(x) AND var_pop(y) > 0 THEN regr_r2(y, x) END AS r2
+FROM pts GROUP BY family""")

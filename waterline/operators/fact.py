@@ -26,6 +26,7 @@ from waterline.functions.text import parse_list_text
 from waterline.operators.lines import current_versions, line_validation_quarantine, with_rejection_reason
 from waterline.schemas import FACT_COLUMNS, MONEY, PRICE, RATE
 from waterline.sources.tables import Masters
+from waterline.operators.star_sql import with_star
 
 # Discount band per distributor tier, inclusive (policy).
 TIER_DISCOUNT_BANDS = {"Tier 1": ("0.13", "0.18"), "Tier 2": ("0.10", "0.15"), "Tier 3": ("0.08", "0.12")}
@@ -244,3 +245,33 @@ def apply_rebates(priced: DataFrame) -> DataFrame:
 
 def add_calendar(priced: DataFrame) -> DataFrame:
     return priced.select("transaction_id", "transaction_date", "year", "quarter", "month", "month_name")
+
+
+# SQL statement of each result above, for checking on a second engine ----------------
+
+ENRICH_LINES_SQL = with_star("""SELECT transaction_id, product_id, product_name, family, lens_type, replacement,
+       base_list_price AS list_price_per_lens, cogs_per_lens, distributor_id, distributor_name, distributor_tier, region
+FROM valid""")
+
+ADJUST_LIST_PRICE_SQL = with_star("""SELECT transaction_id, transaction_date, base_list_price, factor, list_price_per_lens FROM priced""")
+
+TIER_DISCOUNT_CHECK_SQL = with_star("""SELECT transaction_id, distributor_tier, discount_pct_rounded AS discount_pct, band_low, band_high,
+       CASE WHEN band_low IS NULL THEN NULL WHEN discount_pct_rounded < band_low THEN 'below'
+            WHEN discount_pct_rounded > band_high THEN 'above' ELSE 'within' END AS band_check
+FROM (SELECT *, CAST(CASE distributor_tier WHEN 'Tier 1' THEN 0.13 WHEN 'Tier 2' THEN 0.10 WHEN 'Tier 3' THEN 0.08 END AS DECIMAL(9,4)) AS band_low,
+                CAST(CASE distributor_tier WHEN 'Tier 1' THEN 0.18 WHEN 'Tier 2' THEN 0.15 WHEN 'Tier 3' THEN 0.12 END AS DECIMAL(9,4)) AS band_high
+      FROM priced)""")
+
+PRICE_WATERFALL_SQL = with_star("""SELECT transaction_id, lenses_per_box, total_lenses, list_price_per_lens, discount_pct, net_price_per_lens,
+       cogs_per_lens, gross_revenue, net_revenue, total_cogs, gross_margin, margin_pct FROM fact""")
+
+ASSIGN_PROMOTION_SQL = with_star("""SELECT transaction_id, family, transaction_date, eligible_promo_id FROM fact""")
+
+APPLY_REBATES_SQL = with_star("""SELECT transaction_id, redeemed_flag AS redeemed, eligible_promo_id, rebate_amount, rebate_promo_id, expected_rebate
+FROM priced""")
+
+ADD_CALENDAR_SQL = with_star("""SELECT transaction_id, transaction_date, year, quarter, month, month_name FROM fact""")
+
+BUILD_STAR_SCHEMA_SQL = with_star("""SELECT * FROM fact""")
+
+PARSE_PROGRAM_FAMILIES_SQL = with_star("""SELECT promo_id, position, family FROM program_families""")

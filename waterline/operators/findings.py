@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from waterline.functions.lookup import bounded_broadcast
-from waterline.functions.numeric import as_double, dec, hundred, pct_change, ratio
-from waterline.operators.reports import ALL_ROWS, count_if, latest_contract, previous_period, quarter_index
+from waterline.functions.numeric import as_double, dec, fraction, hundred, pct_change, ratio
+from waterline.operators.reports import all_rows, count_if, latest_contract, previous_period, quarter_index
 from waterline.session import reliable_checkpoint
+from waterline.operators.star_sql import (ELIGIBLE_RATE_CTES, LATEST_CONTRACT_CTE,
+                                         PRICE_OPPORTUNITIES_CTES, PROMOTION_SUMMARY_CTES, with_star)
 
 
 def eligible_redemption_rate(fact: DataFrame, programs: DataFrame) -> DataFrame:
@@ -32,7 +34,7 @@ def eligible_redemption_rate(fact: DataFrame, programs: DataFrame) -> DataFrame:
         "promo_id", "promo_name", "promo_type",
         F.coalesce("eligible_lines", F.lit(0)).cast("long").alias("eligible_lines"),
         F.coalesce("redeemed_lines", F.lit(0)).cast("long").alias("redeemed_lines"))
-    rate = ratio(F.col("redeemed_lines").cast(DecimalType(20, 0)), F.col("eligible_lines"))
+    rate = fraction("redeemed_lines", "eligible_lines")
     j = j.withColumn("_rate", rate)
     rank = F.rank().over(Window.orderBy(F.col("_rate").desc_nulls_last()))
     return j.select("promo_id", "promo_name", "promo_type", "eligible_lines", "redeemed_lines",
@@ -47,15 +49,15 @@ def half_year_price_change(fact: DataFrame, by: str = "family") -> DataFrame:
         F.sum(F.when(~h1, F.col("total_lenses"))).alias("h2_volume"),
         F.sum(F.when(h1, F.col("net_revenue"))).alias("h1_net"),
         F.sum(F.when(~h1, F.col("net_revenue"))).alias("h2_net"))
-    h1_asp, h2_asp = ratio("h1_net", "h1_volume"), ratio("h2_net", "h2_volume")
+    h1_asp, h2_asp = fraction("h1_net", "h1_volume"), fraction("h2_net", "h2_volume")
     g = g.select(by, "year", h1_asp.alias("h1_asp"), h2_asp.alias("h2_asp"), "h1_volume", "h2_volume")
-    def vol(c: str) -> Column:
-        return F.col(c).cast(DecimalType(20, 0))
 
-    return g.select(by, "year", as_double("h1_asp").alias("h1_asp"), as_double("h2_asp").alias("h2_asp"),
-                    as_double(pct_change("h2_asp", "h1_asp")).alias("asp_change_pct"),
+    def change(curr: str, prev: str) -> Column:
+        return fraction((F.col(curr) - F.col(prev)) * 100, prev)
+
+    return g.select(by, "year", "h1_asp", "h2_asp", change("h2_asp", "h1_asp").alias("asp_change_pct"),
                     F.col("h1_volume").cast("long"), F.col("h2_volume").cast("long"),
-                    as_double(pct_change(vol("h2_volume"), vol("h1_volume"))).alias("volume_change_pct"))
+                    change("h2_volume", "h1_volume").alias("volume_change_pct"))
 
 
 def price_increase_scenarios(opportunities_exact: DataFrame, rates: tuple[str, ...] = ("0.02", "0.03", "0.05")
@@ -64,12 +66,13 @@ def price_increase_scenarios(opportunities_exact: DataFrame, rates: tuple[str, .
     rate_array = F.array(*[dec(r).cast(DecimalType(9, 4)) for r in rates])
     x = opportunities_exact.select("product_name", "family", "lens_type", "replacement", "avg_net", "net",
                                    "benchmark", F.explode(rate_array).alias("rate"))
-    new_net = F.col("avg_net") * (dec("1") + F.col("rate"))
+    # The unrounded mean carries more digits than a decimal product can keep, so the
+    # scenario price is computed in double precision.
+    new_net = F.col("avg_net").cast("double") * (F.col("rate").cast("double") + 1.0)
     return x.select("product_name", "family", "lens_type", "replacement", as_double("rate").alias("rate"),
                     as_double(F.col("net") * F.col("rate")).alias("extra_revenue"),
                     as_double(new_net).alias("new_avg_net"),
-                    as_double(ratio((F.col("benchmark") - new_net) * hundred(), "benchmark"))
-                    .alias("remaining_gap_pct"))
+                    fraction((F.col("benchmark").cast("double") - new_net) * 100, "benchmark").alias("remaining_gap_pct"))
 
 
 def promotion_actions(fact: DataFrame, summary_exact: DataFrame, programs: DataFrame,
@@ -132,7 +135,7 @@ def distributor_growth_risk(fact: DataFrame, partners: DataFrame, contracts: Dat
                             year: int | None = None, share_limit: str = "30") -> DataFrame:
     by_year = fact.groupBy("distributor_id", "year").agg(F.sum("net_revenue").alias("net"))
     if year is None:
-        target = F.max("year").over(ALL_ROWS)
+        target = F.max("year").over(all_rows())
     else:
         target = F.lit(year)
     by_year = by_year.withColumn("_target", target)
@@ -140,18 +143,18 @@ def distributor_growth_risk(fact: DataFrame, partners: DataFrame, contracts: Dat
         "distributor_id").agg(
         F.coalesce(F.sum(F.when(F.col("year") == F.col("_target") - 1, F.col("net"))), dec("0")).alias("prev"),
         F.coalesce(F.sum(F.when(F.col("year") == F.col("_target"), F.col("net"))), dec("0")).alias("curr"))
-    g = g.select("*", ratio(F.col("curr") * hundred(), F.sum("curr").over(ALL_ROWS)).alias("share"),
-                 pct_change("curr", "prev").alias("growth"))
+    g = g.select("*", fraction(F.col("curr") * hundred(), F.sum("curr").over(all_rows())).alias("share"),
+                 fraction((F.col("curr") - F.col("prev")) * hundred(), "prev").alias("growth"))
     p = bounded_broadcast(partners.select("distributor_id", "distributor_name"))
     c = bounded_broadcast(latest_contract(contracts).select("distributor_id", F.col("status").alias("contract_status")))
     j = g.join(p, "distributor_id", "left").join(c, "distributor_id", "left")
-    flag = (F.when(F.coalesce(F.col("share") > dec(share_limit), F.lit(False)), "Concentration")
+    flag = (F.when(F.coalesce(F.col("share") > float(share_limit), F.lit(False)), "Concentration")
             .when(F.coalesce(F.col("growth") < 0, F.lit(False)), "Declining")
             .when(F.coalesce(F.col("contract_status") == "Renewal Pending", F.lit(False)), "Renewal")
             .otherwise("Stable"))
     return j.select("distributor_id", "distributor_name", as_double("prev").alias("revenue_prev"),
-                    as_double("curr").alias("revenue_curr"), as_double("growth").alias("growth_pct"),
-                    as_double("share").alias("share_pct"), "contract_status", flag.alias("flag"))
+                    as_double("curr").alias("revenue_curr"), F.col("growth").alias("growth_pct"),
+                    F.col("share").alias("share_pct"), "contract_status", flag.alias("flag"))
 
 
 def growth_rebate(fact: DataFrame, threshold: str = "1.10", rate: str = "0.01") -> DataFrame:
@@ -203,8 +206,7 @@ def contract_discount_compliance(fact: DataFrame, contracts: DataFrame) -> DataF
         count_if(covered & (F.col("discount_pct") > cd)).alias("over_lines"))
     return g.select("distributor_id", "year", "covered_lines", "uncovered_lines",
                     as_double("avg_discount").alias("avg_discount"), as_double("avg_contracted").alias("avg_contracted"),
-                    "over_lines", as_double(ratio(F.col("over_lines").cast(DecimalType(20, 0)), "covered_lines"))
-                    .alias("over_share"))
+                    "over_lines", fraction("over_lines", "covered_lines").alias("over_share"))
 
 
 def contract_chain_history(contracts: DataFrame) -> DataFrame:
@@ -246,3 +248,100 @@ def contract_chain_history(contracts: DataFrame) -> DataFrame:
     return heads.join(c.select("contract_id", "distributor_id"), "contract_id").join(chains, "chain_id").select(
         "contract_id", "distributor_id", "chain_id", F.col("position").cast("int"),
         F.col("chain_length").cast("int"), "chain_start", "chain_end")
+
+
+# SQL statement of each result above, for checking on a second engine ----------------
+
+ELIGIBLE_REDEMPTION_RATE_SQL = with_star(ELIGIBLE_RATE_CTES + """
+SELECT promo_id, promo_name, promo_type, eligible_lines, redeemed_lines,
+       redeemed_lines / nullif(eligible_lines, 0) AS redemption_rate,
+       CASE WHEN eligible_lines > 0 THEN CAST(rank() OVER (ORDER BY (redeemed_lines / nullif(eligible_lines, 0)) DESC NULLS LAST) AS INTEGER) END AS rate_rank
+FROM er""")
+
+HALF_YEAR_PRICE_CHANGE_SQL = with_star(""", hy AS (
+    SELECT family, year,
+           sum(CASE WHEN month <= 6 THEN net_revenue END) AS h1_net, sum(CASE WHEN month > 6 THEN net_revenue END) AS h2_net,
+           sum(CASE WHEN month <= 6 THEN total_lenses END) AS h1_volume, sum(CASE WHEN month > 6 THEN total_lenses END) AS h2_volume
+    FROM fact GROUP BY family, year),
+hy2 AS (SELECT *, CAST(h1_net AS DOUBLE) / nullif(h1_volume, 0) AS h1_asp, CAST(h2_net AS DOUBLE) / nullif(h2_volume, 0) AS h2_asp FROM hy)
+SELECT family, year, h1_asp, h2_asp, 100 * (h2_asp - h1_asp) / nullif(h1_asp, 0) AS asp_change_pct,
+       CAST(h1_volume AS BIGINT) AS h1_volume, CAST(h2_volume AS BIGINT) AS h2_volume,
+       100.0 * (h2_volume - h1_volume) / nullif(h1_volume, 0) AS volume_change_pct
+FROM hy2""")
+
+PRICE_INCREASE_SCENARIOS_SQL = with_star(PRICE_OPPORTUNITIES_CTES + """
+SELECT product_name, family, lens_type, replacement, rate, net_revenue * rate AS extra_revenue, avg_net * (1 + rate) AS new_avg_net,
+       100 * (competitor_avg - avg_net * (1 + rate)) / nullif(competitor_avg, 0) AS remaining_gap_pct
+FROM po CROSS JOIN (VALUES (0.02), (0.03), (0.05)) AS r(rate)""")
+
+PROMOTION_ACTIONS_SQL = with_star(PROMOTION_SUMMARY_CTES + """
+SELECT promo_name, promo_type, revenue_roi, rebate_cost,
+       CASE WHEN revenue_roi < 1 THEN 'DISCONTINUE' WHEN revenue_roi < 1.5 THEN 'RESTRUCTURE' ELSE 'KEEP' END AS action,
+       CASE WHEN revenue_roi < 1 THEN rebate_cost ELSE 0.0 END AS saving
+FROM ps""")
+
+CONTRACT_RENEWALS_SQL = with_star("""SELECT contract_id, distributor_id, end_date, status,
+       CASE WHEN end_date < DATE '2026-12-31' THEN 'Expired' WHEN start_date > DATE '2026-12-31' THEN 'Future'
+            WHEN status = 'Renewal Pending' THEN 'Renewal Pending' ELSE 'Active' END AS real_status,
+       CAST(date_diff('day', DATE '2026-12-31', end_date) AS INTEGER) AS days_left,
+       ['Jan', 'Feb', 'Mar', 'Apr', 'May', 'Jun', 'Jul', 'Aug', 'Sep', 'Oct', 'Nov', 'Dec'][month(end_date)] || ' ' || year(end_date) AS renewal_month,
+       date_diff('day', DATE '2026-12-31', end_date) BETWEEN 0 AND 120 AS due_soon
+FROM partner_contracts""")
+
+DISTRIBUTOR_GROWTH_RISK_SQL = with_star(""", """ + LATEST_CONTRACT_CTE + """,
+ty AS (SELECT max(year) AS y FROM fact),
+dg AS (SELECT distributor_id, coalesce(sum(net_revenue) FILTER (WHERE year = (SELECT y FROM ty) - 1), 0) AS prev,
+              coalesce(sum(net_revenue) FILTER (WHERE year = (SELECT y FROM ty)), 0) AS curr
+       FROM fact WHERE year IN ((SELECT y FROM ty), (SELECT y FROM ty) - 1) GROUP BY distributor_id),
+dg2 AS (SELECT *, 100 * CAST(curr AS DOUBLE) / (SELECT sum(curr) FROM dg) AS share,
+               100 * CAST(curr - prev AS DOUBLE) / nullif(prev, 0) AS growth FROM dg)
+SELECT d.distributor_id, p.distributor_name, CAST(prev AS DOUBLE) AS revenue_prev, CAST(curr AS DOUBLE) AS revenue_curr,
+       growth AS growth_pct, share AS share_pct, c.status AS contract_status,
+       CASE WHEN share > 30 THEN 'Concentration' WHEN growth < 0 THEN 'Declining'
+            WHEN c.status = 'Renewal Pending' THEN 'Renewal' ELSE 'Stable' END AS flag
+FROM dg2 d LEFT JOIN channel_partners p ON p.distributor_id = d.distributor_id
+LEFT JOIN latest_contract c ON c.distributor_id = d.distributor_id""")
+
+GROWTH_REBATE_SQL = with_star(""", gq AS (SELECT distributor_id, year, quarter, year * 4 + quarter - 1 AS qi, sum(net_revenue) AS revenue
+              FROM fact GROUP BY distributor_id, year, quarter)
+SELECT c.distributor_id, c.year, c.quarter, CAST(c.revenue AS DOUBLE) AS revenue, CAST(p.revenue AS DOUBLE) AS prev_revenue,
+       CAST(round(CASE WHEN p.revenue IS NULL THEN 0 WHEN c.revenue - 1.10 * p.revenue > 0
+                       THEN 0.01 * (c.revenue - 1.10 * p.revenue) ELSE 0 END, 2) AS DOUBLE) AS growth_rebate
+FROM gq c LEFT JOIN gq p ON p.distributor_id = c.distributor_id AND p.qi = c.qi - 1""")
+
+ACTIVE_CONTRACT_ASOF_SQL = with_star(""", ac AS (
+    SELECT p.distributor_id, c.contract_id, c.start_date, c.end_date, c.contracted_discount,
+           row_number() OVER (PARTITION BY p.distributor_id ORDER BY c.start_date DESC NULLS LAST, c.contract_id DESC NULLS LAST) AS rn
+    FROM channel_partners p LEFT JOIN partner_contracts c
+      ON c.distributor_id = p.distributor_id AND DATE '2026-06-30' BETWEEN c.start_date AND c.end_date)
+SELECT distributor_id, contract_id, start_date, end_date, contracted_discount FROM ac WHERE rn = 1""")
+
+CONTRACT_DISCOUNT_COMPLIANCE_SQL = with_star(""", lc AS (
+    SELECT f.transaction_id, f.distributor_id, f.year, f.discount_pct, c.contracted_discount, c.contract_id,
+           row_number() OVER (PARTITION BY f.transaction_id ORDER BY c.start_date DESC NULLS LAST, c.contract_id DESC NULLS LAST) AS rn
+    FROM fact f LEFT JOIN partner_contracts c
+      ON c.distributor_id = f.distributor_id AND f.transaction_date BETWEEN c.start_date AND c.end_date)
+SELECT distributor_id, year, count(contract_id) AS covered_lines, count(*) - count(contract_id) AS uncovered_lines,
+       CAST(avg(CASE WHEN contract_id IS NOT NULL THEN discount_pct END) AS DOUBLE) AS avg_discount,
+       CAST(avg(contracted_discount) AS DOUBLE) AS avg_contracted,
+       count(*) FILTER (WHERE contract_id IS NOT NULL AND discount_pct > contracted_discount) AS over_lines,
+       (count(*) FILTER (WHERE contract_id IS NOT NULL AND discount_pct > contracted_discount)) / nullif(count(contract_id), 0) AS over_share
+FROM lc WHERE rn = 1 GROUP BY distributor_id, year""")
+
+
+CONTRACT_CHAIN_HISTORY_SQL = """
+WITH RECURSIVE c AS (SELECT contract_id, distributor_id, start_date, end_date FROM partner_contracts),
+nxt AS (SELECT a.contract_id, min(b.contract_id) AS next_id
+        FROM c a JOIN c b ON a.distributor_id = b.distributor_id AND b.start_date = a.end_date + 1
+        GROUP BY a.contract_id),
+links AS (SELECT next_id AS contract_id, min(contract_id) AS prev_id FROM nxt GROUP BY next_id),
+walk AS (
+    SELECT contract_id, contract_id AS chain_id, 1 AS position FROM c
+    WHERE contract_id NOT IN (SELECT contract_id FROM links)
+    UNION ALL
+    SELECT l.contract_id, w.chain_id, w.position + 1 FROM walk w JOIN links l ON l.prev_id = w.contract_id),
+chains AS (SELECT w.chain_id, count(*) AS chain_length, min(c.start_date) AS chain_start, max(c.end_date) AS chain_end
+           FROM walk w JOIN c ON c.contract_id = w.contract_id GROUP BY w.chain_id)
+SELECT w.contract_id, c.distributor_id, w.chain_id, CAST(w.position AS INTEGER) AS position,
+       CAST(ch.chain_length AS INTEGER) AS chain_length, ch.chain_start, ch.chain_end
+FROM walk w JOIN c ON c.contract_id = w.contract_id JOIN chains ch ON ch.chain_id = w.chain_id"""

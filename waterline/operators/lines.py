@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waterline.schemas import LINE_PAYLOAD
+from waterline.operators.star_sql import with_star
 
 REASONS = ["conflict", "cancelled", "unknown_product", "unknown_distributor", "bad_quantity", "bad_discount"]
 
@@ -154,3 +155,42 @@ def line_change_log(lines: DataFrame) -> DataFrame:
     return (numbered.where(F.col("version") > 1)
             .select("transaction_id", F.col("version").cast("int"), "loaded_at",
                     F.filter("_chg", lambda x: x.isNotNull()).alias("changed"), "same_load"))
+
+
+# SQL statement of each result above, for checking on a second engine ----------------
+
+CURRENT_LINE_VERSIONS_SQL = with_star("""SELECT transaction_id, transaction_date, loaded_at, product_id, distributor_id, quantity_boxes,
+       discount_pct, redeemed, line_status, source_system, remarks, version_count, conflict FROM current_lines""")
+
+LINE_VALIDATION_QUARANTINE_SQL = with_star("""SELECT transaction_id, reason, loaded_at FROM checked WHERE reason IS NOT NULL""")
+
+LATE_LINE_AUDIT_SQL = with_star("""SELECT transaction_id, transaction_date, first_loaded_at, lag_days,
+       CAST(year(transaction_date) AS INTEGER) AS year, CAST(month(transaction_date) AS INTEGER) AS month
+FROM (SELECT transaction_id, min(transaction_date) AS transaction_date, min(loaded_at) AS first_loaded_at,
+             CAST(date_diff('day', min(transaction_date), CAST(timezone('UTC', min(loaded_at)) AS DATE)) AS INTEGER) AS lag_days
+      FROM txn_lines GROUP BY transaction_id)
+WHERE lag_days > 14""")
+
+LINE_CHANGE_LOG_SQL = with_star(""", d AS (SELECT DISTINCT * FROM txn_lines),
+o AS (SELECT *, row_number() OVER w AS version,
+             lag(loaded_at) OVER w AS p_loaded_at, lag(transaction_date) OVER w AS p_transaction_date,
+             lag(product_id) OVER w AS p_product_id, lag(distributor_id) OVER w AS p_distributor_id,
+             lag(quantity_boxes) OVER w AS p_quantity_boxes, lag(discount_pct) OVER w AS p_discount_pct,
+             lag(redeemed) OVER w AS p_redeemed, lag(line_status) OVER w AS p_line_status,
+             lag(source_system) OVER w AS p_source_system, lag(remarks) OVER w AS p_remarks
+      FROM d WINDOW w AS (PARTITION BY transaction_id ORDER BY loaded_at, quantity_boxes NULLS FIRST, discount_pct NULLS FIRST,
+                          transaction_date NULLS FIRST, product_id NULLS FIRST, distributor_id NULLS FIRST, redeemed NULLS FIRST,
+                          line_status NULLS FIRST, source_system NULLS FIRST, remarks NULLS FIRST))
+SELECT transaction_id, CAST(version AS INTEGER) AS version, loaded_at,
+       list_filter([CASE WHEN discount_pct IS DISTINCT FROM p_discount_pct THEN 'discount_pct' END,
+                    CASE WHEN distributor_id IS DISTINCT FROM p_distributor_id THEN 'distributor_id' END,
+                    CASE WHEN line_status IS DISTINCT FROM p_line_status THEN 'line_status' END,
+                    CASE WHEN product_id IS DISTINCT FROM p_product_id THEN 'product_id' END,
+                    CASE WHEN quantity_boxes IS DISTINCT FROM p_quantity_boxes THEN 'quantity_boxes' END,
+                    CASE WHEN redeemed IS DISTINCT FROM p_redeemed THEN 'redeemed' END,
+                    CASE WHEN remarks IS DISTINCT FROM p_remarks THEN 'remarks' END,
+                    CASE WHEN source_system IS DISTINCT FROM p_source_system THEN 'source_system' END,
+                    CASE WHEN transaction_date IS DISTINCT FROM p_transaction_date THEN 'transaction_date' END],
+                   lambda x: x IS NOT NULL) AS changed,
+       loaded_at = p_loaded_at AS same_load
+FROM o WHERE version > 1""")

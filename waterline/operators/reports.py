@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 from waterline.functions.lookup import bounded_broadcast
 from waterline.functions.numeric import as_double, dec, hundred, mean, pct, pct_change, ratio, round_to
 from waterline.functions.rules import concentration_level, price_position, recommendation
+from waterline.operators.star_sql import BENCHMARK_CTE, LATEST_CONTRACT_CTE, with_star
 
 SEGMENT = ["lens_type", "replacement"]
-ALL_ROWS = Window.partitionBy()
+def all_rows() -> Window:
+    """A window over all rows (used only on aggregated, bounded row sets)."""
+    return Window.partitionBy()
 
 
 def _asp(net: Column, lenses: Column) -> Column:
@@ -160,8 +163,8 @@ def distributor_contract_scorecard(fact: DataFrame, partners: DataFrame, contrac
         F.count(F.lit(1)).alias("txn_count"), F.sum("net_revenue").alias("net"),
         F.sum("total_lenses").alias("lenses"), mean("discount_pct").alias("disc"),
         mean("net_price_per_lens").alias("avg_net"), mean("margin_pct").alias("mpct"))
-    portfolio_asp = ratio(F.sum("net").over(ALL_ROWS), F.sum("lenses").over(ALL_ROWS))
-    g = g.select("*", ratio("net", F.sum("net").over(ALL_ROWS)).alias("share"), portfolio_asp.alias("p_asp"))
+    portfolio_asp = ratio(F.sum("net").over(all_rows()), F.sum("lenses").over(all_rows()))
+    g = g.select("*", ratio("net", F.sum("net").over(all_rows())).alias("share"), portfolio_asp.alias("p_asp"))
     p = bounded_broadcast(partners.select("distributor_id", "distributor_name", "tier",
                                           F.col("sales_region").alias("region")))
     c = bounded_broadcast(latest_contract(contracts))
@@ -183,7 +186,7 @@ def distributor_contract_scorecard(fact: DataFrame, partners: DataFrame, contrac
 def concentration_hhi(fact: DataFrame, by: str = "distributor_name") -> DataFrame:
     """HHI over revenue shares rounded to 2 places; level from the unrounded sum."""
     g = fact.groupBy(by).agg(F.sum("net_revenue").alias("net"))
-    shares = g.select(F.round(ratio(F.col("net") * hundred(), F.sum("net").over(ALL_ROWS)), 2).alias("share"))
+    shares = g.select(F.round(ratio(F.col("net") * hundred(), F.sum("net").over(all_rows())), 2).alias("share"))
     t = shares.agg(F.sum(F.col("share") * F.col("share")).alias("hhi"), F.max("share").alias("top"))
     return t.select(round_to("hhi", 0).alias("hhi_index"),
                     concentration_level(F.coalesce(F.col("hhi"), dec("0"))).alias("concentration_level"),
@@ -235,7 +238,7 @@ def discount_bands(fact: DataFrame) -> DataFrame:
     g = fact.groupBy(label.alias("discount_band"), order.alias("band_order")).agg(
         F.count(F.lit(1)).alias("txn_count"), F.sum("net_revenue").alias("net"), mean("margin_pct").alias("mpct"))
     return g.select("discount_band", "band_order", "txn_count",
-                    pct(ratio("txn_count", F.sum("txn_count").over(ALL_ROWS))).alias("pct_of_total"),
+                    pct(ratio("txn_count", F.sum("txn_count").over(all_rows()))).alias("pct_of_total"),
                     round_to("net", 0).alias("net_revenue"), pct("mpct").alias("avg_margin_pct"))
 
 
@@ -259,7 +262,7 @@ def family_qoq_growth(fact: DataFrame) -> DataFrame:
     g = g.select("*", previous_period("revenue", "qi", "family").alias("prev_revenue"),
                  previous_period("asp", "qi", "family").alias("prev_asp"),
                  previous_period("volume", "qi", "family").alias("prev_volume"),
-                 F.min("qi").over(ALL_ROWS).alias("first_qi"))
+                 F.min("qi").over(all_rows()).alias("first_qi"))
     return g.where(F.col("qi") > F.col("first_qi")).select(
         "family", "year", F.col("quarter").alias("current_quarter"),
         as_double("revenue").alias("curr_revenue"), as_double("prev_revenue").alias("prev_revenue"),
@@ -281,3 +284,121 @@ def family_deep_dive(fact: DataFrame, family: str = "Halcyon") -> DataFrame:
                     round_to("avg_net", 4).alias("avg_net_price"), pct("disc").alias("avg_discount_pct"),
                     pct("mpct").alias("avg_margin_pct"), F.col("rebate_redemptions").cast("long"),
                     round_to("cost", 0).alias("total_rebate_cost"), round_to("net", 0).alias("net_revenue"))
+
+
+# SQL statement of each result above, for checking on a second engine ----------------
+
+COMPETITOR_BENCHMARK_SQL = with_star("""SELECT lens_type, replacement, count(est_wholesale_price) AS listings,
+       CAST(round(avg(est_wholesale_price), 4) AS DOUBLE) AS avg_competitor_price
+FROM rival_prices GROUP BY lens_type, replacement""")
+
+QUARTERLY_KPIS_SQL = with_star("""SELECT year, quarter, count(DISTINCT transaction_id) AS total_transactions,
+       CAST(sum(total_lenses) AS BIGINT) AS total_lenses_sold,
+       CAST(round(sum(net_revenue), 0) AS DOUBLE) AS total_net_revenue,
+       CAST(round(sum(gross_revenue), 0) AS DOUBLE) AS total_gross_revenue,
+       round(sum(net_revenue) / sum(total_lenses), 4) AS avg_net_price_per_lens,
+       round(avg(discount_pct) * 100, 1) AS avg_discount_pct,
+       CAST(round(sum(gross_margin), 0) AS DOUBLE) AS total_gross_margin,
+       round(avg(margin_pct) * 100, 1) AS avg_margin_pct,
+       CAST(round(sum(rebate_amount), 0) AS DOUBLE) AS total_rebate_payout,
+       round(100.0 * count(*) FILTER (WHERE rebate_amount > 0) / count(*), 1) AS rebate_redemption_pct
+FROM fact GROUP BY year, quarter""")
+
+FAMILY_PRICE_POSITION_SQL = with_star(""", """ + BENCHMARK_CTE + """
+SELECT g.family, g.lens_type, g.replacement, txn_count, total_lenses, net_revenue, avg_list_price, avg_net_price,
+       avg_discount_pct, avg_margin_pct, CAST(b.benchmark AS DOUBLE) AS avg_competitor_price,
+       CASE WHEN avg_net_exact < 0.97 * b.benchmark THEN 'Below Market'
+            WHEN avg_net_exact > 1.03 * b.benchmark THEN 'Above Market' ELSE 'At Market' END AS price_position
+FROM (SELECT family, lens_type, replacement, count(*) AS txn_count, CAST(sum(total_lenses) AS BIGINT) AS total_lenses,
+             CAST(round(sum(net_revenue), 0) AS DOUBLE) AS net_revenue,
+             round(avg(list_price_per_lens), 4) AS avg_list_price, round(avg(net_price_per_lens), 4) AS avg_net_price,
+             avg(net_price_per_lens) AS avg_net_exact,
+             round(avg(discount_pct) * 100, 1) AS avg_discount_pct, round(avg(margin_pct) * 100, 1) AS avg_margin_pct
+      FROM fact GROUP BY family, lens_type, replacement) g
+LEFT JOIN bench b ON g.lens_type = b.lens_type AND g.replacement = b.replacement""")
+
+MONTHLY_PRICE_REALIZATION_SQL = with_star("""SELECT year, month, month_name,
+       round(sum(net_revenue) / sum(total_lenses), 4) AS avg_net_price,
+       round(sum(gross_revenue) / sum(total_lenses), 4) AS avg_list_price,
+       round((1 - sum(net_revenue) / nullif(sum(gross_revenue), 0)) * 100, 1) AS realized_discount_pct,
+       CAST(sum(total_lenses) AS BIGINT) AS volume, CAST(round(sum(net_revenue), 0) AS DOUBLE) AS net_revenue
+FROM fact GROUP BY year, month, month_name""")
+
+DISTRIBUTOR_CONTRACT_SCORECARD_SQL = with_star(""", """ + LATEST_CONTRACT_CTE + """,
+agg AS (SELECT distributor_id, count(*) AS txn_count, sum(net_revenue) AS net, sum(total_lenses) AS lenses,
+               avg(discount_pct) AS disc, avg(net_price_per_lens) AS avg_net, avg(margin_pct) AS mpct
+        FROM fact GROUP BY distributor_id),
+tot AS (SELECT sum(net) AS all_net, sum(net) / sum(lenses) AS p_asp FROM agg)
+SELECT a.distributor_id, p.distributor_name, p.tier, p.sales_region AS region, a.txn_count,
+       CAST(round(a.net, 0) AS DOUBLE) AS net_revenue, round(100 * a.net / t.all_net, 1) AS revenue_share_pct,
+       round(a.disc * 100, 1) AS avg_discount_pct, round(a.avg_net, 4) AS avg_net_price,
+       round(100 * a.avg_net / t.p_asp, 0) AS net_price_index,
+       round(100 * (a.net / a.lenses) / t.p_asp, 0) AS price_index,
+       round(a.mpct * 100, 1) AS avg_margin_pct, c.status AS contract_status, c.end_date AS contract_end_date,
+       round(c.contracted_discount * 100, 1) AS contracted_discount_pct
+FROM agg a CROSS JOIN tot t
+LEFT JOIN channel_partners p ON p.distributor_id = a.distributor_id
+LEFT JOIN latest_contract c ON c.distributor_id = a.distributor_id""")
+
+PROMOTION_ROI_SQL = with_star("""SELECT r.promo_name, r.promo_type, CAST(r.reward_amount AS DOUBLE) AS reward_per_redemption,
+       count(*) AS total_txns, count(*) FILTER (WHERE f.rebate_amount > 0) AS redeemed_txns,
+       round(100.0 * count(*) FILTER (WHERE f.rebate_amount > 0) / count(*), 1) AS redemption_rate_pct,
+       CAST(round(sum(f.net_revenue), 0) AS DOUBLE) AS total_net_revenue,
+       CAST(round(sum(f.rebate_amount), 0) AS DOUBLE) AS total_rebate_cost,
+       round(sum(f.net_revenue) / nullif(sum(f.rebate_amount), 0), 1) AS revenue_to_rebate_ratio,
+       CAST(round(sum(f.gross_margin), 0) AS DOUBLE) AS gross_margin_after_cogs,
+       round((sum(f.gross_margin) - sum(f.rebate_amount)) / nullif(sum(f.rebate_amount), 0), 1) AS net_promo_roi
+FROM fact f JOIN rebate_programs r ON f.rebate_promo_id = r.promo_id
+GROUP BY r.promo_name, r.promo_type, r.reward_amount""")
+
+DISCOUNT_BANDS_SQL = with_star("""SELECT discount_band, band_order, count(*) AS txn_count,
+       round(100.0 * count(*) / sum(count(*)) OVER (), 1) AS pct_of_total,
+       CAST(round(sum(net_revenue), 0) AS DOUBLE) AS net_revenue, round(avg(margin_pct) * 100, 1) AS avg_margin_pct
+FROM (SELECT *, CASE WHEN discount_pct < 0.10 THEN '< 10%' WHEN discount_pct < 0.13 THEN '10-13%'
+                     WHEN discount_pct < 0.15 THEN '13-15%' WHEN discount_pct < 0.18 THEN '15-18%' ELSE '18%+' END AS discount_band,
+                CAST(CASE WHEN discount_pct < 0.10 THEN 1 WHEN discount_pct < 0.13 THEN 2 WHEN discount_pct < 0.15 THEN 3
+                          WHEN discount_pct < 0.18 THEN 4 ELSE 5 END AS INTEGER) AS band_order FROM fact)
+GROUP BY discount_band, band_order""")
+
+FAMILY_QOQ_GROWTH_SQL = with_star(""", fq AS (
+    SELECT family, year, quarter, year * 4 + quarter - 1 AS qi, round(sum(net_revenue), 0) AS revenue,
+           round(sum(net_revenue) / sum(total_lenses), 4) AS asp, sum(total_lenses) AS volume
+    FROM fact GROUP BY family, year, quarter)
+SELECT c.family, c.year, c.quarter AS current_quarter, CAST(c.revenue AS DOUBLE) AS curr_revenue,
+       CAST(p.revenue AS DOUBLE) AS prev_revenue,
+       round(100 * (c.revenue - p.revenue) / nullif(p.revenue, 0), 1) AS revenue_growth_pct,
+       CAST(c.asp AS DOUBLE) AS curr_asp, CAST(p.asp AS DOUBLE) AS prev_asp,
+       round(100 * (c.asp - p.asp) / nullif(p.asp, 0), 1) AS asp_change_pct,
+       CAST(c.volume AS BIGINT) AS curr_volume,
+       round(100.0 * (c.volume - p.volume) / nullif(p.volume, 0), 1) AS volume_growth_pct
+FROM fq c LEFT JOIN fq p ON p.family = c.family AND p.qi = c.qi - 1
+WHERE c.qi > (SELECT min(qi) FROM fq)""")
+
+CONCENTRATION_HHI_SQL = with_star(""", shares AS (
+    SELECT round(100 * sum(net_revenue) / (SELECT sum(net_revenue) FROM fact), 2) AS share
+    FROM fact GROUP BY distributor_name)
+SELECT CAST(round(sum(share * share), 0) AS DOUBLE) AS hhi_index,
+       CASE WHEN coalesce(sum(share * share), 0) > 2500 THEN 'HIGHLY CONCENTRATED'
+            WHEN coalesce(sum(share * share), 0) > 1500 THEN 'MODERATELY CONCENTRATED' ELSE 'COMPETITIVE' END AS concentration_level,
+       CAST(max(share) AS DOUBLE) AS largest_share_pct
+FROM shares""")
+
+FAMILY_DEEP_DIVE_SQL = with_star("""SELECT year, month, month_name, count(*) AS txn_count, CAST(sum(total_lenses) AS BIGINT) AS lenses_sold,
+       round(avg(net_price_per_lens), 4) AS avg_net_price, round(avg(discount_pct) * 100, 1) AS avg_discount_pct,
+       round(avg(margin_pct) * 100, 1) AS avg_margin_pct, count(*) FILTER (WHERE rebate_amount > 0) AS rebate_redemptions,
+       CAST(round(sum(rebate_amount), 0) AS DOUBLE) AS total_rebate_cost, CAST(round(sum(net_revenue), 0) AS DOUBLE) AS net_revenue
+FROM fact WHERE family = 'Halcyon' GROUP BY year, month, month_name""")
+
+PRICING_RECOMMENDATIONS_SQL = with_star(""", """ + BENCHMARK_CTE + """,
+pp AS (SELECT f.product_name, f.family, avg(f.net_price_per_lens) AS avg_net, avg(f.margin_pct) AS avg_margin,
+              sum(f.total_lenses) AS volume, sum(f.net_revenue) AS net, max(b.benchmark) AS benchmark
+       FROM fact f LEFT JOIN bench b ON f.lens_type = b.lens_type AND f.replacement = b.replacement
+       GROUP BY f.product_name, f.family)
+SELECT product_name, family, round(avg_net, 4) AS current_avg_net, CAST(benchmark AS DOUBLE) AS avg_competitor_price,
+       round(100 * (benchmark - avg_net) / nullif(benchmark, 0), 1) AS gap_to_competitor_pct,
+       round(avg_margin * 100, 1) AS current_margin_pct, CAST(volume AS BIGINT) AS annual_volume,
+       CAST(round(net * 0.02, 0) AS DOUBLE) AS est_revenue_from_2pct_increase,
+       CASE WHEN avg_net < 0.95 * benchmark AND avg_margin > 0.55 THEN 'PRICE_INCREASE'
+            WHEN avg_net > 1.05 * benchmark THEN 'ABOVE_MARKET'
+            WHEN avg_margin < 0.45 THEN 'MARGIN_PRESSURE' ELSE 'HOLD' END AS recommendation
+FROM pp""")

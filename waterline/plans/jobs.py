@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from waterline.operators import analysis, dashboard, reports
+from waterline.operators import analysis, dashboard, fact as fact_ops, reports
 from waterline.operators.fact import FactBuild, fact_from_priced, prepare_masters, price_lines, checked_lines
 from waterline.operators.lines import line_validation_quarantine
 from waterline.operators.summaries import row_counts, table_profile, validation_summary
@@ -200,3 +200,36 @@ def rebuild_fact_year(spark: SparkSession, data_dir: str, star_root: str, year:
         .unionByName(line_validation_quarantine(in_year))
     reliable_checkpoint(refreshed).write.mode("overwrite").parquet(f"{root}/quarantine")
     return files.read_fact(spark, f"{root}/fact")
+
+
+# SQL statements of what the jobs return ---------------------------------------------
+
+
+def _counted(label: str, named: dict[str, str]) -> str:
+    """One row per named statement with the number of rows it returns."""
+    parts = [f"SELECT '{name}' AS {label}, count(*) AS row_count FROM ({sql})" for name, sql in named.items()]
+    return " UNION ALL ".join(parts)
+
+
+WRITE_STAR_SQL = _counted("table_name", {
+    **{name: f"SELECT * FROM {name}" for name in MASTER_SCHEMAS}, "fact": fact_ops.BUILD_STAR_SCHEMA_SQL})
+
+SQL_ANALYSIS_REPORTS_SQL = _counted("report", {
+    "quarterly_kpis": reports.QUARTERLY_KPIS_SQL, "family_price_position": reports.FAMILY_PRICE_POSITION_SQL,
+    "monthly_price_realization": reports.MONTHLY_PRICE_REALIZATION_SQL,
+    "distributor_contract_scorecard": reports.DISTRIBUTOR_CONTRACT_SCORECARD_SQL,
+    "promotion_roi": reports.PROMOTION_ROI_SQL, "discount_bands": reports.DISCOUNT_BANDS_SQL,
+    "family_qoq_growth": reports.FAMILY_QOQ_GROWTH_SQL, "concentration_hhi": reports.CONCENTRATION_HHI_SQL,
+    "family_deep_dive": reports.FAMILY_DEEP_DIVE_SQL, "pricing_recommendations": reports.PRICING_RECOMMENDATIONS_SQL})
+
+_REPORT_FILE_SQL = {
+    "quarterly_summary": analysis.QUARTERLY_SUMMARY_SQL, "family_analysis": analysis.FAMILY_ANALYSIS_SQL,
+    "distributor_scorecard": analysis.DISTRIBUTOR_SCORECARD_SQL, "promotion_summary": analysis.PROMOTION_SUMMARY_SQL,
+    "price_opportunities": analysis.PRICE_OPPORTUNITIES_SQL, "monthly_trend": analysis.MONTHLY_TREND_SQL}
+
+WRITE_REPORTS_SQL = _counted("report", _REPORT_FILE_SQL)
+
+PYTHON_ANALYSIS_REPORTS_SQL = _counted("output", {**_REPORT_FILE_SQL, "dashboard_feed": "SELECT 1"})
+
+DASHBOARD_KPIS_SQL = (f"SELECT * FROM ({dashboard.HEADLINE_KPIS_SQL}) AS h "
+                      f"CROSS JOIN ({dashboard.PROMOTION_PORTFOLIO_SQL}) AS p")

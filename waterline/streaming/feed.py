@@ -28,6 +28,7 @@ from pyspark.sql.types import StructType
 from waterline.operators.analysis import monthly_trend
 from waterline.operators.lines import late_line_audit, utc_date
 from waterline.operators.reports import count_if
+from waterline.operators.star_sql import with_star
 from waterline.plans.store import FactStore, MergeResult, bucket_of, is_directory, path_exists
 from waterline.schemas import TXN_LINES
 from waterline.session import reliable_checkpoint
@@ -223,3 +224,21 @@ def arrival_monitor_from_stream(spark: SparkSession, data_dir: str, root: str, s
         return hourly_arrivals(spark.createDataFrame([], TXN_LINES))
     return spark.read.parquet(monitor_path).select("window_start", "rows", "distinct_ids", "repeat_rows", "edi_rows",
                                                    "portal_rows", "manual_rows", "cancel_rows")
+
+
+# SQL statements of the streamed results once the whole feed is consumed ----------------
+
+STREAMING_CAMPAIGN_ACCRUAL_SQL = with_star("""
+SELECT rebate_promo_id, year, month, count(*) FILTER (WHERE rebate_amount > 0) AS redeemed_lines,
+       CAST(sum(rebate_amount) AS DOUBLE) AS accrued_rebate
+FROM fact WHERE rebate_promo_id IS NOT NULL GROUP BY rebate_promo_id, year, month""")
+
+STREAMING_FEED_ARRIVAL_MONITOR_SQL = """
+SELECT window_start, count(*) AS rows, count(DISTINCT transaction_id) AS distinct_ids,
+       count(*) - count(DISTINCT transaction_id) AS repeat_rows,
+       count(*) FILTER (WHERE source_system = 'EDI') AS edi_rows,
+       count(*) FILTER (WHERE source_system = 'PORTAL') AS portal_rows,
+       count(*) FILTER (WHERE source_system = 'MANUAL') AS manual_rows,
+       count(*) FILTER (WHERE line_status = 'CANCELLED') AS cancel_rows
+FROM (SELECT *, date_trunc('hour', timezone('UTC', loaded_at)) AS window_start FROM txn_lines)
+GROUP BY window_start"""
