@@ -14,7 +14,7 @@ from waterline.operators import analysis, dashboard, estimates, fact as fact_ops
 from waterline.operators import reports, summaries
 from waterline.operators.fact import build_fact
 from waterline.plans import jobs
-from waterline.session import fresh_folder
+from waterline.session import fresh_folder, reliable_checkpoint
 from waterline.sources.tables import Masters, read_lines, read_masters
 from waterline.streaming import feed as streams
 
@@ -33,6 +33,12 @@ def _fact(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Masters]:
     return build.fact, masters
 
 
+def _stored_fact(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Masters]:
+    """The fact materialised once in the checkpoint folder, for jobs that read it many times."""
+    fact, masters = _fact(spark, data_dir)
+    return reliable_checkpoint(fact), masters
+
+
 # Resolving and validating the feed ------------------------------------------
 
 def current_line_versions(spark, data_dir):
@@ -112,7 +118,7 @@ def validation_summary(spark, data_dir):
 # SQL report suite -----------------------------------------------------------------
 
 def sql_analysis_reports(spark, data_dir):
-    fact, masters = _fact(spark, data_dir)
+    fact, masters = _stored_fact(spark, data_dir)
     jobs.register_views(fact, masters)
     return summaries.row_counts(jobs.sql_reports(spark))
 
@@ -168,23 +174,23 @@ def pricing_recommendations(spark, data_dir):
 # Analysis reports ---------------------------------------------------------------
 
 def python_analysis_reports(spark, data_dir):
-    fact, masters = _fact(spark, data_dir)
+    fact, masters = _stored_fact(spark, data_dir)
     counts, _ = jobs.run_analysis_outputs(fact, masters, fresh_folder(spark, "analysis"))
     return counts
 
 
 def write_reports(spark, data_dir):
-    fact, masters = _fact(spark, data_dir)
+    fact, masters = _stored_fact(spark, data_dir)
     return jobs.write_report_files(jobs.analysis_reports(fact, masters), fresh_folder(spark, "reports"))
 
 
 def write_feed(spark, data_dir):
-    fact, masters = _fact(spark, data_dir)
+    fact, masters = _stored_fact(spark, data_dir)
     return jobs.write_feed_document(jobs.feed_document(fact, masters), fresh_folder(spark, "feed"))
 
 
 def dashboard_kpis(spark, data_dir):
-    fact, masters = _fact(spark, data_dir)
+    fact, masters = _stored_fact(spark, data_dir)
     path = fresh_folder(spark, "feed")
     jobs.write_feed_document(jobs.feed_document(fact, masters), path)
     return jobs.dashboard_tiles(jobs.read_feed_document(spark, path))
@@ -261,7 +267,7 @@ def competitor_comparison(spark, data_dir):
 
 
 def dashboard_feed(spark, data_dir):
-    fact, m = _fact(spark, data_dir)
+    fact, m = _stored_fact(spark, data_dir)
     return jobs.feed_document(fact, m)
 
 
