@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from waterline.schemas import FACT, FACT_COLUMNS, MASTER_SCHEMAS, REBATE_PROGRAMS, REBATE_PROGRAMS_TYPED
 from waterline.functions.text import parse_list_text
@@ -28,8 +28,17 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out.write.mode("overwrite").options(emptyValue='""', **CSV_OPTIONS).csv(path)
 
 
+# Placeholder the reader gives a quoted empty field, so that it can be told apart from NULL.
+_EMPTY_MARK = "\u0001"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).options(multiLine="true", mode="FAILFAST", **CSV_OPTIONS).csv(path)
+    """Read headered CSV with ``schema``: an empty field is NULL, a quoted empty field ``""`` is ''."""
+    raw = spark.read.schema(schema).options(multiLine="true", mode="FAILFAST", emptyValue=_EMPTY_MARK,
+                                            **CSV_OPTIONS).csv(path)
+    cols = [F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, StringType) else F.col(f.name) for f in schema.fields]
+    return raw.select(*cols)
 
 
 def read_fact_csv(spark: SparkSession, path: str) -> DataFrame:
