@@ -21,7 +21,21 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` if it holds at most ``max_rows`` rows, else return it unchanged."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+    return bounded_broadcasts([df], max_rows)[0]
+
+
+def bounded_broadcasts(dfs: list[DataFrame], max_rows: int = BROADCAST_ROW_LIMIT) -> list[DataFrame]:
+    """``bounded_broadcast`` for several tables, counting all of them in one Spark job.
+
+    Each table is counted up to ``max_rows + 1`` rows only, so the check stays
+    cheap even for a table that turns out to be large.
+    """
+    counts = None
+    for i, df in enumerate(dfs):
+        part = df.limit(max_rows + 1).agg(F.lit(i).alias("i"), F.count(F.lit(1)).alias("n"))
+        counts = part if counts is None else counts.unionByName(part)
+    sizes = {r["i"]: r["n"] for r in counts.collect()}
+    return [F.broadcast(df) if sizes[i] <= max_rows else df for i, df in enumerate(dfs)]
 
 
 def month_key(date_col: Column) -> Column:

@@ -52,7 +52,7 @@ def family_analysis_exact(fact: DataFrame, rivals: DataFrame) -> DataFrame:
         F.sum("net_revenue").alias("net"), F.sum("total_lenses").alias("volume"),
         mean("list_price_per_lens").alias("avg_list"), mean("net_price_per_lens").alias("avg_net"),
         mean("discount_pct").alias("disc"), mean("margin_pct").alias("mpct"))
-    b = bounded_broadcast(segment_benchmark(rivals, None).select(*SEGMENT, "benchmark"))
+    b = segment_benchmark(rivals, None).select(*SEGMENT, "benchmark")
     return g.join(b, SEGMENT, "left").withColumn(
         "price_position", price_position("avg_net", "benchmark", "0.03", neutral="At Market / No Comp"))
 
@@ -96,7 +96,7 @@ def promotion_summary_exact(fact: DataFrame, programs: DataFrame) -> DataFrame:
     per_id = fact.where(F.col("rebate_amount") > 0).groupBy("rebate_promo_id").agg(
         F.count(F.lit(1)).alias("redemptions"), F.sum("net_revenue").alias("net"),
         F.sum("rebate_amount").alias("cost"), F.sum("gross_margin").alias("margin"))
-    p = bounded_broadcast(programs.select(F.col("promo_id").alias("rebate_promo_id"), "promo_name", "promo_type"))
+    p = programs.select(F.col("promo_id").alias("rebate_promo_id"), "promo_name", "promo_type")
     g = per_id.join(p, "rebate_promo_id").groupBy("promo_name", "promo_type").agg(
         F.sum("redemptions").alias("redemptions"), F.sum("net").alias("net"), F.sum("cost").alias("cost"),
         F.sum("margin").alias("margin"))
@@ -118,7 +118,7 @@ def price_opportunities_exact(fact: DataFrame, skus: DataFrame, rivals: DataFram
     g = known.groupBy("product_name", "family", *SEGMENT).agg(
         mean("net_price_per_lens").alias("avg_net"), mean("margin_pct").alias("avg_margin"),
         F.sum("total_lenses").alias("volume"), F.sum("net_revenue").alias("net"))
-    b = bounded_broadcast(segment_benchmark(rivals, None).select(*SEGMENT, "benchmark"))
+    b = segment_benchmark(rivals, None).select(*SEGMENT, "benchmark")
     j = g.join(b, SEGMENT, "left")
     return j.select("*", ratio((F.col("benchmark") - F.col("avg_net")) * hundred(), "benchmark").alias("gap"),
                     (F.col("net") * dec(uplift)).alias("uplift"))

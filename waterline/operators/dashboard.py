@@ -311,8 +311,8 @@ TOP_PRODUCT_MATRIX_SQL = with_star(TOP_PRODUCT_MATRIX_CTES + """ SELECT * FROM t
 CAMPAIGN_STATUS_SQL = with_star(CAMPAIGN_STATUS_CTES + """ SELECT * FROM cs""")
 
 DISTRIBUTOR_MATRIX_SQL = with_star(DISTRIBUTOR_SCORECARD_CTES + """
-SELECT distributor_name AS n, distributor_tier AS ti, round(revenue_share, 1) AS sh, CAST(price_index AS BIGINT) AS ix,
-       round(avg_discount * 100, 1) AS dc, round(avg_margin * 100, 1) AS mg,
+SELECT distributor_name AS n, distributor_tier AS ti, CAST(round(CAST(revenue_share AS DECIMAL(38,10)), 1) AS DOUBLE) AS sh, CAST(price_index AS BIGINT) AS ix,
+       CAST(round(CAST(avg_discount * 100 AS DECIMAL(38,10)), 1) AS DOUBLE) AS dc, CAST(round(CAST(avg_margin * 100 AS DECIMAL(38,10)), 1) AS DOUBLE) AS mg,
        CASE WHEN price_index < 100 THEN 'below 100' WHEN price_index <= 103 THEN '100-103' ELSE 'above 103' END AS index_band,
        revenue_share = max(revenue_share) OVER () AS is_top
 FROM sc""")
@@ -323,19 +323,19 @@ l AS (SELECT * FROM q ORDER BY period DESC LIMIT 1),
 p AS (SELECT q.* FROM q, l WHERE q.period = l.period - 1),
 f AS (SELECT * FROM q ORDER BY period LIMIT 1)
 SELECT CAST((SELECT y FROM target) AS INTEGER) AS year, l.label AS last_quarter, l.revenue AS last_revenue,
-       round(100 * (l.revenue - p.revenue) / nullif(p.revenue, 0), 1) AS revenue_change_pct,
-       CAST(l.asp AS DOUBLE) AS last_asp, round(100 * (l.asp - f.asp) / nullif(f.asp, 0), 1) AS asp_change_vs_first_pct,
-       l.rebate AS last_rebate, round(100 * (l.rebate - p.rebate) / nullif(p.rebate, 0), 0) AS rebate_change_pct,
-       round(100 * l.rebate / nullif(l.revenue, 0), 0) AS rebate_share_pct,
+       CAST(round(CAST(100 * (l.revenue - p.revenue) / nullif(p.revenue, 0) AS DECIMAL(38,10)), 1) AS DOUBLE) AS revenue_change_pct,
+       CAST(l.asp AS DOUBLE) AS last_asp, CAST(round(CAST(100 * (l.asp - f.asp) / nullif(f.asp, 0) AS DECIMAL(38,10)), 1) AS DOUBLE) AS asp_change_vs_first_pct,
+       l.rebate AS last_rebate, CAST(round(CAST(100 * (l.rebate - p.rebate) / nullif(p.rebate, 0) AS DECIMAL(38,10)), 0) AS DOUBLE) AS rebate_change_pct,
+       CAST(round(CAST(100 * l.rebate / nullif(l.revenue, 0) AS DECIMAL(38,10)), 0) AS DOUBLE) AS rebate_share_pct,
        (SELECT CAST(sum(revenue) AS BIGINT) FROM q) AS year_revenue, (SELECT CAST(sum(lines) AS BIGINT) FROM q) AS year_lines,
        (SELECT CAST(sum(lenses) AS BIGINT) FROM q) AS year_lenses
 FROM l CROSS JOIN f LEFT JOIN p ON true""")
 
 PROMOTION_PORTFOLIO_SQL = with_star(CAMPAIGN_STATUS_CTES + """
-SELECT CAST(coalesce(sum(sp), 0) AS BIGINT) AS total_spend, round(avg(rt), 1) AS avg_redemption_rate,
-       CAST(coalesce(sum(ir), 0) AS BIGINT) AS promoted_revenue, round(sum(ir) / nullif(sum(sp), 0), 1) AS blended_roi
+SELECT CAST(coalesce(sum(sp), 0) AS BIGINT) AS total_spend, CAST(round(CAST(avg(rt) AS DECIMAL(38,10)), 1) AS DOUBLE) AS avg_redemption_rate,
+       CAST(coalesce(sum(ir), 0) AS BIGINT) AS promoted_revenue, CAST(round(CAST(sum(ir) / nullif(sum(sp), 0) AS DECIMAL(38,10)), 1) AS DOUBLE) AS blended_roi
 FROM cs""")
 
 COMPETITOR_COMPARISON_SQL = with_star(TOP_PRODUCT_MATRIX_CTES + """
-SELECT rank, n, np, cp, round(CAST(cp AS DECIMAL(18,2)) - CAST(np AS DECIMAL(18,2)), 2) AS gap
+SELECT rank, n, np, cp, CAST(round(CAST(cp AS DECIMAL(18,2)) - CAST(np AS DECIMAL(18,2)), 2) AS DOUBLE) AS gap
 FROM tpm WHERE rp = 'Daily' AND cp IS NOT NULL AND cp <> 0""")

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waterline.functions.lookup import bounded_broadcast
+from waterline.functions.lookup import bounded_broadcasts
 from waterline.functions.numeric import fraction
 from waterline.operators.reports import all_rows
 from waterline.operators.star_sql import with_star
+from waterline.session import reliable_checkpoint
 
 # Relative standard deviation of the distinct-count sketch: 1% gives a 5% bound with wide margin.
 DISTINCT_RSD = 0.01
@@ -81,9 +82,10 @@ def score_redemption_propensity(rows: DataFrame) -> DataFrame:
     total = rows.agg(F.sum("label").alias("_pos"), F.count(F.lit(1)).alias("_n"), F.lit(1).alias("_doc"))
     scored = rows.withColumn("_doc", F.lit(1)).join(F.broadcast(total), "_doc") \
         .withColumn("p", F.col("_pos") / F.col("_n")).drop("_pos", "_n", "_doc")
-    for keys in reversed(PROPENSITY_LEVELS):
-        cells = bounded_broadcast(rows.groupBy(*keys).agg(F.sum("label").alias("_pos"),
-                                                          F.count(F.lit(1)).alias("_n")))
+    levels = list(reversed(PROPENSITY_LEVELS))
+    cell_tables = bounded_broadcasts([rows.groupBy(*keys).agg(F.sum("label").alias("_pos"),
+                                                              F.count(F.lit(1)).alias("_n")) for keys in levels])
+    for keys, cells in zip(levels, cell_tables):
         scored = scored.join(cells, keys, "left").withColumn(
             "p", (F.coalesce("_pos", F.lit(0)) + PRIOR_STRENGTH * F.col("p"))
             / (F.coalesce("_n", F.lit(0)) + PRIOR_STRENGTH)).drop("_pos", "_n")
@@ -101,7 +103,8 @@ def auc_from_scores(scored: DataFrame) -> DataFrame:
 
 
 def redemption_propensity_model(priced: DataFrame) -> DataFrame:
-    rows = propensity_training_rows(priced)
+    # The training rows feed several aggregations; materialise them once.
+    rows = reliable_checkpoint(propensity_training_rows(priced))
     scored = score_redemption_propensity(rows)
     per_campaign = scored.groupBy("eligible_promo_id").agg(
         F.count(F.lit(1)).alias("lines"), F.avg("label").alias("observed_rate"), F.avg("p").alias("predicted_rate"))

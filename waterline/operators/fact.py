@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType
 
-from waterline.functions.lookup import bounded_broadcast, effective_dated, first_covering, month_key
+from waterline.functions.lookup import bounded_broadcasts, effective_dated, first_covering, month_key
 from waterline.functions.numeric import dec
 from waterline.functions.rules import month_abbreviation
 from waterline.functions.text import parse_list_text
@@ -77,17 +77,16 @@ class PricingMasters:
 
 
 def prepare_masters(masters: Masters) -> PricingMasters:
-    return PricingMasters(
-        skus=bounded_broadcast(masters.sku_master),
-        partners=bounded_broadcast(masters.channel_partners),
-        factors=bounded_broadcast(factor_candidates(masters.price_factors)
-                                  .withColumnRenamed("_month", "_f_month")
-                                  .withColumnRenamed("candidates", "_factors")),
-        promotions=bounded_broadcast(promotion_candidates(masters.rebate_programs)
-                                     .withColumnRenamed("family", "_p_family")
-                                     .withColumnRenamed("_month", "_p_month")
-                                     .withColumnRenamed("candidates", "_promos")),
-    )
+    """Shape the masters for the line joins and size-check all four in one job."""
+    skus, partners, factors, promotions = bounded_broadcasts([
+        masters.sku_master,
+        masters.channel_partners,
+        factor_candidates(masters.price_factors).withColumnRenamed("_month", "_f_month")
+        .withColumnRenamed("candidates", "_factors"),
+        promotion_candidates(masters.rebate_programs).withColumnRenamed("family", "_p_family")
+        .withColumnRenamed("_month", "_p_month").withColumnRenamed("candidates", "_promos"),
+    ])
+    return PricingMasters(skus=skus, partners=partners, factors=factors, promotions=promotions)
 
 
 def checked_lines(lines: DataFrame, pm: PricingMasters) -> DataFrame:

@@ -80,7 +80,7 @@ def promotion_actions(fact: DataFrame, summary_exact: DataFrame, programs: DataF
     """Keep / restructure / discontinue each campaign by its revenue return, with the saving."""
     overrides = reward_overrides or {}
     redeemed = fact.where(F.col("rebate_amount") > 0).select("rebate_promo_id", "rebate_amount")
-    p = bounded_broadcast(programs.select(F.col("promo_id").alias("rebate_promo_id"), "promo_name", "promo_type"))
+    p = programs.select(F.col("promo_id").alias("rebate_promo_id"), "promo_name", "promo_type")
     if overrides:
         new_reward = None
         for name, amount in overrides.items():
@@ -145,8 +145,8 @@ def distributor_growth_risk(fact: DataFrame, partners: DataFrame, contracts: Dat
         F.coalesce(F.sum(F.when(F.col("year") == F.col("_target"), F.col("net"))), dec("0")).alias("curr"))
     g = g.select("*", fraction(F.col("curr") * hundred(), F.sum("curr").over(all_rows())).alias("share"),
                  fraction((F.col("curr") - F.col("prev")) * hundred(), "prev").alias("growth"))
-    p = bounded_broadcast(partners.select("distributor_id", "distributor_name"))
-    c = bounded_broadcast(latest_contract(contracts).select("distributor_id", F.col("status").alias("contract_status")))
+    p = partners.select("distributor_id", "distributor_name")
+    c = latest_contract(contracts).select("distributor_id", F.col("status").alias("contract_status"))
     j = g.join(p, "distributor_id", "left").join(c, "distributor_id", "left")
     flag = (F.when(F.coalesce(F.col("share") > float(share_limit), F.lit(False)), "Concentration")
             .when(F.coalesce(F.col("growth") < 0, F.lit(False)), "Declining")

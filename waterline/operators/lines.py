@@ -32,12 +32,23 @@ def _payload() -> list[Column]:
     return [F.col(c) for c in LINE_PAYLOAD]
 
 
+# Pricing never reads the free-text remarks, which can run to thousands of
+# characters; version resolution for pricing compares their SHA-256 digest
+# instead of carrying the text through the shuffle and the sort.
+COMPARED_PAYLOAD = [c for c in LINE_PAYLOAD if c != "remarks"] + ["remarks_digest"]
+
+
+def _compared_payload() -> list[Column]:
+    return [F.col(c) for c in LINE_PAYLOAD if c != "remarks"] + [
+        F.sha2(F.col("remarks"), 256).alias("remarks_digest")]
+
+
 def line_state(lines: DataFrame) -> DataFrame:
-    """Aggregate raw rows to mergeable per-id state (id, top, bottom)."""
+    """Aggregate raw rows to mergeable per-id state (id, top, bottom), remarks as a digest."""
     neg_load = (-F.unix_micros("loaded_at")).alias("neg_load")
     return (lines.groupBy("transaction_id")
-            .agg(F.max(F.struct(F.col("loaded_at"), *_payload())).alias("top"),
-                 F.min(F.struct(neg_load, *_payload())).alias("bottom")))
+            .agg(F.max(F.struct(F.col("loaded_at"), *_compared_payload())).alias("top"),
+                 F.min(F.struct(neg_load, *_compared_payload())).alias("bottom")))
 
 
 def merge_line_state(*states: DataFrame) -> DataFrame:
@@ -49,17 +60,21 @@ def merge_line_state(*states: DataFrame) -> DataFrame:
             .agg(F.max("top").alias("top"), F.min("bottom").alias("bottom")))
 
 
-def resolve_state(state: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def resolve_state(state: DataFrame, extra: tuple[str, ...] = (),
+                  payload: list[str] | None = None) -> DataFrame:
     """Current version per id from its state: payload, loaded_at and conflict flag.
 
-    ``extra`` names further state columns to carry through unchanged.
+    ``payload`` names the compared fields in the state's structs (default:
+    those of ``line_state``); ``extra`` names further state columns to carry
+    through unchanged.
     """
-    same = F.struct(*[F.col(f"top.{c}") for c in LINE_PAYLOAD]).eqNullSafe(
-        F.struct(*[F.col(f"bottom.{c}") for c in LINE_PAYLOAD]))
+    payload = payload or COMPARED_PAYLOAD
+    same = F.struct(*[F.col(f"top.{c}") for c in payload]).eqNullSafe(
+        F.struct(*[F.col(f"bottom.{c}") for c in payload]))
     conflict = ~same
-    cols = {c: F.when(conflict, F.lit(None)).otherwise(F.col(f"top.{c}")).alias(c) for c in LINE_PAYLOAD}
+    cols = {c: F.when(conflict, F.lit(None)).otherwise(F.col(f"top.{c}")).alias(c) for c in payload}
     return state.select("transaction_id", cols["transaction_date"], F.col("top.loaded_at").alias("loaded_at"),
-                        *[cols[c] for c in LINE_PAYLOAD if c != "transaction_date"],
+                        *[cols[c] for c in payload if c != "transaction_date"],
                         *extra, conflict.alias("conflict"))
 
 
@@ -82,7 +97,7 @@ def current_line_versions(lines: DataFrame) -> DataFrame:
              .agg(F.max(F.struct(F.col("loaded_at"), *_payload())).alias("top"),
                   F.min(F.struct(neg_load, *_payload())).alias("bottom"),
                   F.count(F.lit(1)).alias("version_count")))
-    return resolve_state(state, extra=("version_count",))
+    return resolve_state(state, extra=("version_count",), payload=LINE_PAYLOAD)
 
 
 def rejection_reason(product_known: Column, distributor_known: Column) -> Column:

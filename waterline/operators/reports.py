@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waterline.functions.lookup import bounded_broadcast
 from waterline.functions.numeric import as_double, dec, hundred, mean, pct, pct_change, ratio, round_to
 from waterline.functions.rules import concentration_level, price_position, recommendation
 from waterline.operators.star_sql import BENCHMARK_CTE, LATEST_CONTRACT_CTE, with_star
@@ -111,7 +110,7 @@ def family_price_position(fact: DataFrame, rivals: DataFrame, band: str = "0.03"
     SKU master when the fact was built.
     """
     g = fact.groupBy("family", *SEGMENT).agg(*_line_means())
-    b = bounded_broadcast(segment_benchmark(rivals, 4).select(*SEGMENT, "benchmark"))
+    b = segment_benchmark(rivals, 4).select(*SEGMENT, "benchmark")
     j = g.join(b, SEGMENT, "left")
     return j.select(
         "family", *SEGMENT, "txn_count", F.col("total_lenses").cast("long"),
@@ -130,7 +129,7 @@ def pricing_recommendations(fact: DataFrame, rivals: DataFrame, uplift: str = "0
         F.sum("net_price_per_lens").alias("s_net"), F.count("net_price_per_lens").alias("n_net"),
         F.sum("margin_pct").alias("s_m"), F.count("margin_pct").alias("n_m"),
         F.sum("total_lenses").alias("volume"), F.sum("net_revenue").alias("net"))
-    b = bounded_broadcast(segment_benchmark(rivals, 4).select(*SEGMENT, "benchmark"))
+    b = segment_benchmark(rivals, 4).select(*SEGMENT, "benchmark")
     per_product = g.join(b, SEGMENT, "left").groupBy("product_name", "family").agg(
         ratio(F.sum("s_net"), F.sum("n_net")).alias("avg_net"),
         ratio(F.sum("s_m"), F.sum("n_m")).alias("avg_margin"),
@@ -165,9 +164,9 @@ def distributor_contract_scorecard(fact: DataFrame, partners: DataFrame, contrac
         mean("net_price_per_lens").alias("avg_net"), mean("margin_pct").alias("mpct"))
     portfolio_asp = ratio(F.sum("net").over(all_rows()), F.sum("lenses").over(all_rows()))
     g = g.select("*", ratio("net", F.sum("net").over(all_rows())).alias("share"), portfolio_asp.alias("p_asp"))
-    p = bounded_broadcast(partners.select("distributor_id", "distributor_name", "tier",
+    p = (partners.select("distributor_id", "distributor_name", "tier",
                                           F.col("sales_region").alias("region")))
-    c = bounded_broadcast(latest_contract(contracts))
+    c = latest_contract(contracts)
     j = g.join(p, "distributor_id", "left").join(c, "distributor_id", "left")
     return j.select(
         "distributor_id", "distributor_name", "tier", "region", "txn_count",
@@ -201,7 +200,7 @@ def promotion_roi(fact: DataFrame, programs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("txns"), count_if(F.col("rebate_amount") > 0).alias("redeemed"),
         F.sum("net_revenue").alias("net"), F.sum("rebate_amount").alias("cost"),
         F.sum("gross_margin").alias("margin"))
-    p = bounded_broadcast(programs.select(F.col("promo_id").alias("rebate_promo_id"), "promo_name", "promo_type",
+    p = (programs.select(F.col("promo_id").alias("rebate_promo_id"), "promo_name", "promo_type",
                                           "reward_amount"))
     g = per_id.join(p, "rebate_promo_id").groupBy("promo_name", "promo_type", "reward_amount").agg(
         F.sum("txns").alias("txns"), F.sum("redeemed").alias("redeemed"), F.sum("net").alias("net"),
@@ -289,19 +288,19 @@ def family_deep_dive(fact: DataFrame, family: str = "Halcyon") -> DataFrame:
 # SQL statement of each result above, for checking on a second engine ----------------
 
 COMPETITOR_BENCHMARK_SQL = with_star("""SELECT lens_type, replacement, count(est_wholesale_price) AS listings,
-       CAST(round(avg(est_wholesale_price), 4) AS DOUBLE) AS avg_competitor_price
+       CAST(round(CAST(avg(est_wholesale_price) AS DECIMAL(38,10)), 4) AS DOUBLE) AS avg_competitor_price
 FROM rival_prices GROUP BY lens_type, replacement""")
 
 QUARTERLY_KPIS_SQL = with_star("""SELECT year, quarter, count(DISTINCT transaction_id) AS total_transactions,
        CAST(sum(total_lenses) AS BIGINT) AS total_lenses_sold,
        CAST(round(sum(net_revenue), 0) AS DOUBLE) AS total_net_revenue,
        CAST(round(sum(gross_revenue), 0) AS DOUBLE) AS total_gross_revenue,
-       round(sum(net_revenue) / sum(total_lenses), 4) AS avg_net_price_per_lens,
-       round(avg(discount_pct) * 100, 1) AS avg_discount_pct,
+       CAST(round(CAST(sum(net_revenue) / sum(total_lenses) AS DECIMAL(38,10)), 4) AS DOUBLE) AS avg_net_price_per_lens,
+       CAST(round(CAST(avg(discount_pct) * 100 AS DECIMAL(38,10)), 1) AS DOUBLE) AS avg_discount_pct,
        CAST(round(sum(gross_margin), 0) AS DOUBLE) AS total_gross_margin,
-       round(avg(margin_pct) * 100, 1) AS avg_margin_pct,
+       CAST(round(CAST(avg(margin_pct) * 100 AS DECIMAL(38,10)), 1) AS DOUBLE) AS avg_margin_pct,
        CAST(round(sum(rebate_amount), 0) AS DOUBLE) AS total_rebate_payout,
-       round(100.0 * count(*) FILTER (WHERE rebate_amount > 0) / count(*), 1) AS rebate_redemption_pct
+       CAST(round(CAST(100.0 * count(*) FILTER (WHERE rebate_amount > 0) / count(*) AS DECIMAL(38,10)), 1) AS DOUBLE) AS rebate_redemption_pct
 FROM fact GROUP BY year, quarter""")
 
 FAMILY_PRICE_POSITION_SQL = with_star(""", """ + BENCHMARK_CTE + """
@@ -311,16 +310,16 @@ SELECT g.family, g.lens_type, g.replacement, txn_count, total_lenses, net_revenu
             WHEN avg_net_exact > 1.03 * b.benchmark THEN 'Above Market' ELSE 'At Market' END AS price_position
 FROM (SELECT family, lens_type, replacement, count(*) AS txn_count, CAST(sum(total_lenses) AS BIGINT) AS total_lenses,
              CAST(round(sum(net_revenue), 0) AS DOUBLE) AS net_revenue,
-             round(avg(list_price_per_lens), 4) AS avg_list_price, round(avg(net_price_per_lens), 4) AS avg_net_price,
+             CAST(round(CAST(avg(list_price_per_lens) AS DECIMAL(38,10)), 4) AS DOUBLE) AS avg_list_price, CAST(round(CAST(avg(net_price_per_lens) AS DECIMAL(38,10)), 4) AS DOUBLE) AS avg_net_price,
              avg(net_price_per_lens) AS avg_net_exact,
-             round(avg(discount_pct) * 100, 1) AS avg_discount_pct, round(avg(margin_pct) * 100, 1) AS avg_margin_pct
+             CAST(round(CAST(avg(discount_pct) * 100 AS DECIMAL(38,10)), 1) AS DOUBLE) AS avg_discount_pct, CAST(round(CAST(avg(margin_pct) * 100 AS DECIMAL(38,10)), 1) AS DOUBLE) AS avg_margin_pct
       FROM fact GROUP BY family, lens_type, replacement) g
 LEFT JOIN bench b ON g.lens_type = b.lens_type AND g.replacement = b.replacement""")
 
 MONTHLY_PRICE_REALIZATION_SQL = with_star("""SELECT year, month, month_name,
-       round(sum(net_revenue) / sum(total_lenses), 4) AS avg_net_price,
-       round(sum(gross_revenue) / sum(total_lenses), 4) AS avg_list_price,
-       round((1 - sum(net_revenue) / nullif(sum(gross_revenue), 0)) * 100, 1) AS realized_discount_pct,
+       CAST(round(CAST(sum(net_revenue) / sum(total_lenses) AS DECIMAL(38,10)), 4) AS DOUBLE) AS avg_net_price,
+       CAST(round(CAST(sum(gross_revenue) / sum(total_lenses) AS DECIMAL(38,10)), 4) AS DOUBLE) AS avg_list_price,
+       CAST(round(CAST((1 - sum(net_revenue) / nullif(sum(gross_revenue), 0)) * 100 AS DECIMAL(38,10)), 1) AS DOUBLE) AS realized_discount_pct,
        CAST(sum(total_lenses) AS BIGINT) AS volume, CAST(round(sum(net_revenue), 0) AS DOUBLE) AS net_revenue
 FROM fact GROUP BY year, month, month_name""")
 
@@ -330,30 +329,30 @@ agg AS (SELECT distributor_id, count(*) AS txn_count, sum(net_revenue) AS net, s
         FROM fact GROUP BY distributor_id),
 tot AS (SELECT sum(net) AS all_net, sum(net) / sum(lenses) AS p_asp FROM agg)
 SELECT a.distributor_id, p.distributor_name, p.tier, p.sales_region AS region, a.txn_count,
-       CAST(round(a.net, 0) AS DOUBLE) AS net_revenue, round(100 * a.net / t.all_net, 1) AS revenue_share_pct,
-       round(a.disc * 100, 1) AS avg_discount_pct, round(a.avg_net, 4) AS avg_net_price,
-       round(100 * a.avg_net / t.p_asp, 0) AS net_price_index,
-       round(100 * (a.net / a.lenses) / t.p_asp, 0) AS price_index,
-       round(a.mpct * 100, 1) AS avg_margin_pct, c.status AS contract_status, c.end_date AS contract_end_date,
-       round(c.contracted_discount * 100, 1) AS contracted_discount_pct
+       CAST(round(a.net, 0) AS DOUBLE) AS net_revenue, CAST(round(CAST(100 * a.net / t.all_net AS DECIMAL(38,10)), 1) AS DOUBLE) AS revenue_share_pct,
+       CAST(round(CAST(a.disc * 100 AS DECIMAL(38,10)), 1) AS DOUBLE) AS avg_discount_pct, CAST(round(CAST(a.avg_net AS DECIMAL(38,10)), 4) AS DOUBLE) AS avg_net_price,
+       CAST(round(CAST(100 * a.avg_net / t.p_asp AS DECIMAL(38,10)), 0) AS DOUBLE) AS net_price_index,
+       CAST(round(CAST(100 * (a.net / a.lenses) / t.p_asp AS DECIMAL(38,10)), 0) AS DOUBLE) AS price_index,
+       CAST(round(CAST(a.mpct * 100 AS DECIMAL(38,10)), 1) AS DOUBLE) AS avg_margin_pct, c.status AS contract_status, c.end_date AS contract_end_date,
+       CAST(round(c.contracted_discount * 100, 1) AS DOUBLE) AS contracted_discount_pct
 FROM agg a CROSS JOIN tot t
 LEFT JOIN channel_partners p ON p.distributor_id = a.distributor_id
 LEFT JOIN latest_contract c ON c.distributor_id = a.distributor_id""")
 
 PROMOTION_ROI_SQL = with_star("""SELECT r.promo_name, r.promo_type, CAST(r.reward_amount AS DOUBLE) AS reward_per_redemption,
        count(*) AS total_txns, count(*) FILTER (WHERE f.rebate_amount > 0) AS redeemed_txns,
-       round(100.0 * count(*) FILTER (WHERE f.rebate_amount > 0) / count(*), 1) AS redemption_rate_pct,
+       CAST(round(CAST(100.0 * count(*) FILTER (WHERE f.rebate_amount > 0) / count(*) AS DECIMAL(38,10)), 1) AS DOUBLE) AS redemption_rate_pct,
        CAST(round(sum(f.net_revenue), 0) AS DOUBLE) AS total_net_revenue,
        CAST(round(sum(f.rebate_amount), 0) AS DOUBLE) AS total_rebate_cost,
-       round(sum(f.net_revenue) / nullif(sum(f.rebate_amount), 0), 1) AS revenue_to_rebate_ratio,
+       CAST(round(CAST(sum(f.net_revenue) / nullif(sum(f.rebate_amount), 0) AS DECIMAL(38,10)), 1) AS DOUBLE) AS revenue_to_rebate_ratio,
        CAST(round(sum(f.gross_margin), 0) AS DOUBLE) AS gross_margin_after_cogs,
-       round((sum(f.gross_margin) - sum(f.rebate_amount)) / nullif(sum(f.rebate_amount), 0), 1) AS net_promo_roi
+       CAST(round(CAST((sum(f.gross_margin) - sum(f.rebate_amount)) / nullif(sum(f.rebate_amount), 0) AS DECIMAL(38,10)), 1) AS DOUBLE) AS net_promo_roi
 FROM fact f JOIN rebate_programs r ON f.rebate_promo_id = r.promo_id
 GROUP BY r.promo_name, r.promo_type, r.reward_amount""")
 
 DISCOUNT_BANDS_SQL = with_star("""SELECT discount_band, band_order, count(*) AS txn_count,
-       round(100.0 * count(*) / sum(count(*)) OVER (), 1) AS pct_of_total,
-       CAST(round(sum(net_revenue), 0) AS DOUBLE) AS net_revenue, round(avg(margin_pct) * 100, 1) AS avg_margin_pct
+       CAST(round(CAST(100.0 * count(*) / sum(count(*)) OVER () AS DECIMAL(38,10)), 1) AS DOUBLE) AS pct_of_total,
+       CAST(round(sum(net_revenue), 0) AS DOUBLE) AS net_revenue, CAST(round(CAST(avg(margin_pct) * 100 AS DECIMAL(38,10)), 1) AS DOUBLE) AS avg_margin_pct
 FROM (SELECT *, CASE WHEN discount_pct < 0.10 THEN '< 10%' WHEN discount_pct < 0.13 THEN '10-13%'
                      WHEN discount_pct < 0.15 THEN '13-15%' WHEN discount_pct < 0.18 THEN '15-18%' ELSE '18%+' END AS discount_band,
                 CAST(CASE WHEN discount_pct < 0.10 THEN 1 WHEN discount_pct < 0.13 THEN 2 WHEN discount_pct < 0.15 THEN 3
@@ -362,20 +361,20 @@ GROUP BY discount_band, band_order""")
 
 FAMILY_QOQ_GROWTH_SQL = with_star(""", fq AS (
     SELECT family, year, quarter, year * 4 + quarter - 1 AS qi, round(sum(net_revenue), 0) AS revenue,
-           round(sum(net_revenue) / sum(total_lenses), 4) AS asp, sum(total_lenses) AS volume
+           CAST(round(CAST(sum(net_revenue) / sum(total_lenses) AS DECIMAL(38,10)), 4) AS DOUBLE) AS asp, sum(total_lenses) AS volume
     FROM fact GROUP BY family, year, quarter)
 SELECT c.family, c.year, c.quarter AS current_quarter, CAST(c.revenue AS DOUBLE) AS curr_revenue,
        CAST(p.revenue AS DOUBLE) AS prev_revenue,
-       round(100 * (c.revenue - p.revenue) / nullif(p.revenue, 0), 1) AS revenue_growth_pct,
+       CAST(round(CAST(100 * (c.revenue - p.revenue) / nullif(p.revenue, 0) AS DECIMAL(38,10)), 1) AS DOUBLE) AS revenue_growth_pct,
        CAST(c.asp AS DOUBLE) AS curr_asp, CAST(p.asp AS DOUBLE) AS prev_asp,
-       round(100 * (c.asp - p.asp) / nullif(p.asp, 0), 1) AS asp_change_pct,
+       CAST(round(CAST(100 * (c.asp - p.asp) / nullif(p.asp, 0) AS DECIMAL(38,10)), 1) AS DOUBLE) AS asp_change_pct,
        CAST(c.volume AS BIGINT) AS curr_volume,
-       round(100.0 * (c.volume - p.volume) / nullif(p.volume, 0), 1) AS volume_growth_pct
+       CAST(round(CAST(100.0 * (c.volume - p.volume) / nullif(p.volume, 0) AS DECIMAL(38,10)), 1) AS DOUBLE) AS volume_growth_pct
 FROM fq c LEFT JOIN fq p ON p.family = c.family AND p.qi = c.qi - 1
 WHERE c.qi > (SELECT min(qi) FROM fq)""")
 
 CONCENTRATION_HHI_SQL = with_star(""", shares AS (
-    SELECT round(100 * sum(net_revenue) / (SELECT sum(net_revenue) FROM fact), 2) AS share
+    SELECT CAST(round(CAST(100 * sum(net_revenue) / (SELECT sum(net_revenue) FROM fact) AS DECIMAL(38,10)), 2) AS DOUBLE) AS share
     FROM fact GROUP BY distributor_name)
 SELECT CAST(round(sum(share * share), 0) AS DOUBLE) AS hhi_index,
        CASE WHEN coalesce(sum(share * share), 0) > 2500 THEN 'HIGHLY CONCENTRATED'
@@ -384,8 +383,8 @@ SELECT CAST(round(sum(share * share), 0) AS DOUBLE) AS hhi_index,
 FROM shares""")
 
 FAMILY_DEEP_DIVE_SQL = with_star("""SELECT year, month, month_name, count(*) AS txn_count, CAST(sum(total_lenses) AS BIGINT) AS lenses_sold,
-       round(avg(net_price_per_lens), 4) AS avg_net_price, round(avg(discount_pct) * 100, 1) AS avg_discount_pct,
-       round(avg(margin_pct) * 100, 1) AS avg_margin_pct, count(*) FILTER (WHERE rebate_amount > 0) AS rebate_redemptions,
+       CAST(round(CAST(avg(net_price_per_lens) AS DECIMAL(38,10)), 4) AS DOUBLE) AS avg_net_price, CAST(round(CAST(avg(discount_pct) * 100 AS DECIMAL(38,10)), 1) AS DOUBLE) AS avg_discount_pct,
+       CAST(round(CAST(avg(margin_pct) * 100 AS DECIMAL(38,10)), 1) AS DOUBLE) AS avg_margin_pct, count(*) FILTER (WHERE rebate_amount > 0) AS rebate_redemptions,
        CAST(round(sum(rebate_amount), 0) AS DOUBLE) AS total_rebate_cost, CAST(round(sum(net_revenue), 0) AS DOUBLE) AS net_revenue
 FROM fact WHERE family = 'Halcyon' GROUP BY year, month, month_name""")
 
@@ -394,9 +393,9 @@ pp AS (SELECT f.product_name, f.family, avg(f.net_price_per_lens) AS avg_net, av
               sum(f.total_lenses) AS volume, sum(f.net_revenue) AS net, max(b.benchmark) AS benchmark
        FROM fact f LEFT JOIN bench b ON f.lens_type = b.lens_type AND f.replacement = b.replacement
        GROUP BY f.product_name, f.family)
-SELECT product_name, family, round(avg_net, 4) AS current_avg_net, CAST(benchmark AS DOUBLE) AS avg_competitor_price,
-       round(100 * (benchmark - avg_net) / nullif(benchmark, 0), 1) AS gap_to_competitor_pct,
-       round(avg_margin * 100, 1) AS current_margin_pct, CAST(volume AS BIGINT) AS annual_volume,
+SELECT product_name, family, CAST(round(CAST(avg_net AS DECIMAL(38,10)), 4) AS DOUBLE) AS current_avg_net, CAST(benchmark AS DOUBLE) AS avg_competitor_price,
+       CAST(round(CAST(100 * (benchmark - avg_net) / nullif(benchmark, 0) AS DECIMAL(38,10)), 1) AS DOUBLE) AS gap_to_competitor_pct,
+       CAST(round(CAST(avg_margin * 100 AS DECIMAL(38,10)), 1) AS DOUBLE) AS current_margin_pct, CAST(volume AS BIGINT) AS annual_volume,
        CAST(round(net * 0.02, 0) AS DOUBLE) AS est_revenue_from_2pct_increase,
        CASE WHEN avg_net < 0.95 * benchmark AND avg_margin > 0.55 THEN 'PRICE_INCREASE'
             WHEN avg_net > 1.05 * benchmark THEN 'ABOVE_MARKET'

@@ -102,7 +102,7 @@ priced AS (
            CAST(round(exact_net - exact_cost, 2) AS DECIMAL(18,2)) AS gross_margin,
            CAST(CASE WHEN cogs_per_lens IS NULL THEN NULL
                      WHEN exact_net <= 0 THEN 0
-                     ELSE round((exact_net - exact_cost) / exact_net, 4)
+                     ELSE CAST(round(CAST((exact_net - exact_cost) / exact_net AS DECIMAL(38,10)), 4) AS DOUBLE)
                 END AS DECIMAL(9,4)) AS margin_pct_rounded,
            CAST(CASE WHEN redeemed_flag AND eligible_promo_id IS NOT NULL THEN reward_amount ELSE 0 END AS DECIMAL(18,2)) AS rebate_amount,
            CASE WHEN redeemed_flag AND eligible_promo_id IS NOT NULL THEN eligible_promo_id END AS rebate_promo_id,
@@ -137,7 +137,7 @@ def with_star(body: str) -> str:
 
 
 # Rival benchmark per segment, rounded to 4 places.
-BENCHMARK_CTE = """bench AS (SELECT lens_type, replacement, round(avg(est_wholesale_price), 4) AS benchmark
+BENCHMARK_CTE = """bench AS (SELECT lens_type, replacement, CAST(round(CAST(avg(est_wholesale_price) AS DECIMAL(38,10)), 4) AS DOUBLE) AS benchmark
                      FROM rival_prices GROUP BY lens_type, replacement)"""
 
 # Rival benchmark per segment, unrounded.
@@ -169,8 +169,8 @@ DISTRIBUTOR_SCORECARD_CTES = """, sc AS (
            CAST(avg(margin_pct) AS DOUBLE) AS avg_margin, count(*) AS txn_count,
            100 * sum(net_revenue) / (SELECT sum(net_revenue) FROM fact) AS revenue_share,
            sum(net_revenue) / nullif(sum(total_lenses), 0) AS asp,
-           round(100 * (sum(net_revenue) / nullif(sum(total_lenses), 0))
-                 / (SELECT sum(net_revenue) / sum(total_lenses) FROM fact), 0) AS price_index
+           CAST(round(CAST(100 * (sum(net_revenue) / nullif(sum(total_lenses), 0))
+                 / (SELECT sum(net_revenue) / sum(total_lenses) FROM fact) AS DECIMAL(38,10)), 0) AS DOUBLE) AS price_index
     FROM fact GROUP BY distributor_name, distributor_tier)"""
 
 # Campaign results over redeemed lines (``ps``).
@@ -186,7 +186,7 @@ PROMOTION_SUMMARY_CTES = """, ps AS (
 PRICE_OPPORTUNITIES_CTES = """, bench_exact AS (SELECT lens_type, replacement, avg(CAST(est_wholesale_price AS DOUBLE)) AS benchmark
                      FROM rival_prices GROUP BY lens_type, replacement),
 po AS (SELECT g.*, b.benchmark AS competitor_avg,
-              round(100 * (b.benchmark - g.avg_net) / nullif(b.benchmark, 0), 1) AS gap_pct,
+              CAST(round(CAST(100 * (b.benchmark - g.avg_net) / nullif(b.benchmark, 0) AS DECIMAL(38,10)), 1) AS DOUBLE) AS gap_pct,
               CAST(round(g.net_exact * 0.02, 0) AS DOUBLE) AS est_2pct_increase
        FROM (SELECT product_name, family, lens_type, replacement, CAST(avg(net_price_per_lens) AS DOUBLE) AS avg_net,
                     CAST(avg(margin_pct) AS DOUBLE) AS avg_margin, CAST(sum(total_lenses) AS BIGINT) AS volume,
@@ -199,11 +199,11 @@ po AS (SELECT g.*, b.benchmark AS competitor_avg,
 PERIOD_ROWS_CTES = """, target AS (SELECT max(year) AS y FROM fact),
 periods AS (
     SELECT 'quarterly' AS section, quarter AS period, 'Q' || quarter AS label, CAST(trunc(sum(net_revenue)) AS BIGINT) AS revenue,
-           CAST(trunc(sum(rebate_amount)) AS BIGINT) AS rebate, round(sum(net_revenue) / sum(total_lenses), 4) AS asp,
+           CAST(trunc(sum(rebate_amount)) AS BIGINT) AS rebate, CAST(round(CAST(sum(net_revenue) / sum(total_lenses) AS DECIMAL(38,10)), 4) AS DOUBLE) AS asp,
            count(*) AS lines, sum(total_lenses) AS lenses
     FROM fact WHERE year = (SELECT y FROM target) GROUP BY quarter
     UNION ALL
-    SELECT 'monthly', month, any_value(month_name), NULL, NULL, round(sum(net_revenue) / sum(total_lenses), 4), count(*), sum(total_lenses)
+    SELECT 'monthly', month, any_value(month_name), NULL, NULL, CAST(round(CAST(sum(net_revenue) / sum(total_lenses) AS DECIMAL(38,10)), 4) AS DOUBLE), count(*), sum(total_lenses)
     FROM fact WHERE year = (SELECT y FROM target) GROUP BY month)"""
 
 # Eligible and redeemed lines per campaign (``er``).
