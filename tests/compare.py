@@ -1,4 +1,4 @@
-"""Row-set comparison of a Spark result with a DuckDB result."""
+"""Row-set comparison of a Spark result with a DuckDB result over the same tables."""
 
 from __future__ import annotations
 
@@ -6,6 +6,19 @@ import datetime as dt
 import decimal
 import math
 
+import duckdb
+
+TABLES = ["txn_lines", "sku_master", "channel_partners", "rebate_programs", "partner_contracts", "rival_prices",
+          "price_factors"]
+
+
+def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """DuckDB with each table of ``data_dir`` registered as a view under its name."""
+    con = duckdb.connect()
+    for name in TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
+    return con
+
 
 def _norm(v):
     if v is None:

@@ -8,15 +8,10 @@ from __future__ import annotations
 
 import os
 
-import duckdb
 import pytest
 
 from waterline.session import build_session
 
-TABLES = ["txn_lines", "sku_master", "channel_partners", "rebate_programs", "partner_contracts", "rival_prices",
-          "price_factors"]
-
-
 @pytest.fixture(scope="session")
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -30,11 +25,3 @@ def spark(tmp_path_factory):
     work = tmp_path_factory.mktemp("spark-work")
     session = build_session("local[4]", shuffle_partitions=4, extra={"spark.checkpoint.dir": str(work)})
     yield session
-
-
-def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with each table of ``data_dir`` registered as a view under its name."""
-    con = duckdb.connect()
-    for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
-    return con
