@@ -152,7 +152,19 @@ def competitor_comparison(matrix: DataFrame, replacement: str = "Daily") -> Data
 def _section(df: DataFrame, order: Column, fields: list[Column], name: str) -> DataFrame:
     """Collapse a small table into one row holding its records as an ordered array."""
     arr = F.sort_array(F.collect_list(F.struct(order.alias("o"), F.struct(*fields).alias("v"))))
-    return df.agg(F.transform(arr, lambda x: x["v"]).alias(name)).withColumn("_doc", F.lit(1))
+    return df.agg(F.transform(arr, lambda x: x["v"]).alias(name))
+
+
+def merge_single_rows(parts: list[DataFrame]) -> DataFrame:
+    """Combine one-row DataFrames with distinct columns into one row, without a join.
+
+    The rows are stacked (a part's missing columns are NULL) and a global
+    aggregation keeps each column's one non-null value.
+    """
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part, allowMissingColumns=True)
+    return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for part in parts for c in part.columns])
 
 
 def distributor_feed_rows(fact: DataFrame, contracts: DataFrame, year: int | None,
@@ -270,8 +282,8 @@ def dashboard_feed(fact: DataFrame, programs: DataFrame, skus: DataFrame, rivals
                    contracts: DataFrame, year: int | None = None) -> DataFrame:
     """One row with the seven ordered feed sections as arrays of records.
 
-    Each section is first reduced to a single row; the seven single rows are
-    then joined on a constant document key (1 x 1 rows per join).
+    Each section is first reduced to a single row over its aggregated records;
+    the seven single rows are then stacked and merged into one.
     """
     periods = period_rows(fact, year)
     q = periods.where(F.col("section") == "quarterly")
@@ -295,10 +307,7 @@ def dashboard_feed(fact: DataFrame, programs: DataFrame, skus: DataFrame, rivals
         _section(recommendation_rows(fact, programs, skus, rivals), F.col("o"),
                  [F.col(c) for c in ["t", "a", "im", "c", "d", "e"]], "recommendations"),
     ]
-    doc = sections[0]
-    for s in sections[1:]:
-        doc = doc.join(s, "_doc")
-    return doc.select(*FEED_SECTIONS)
+    return merge_single_rows(sections).select(*FEED_SECTIONS)
 
 
 # SQL statement of each result above, for checking on a second engine ----------------

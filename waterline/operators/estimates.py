@@ -79,9 +79,8 @@ def score_redemption_propensity(rows: DataFrame) -> DataFrame:
     with ``PRIOR_STRENGTH`` pseudo-lines, the global rate being the root.
     Every level is a grouped count broadcast back after a size check.
     """
-    total = rows.agg(F.sum("label").alias("_pos"), F.count(F.lit(1)).alias("_n"), F.lit(1).alias("_doc"))
-    scored = rows.withColumn("_doc", F.lit(1)).join(F.broadcast(total), "_doc") \
-        .withColumn("p", F.col("_pos") / F.col("_n")).drop("_pos", "_n", "_doc")
+    overall = rows.agg(F.avg("label").alias("rate")).first()["rate"]
+    scored = rows.withColumn("p", F.lit(overall).cast("double"))
     levels = list(reversed(PROPENSITY_LEVELS))
     cell_tables = bounded_broadcasts([rows.groupBy(*keys).agg(F.sum("label").alias("_pos"),
                                                               F.count(F.lit(1)).alias("_n")) for keys in levels])
@@ -95,11 +94,12 @@ def score_redemption_propensity(rows: DataFrame) -> DataFrame:
 def auc_from_scores(scored: DataFrame) -> DataFrame:
     """Area under the ROC curve from (p, label), grouping equal scores (ties count half)."""
     by_p = scored.groupBy("p").agg(F.sum("label").alias("pos"), F.sum(1 - F.col("label")).alias("neg"))
+    # A score is one value per finest cell, so this window runs over a few thousand rows at most.
     w = Window.orderBy("p").rowsBetween(Window.unboundedPreceding, -1)
     by_p = by_p.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
     t = by_p.agg(F.sum(F.col("pos") * F.col("neg_below") + 0.5 * F.col("pos") * F.col("neg")).alias("num"),
                  F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    return t.select((F.col("num") / (F.col("P") * F.col("N"))).alias("auc"), F.lit(1).alias("_doc"))
+    return t.select((F.col("num") / (F.col("P") * F.col("N"))).alias("auc"))
 
 
 def redemption_propensity_model(priced: DataFrame) -> DataFrame:
@@ -108,9 +108,9 @@ def redemption_propensity_model(priced: DataFrame) -> DataFrame:
     scored = score_redemption_propensity(rows)
     per_campaign = scored.groupBy("eligible_promo_id").agg(
         F.count(F.lit(1)).alias("lines"), F.avg("label").alias("observed_rate"), F.avg("p").alias("predicted_rate"))
-    auc = F.broadcast(auc_from_scores(scored))
-    return per_campaign.withColumn("_doc", F.lit(1)).join(auc, "_doc").select(
-        "eligible_promo_id", "lines", "observed_rate", "predicted_rate", "auc")
+    auc = auc_from_scores(scored).first()["auc"]
+    return per_campaign.select("eligible_promo_id", "lines", "observed_rate", "predicted_rate",
+                               F.lit(auc).cast("double").alias("auc"))
 
 
 # Price elasticity -----------------------------------------------------------------

@@ -161,10 +161,9 @@ def dashboard_tiles(doc: DataFrame) -> DataFrame:
         F.col("y").alias("year"), F.substring("q", 2, 2).cast("int").alias("period"), F.col("q").alias("label"),
         F.col("r").alias("revenue"), F.col("rb").alias("rebate"), F.col("a").cast(DecimalType(12, 4)).alias("asp_exact"),
         F.col("n").alias("lines"), F.col("u").alias("lenses"))
-    headline = dashboard.headline_kpis_from_quarters(q).withColumn("_doc", F.lit(1))
+    headline = dashboard.headline_kpis_from_quarters(q)
     promos = doc.select(F.inline("promos")).select("sp", "ir", "rt")
-    portfolio = dashboard.promotion_portfolio(promos).withColumn("_doc", F.lit(1))
-    return headline.join(portfolio, "_doc").drop("_doc")
+    return dashboard.merge_single_rows([headline, dashboard.promotion_portfolio(promos)])
 
 
 def run_analysis_outputs(fact: DataFrame, masters: Masters, out_dir: str) -> tuple[DataFrame, str]:
