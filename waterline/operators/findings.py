@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from waterline.functions.lookup import bounded_broadcast
-from waterline.functions.numeric import as_double, dec, fraction, hundred, pct_change, ratio
+from waterline.functions.numeric import as_double, dec, fraction, hundred, ratio
 from waterline.operators.reports import all_rows, count_if, latest_contract, previous_period, quarter_index
 from waterline.session import reliable_checkpoint
 from waterline.operators.star_sql import (ELIGIBLE_RATE_CTES, LATEST_CONTRACT_CTE,
