@@ -52,3 +52,19 @@ def test_feed_document_keeps_nulls(spark, data_root):
     assert text.count('"quarterly"') == 1 and '"rb":' in text
     assert '"rn":null' in text or '"cp":null' in text or '"gr":null' in text
     assert sizes["quarterly"] == len(jobs.feed_quarterly(jobs.read_feed_document(spark, path)).collect())
+
+
+def test_star_written_twice_keeps_one_copy(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    out = f"{work_root(spark)}/star-{uuid.uuid4().hex[:8]}"
+    first = {r["table_name"]: r["row_count"] for r in jobs.written_table_counts(
+        jobs.write_star_schema(spark, data_dir, out)).collect()}
+    second = {r["table_name"]: r["row_count"] for r in jobs.written_table_counts(
+        jobs.write_star_schema(spark, data_dir, out)).collect()}
+    assert first == second
+    masters = read_masters(spark, data_dir)
+    assert first["sku_master"] == masters.sku_master.count()
+    stored = spark.read.parquet(f"{out}/fact")
+    assert {"year", "quarter"} <= set(stored.columns)
+    assert _rows(files.read_fact(spark, f"{out}/fact")) == _rows(
+        build_fact(read_lines(spark, data_dir), masters).fact)
