@@ -145,7 +145,8 @@ class FactStore:
         checked = reliable_checkpoint(
             with_rejection_reason(resolve_state(merged.select("transaction_id", "top", "bottom")), pm.skus,
                                   pm.partners))
-        new_rows = reliable_checkpoint(fact_from_priced(price_lines(checked.where(F.col("reason").isNull()), pm)))
+        # Pricing is map-side work over the checkpointed lines, so it is recomputed rather than stored again.
+        new_rows = fact_from_priced(price_lines(checked.where(F.col("reason").isNull()), pm))
         new_parts = {tuple(r) for r in new_rows.select(*FACT_PARTS).distinct().collect()}
         old_parts = set()
         if old_changed is not None:
