@@ -17,13 +17,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from waterline.llm.linking import linked_classes
-from waterline.llm.stored import stored
+from waterline.llm.stored import possibly_in, stored
 from waterline.llm.word_hashes import mixed, shingle_sets, slices
 
 FRAGMENT_BITS = 2
 #: Most common shingles that are ordered last; 8 bytes each in every task.
 COMMON_LIMIT = 200_000
 COUNTED_AT_ONCE = 4_000_000
+#: 64-bit words of a set's parity sketch.
+SKETCH_WORDS = 16
 
 
 def _node(shingles: np.ndarray) -> int:
@@ -32,6 +34,16 @@ def _node(shingles: np.ndarray) -> int:
     return int(mixed(total).view(np.int64)[0])
 
 
+def _sketch(shingles: np.ndarray) -> list[int]:
+    """Whether an odd number of shingles falls in each of many bins.
+
+    Two sets differ in at least as many shingles as their sketches differ in bits.
+    """
+    bins = 64 * SKETCH_WORDS
+    odd = np.bincount((shingles % np.uint64(bins)).astype(np.int64), minlength=bins) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[list, list[np.ndarray]]]:
     for batch in batches:
         ids = batch.column(0).to_pylist()
@@ -66,11 +78,11 @@ def _describe(words: int) -> Callable:
 
 
 def _first_shingles(words: int, percent: int, common: np.ndarray) -> Callable:
-    """Rows (key, node, size): the shingles of which similar sets share at least one."""
+    """Rows (key, node): the shingles of which similar sets share at least one."""
     def run(batches):
         done = set()
         for _, sets in _sets(batches, words):
-            keys, nodes, sizes, counts = [], [], [], []
+            keys, nodes, counts = [], [], []
             for s in sets:
                 if not len(s) or (node := _node(s)) in done:
                     continue
@@ -84,13 +96,11 @@ def _first_shingles(words: int, percent: int, common: np.ndarray) -> Callable:
                 n = len(s)
                 keys.append(ordered[:n - (percent * n + 99) // 100 + 1])
                 nodes.append(node)
-                sizes.append(n)
                 counts.append(len(keys[-1]))
             if keys:
                 yield pa.RecordBatch.from_pydict({
                     "key": pa.array(np.concatenate(keys).view(np.int64)),
-                    "node": pa.array(np.repeat(np.array(nodes, np.int64), counts)),
-                    "size": pa.array(np.repeat(np.array(sizes, np.int64), counts))})
+                    "node": pa.array(np.repeat(np.array(nodes, np.int64), counts))})
     return run
 
 
@@ -99,13 +109,14 @@ def _fragments(words: int) -> Callable:
     def run(batches):
         cuts = (np.arange(1, 2**FRAGMENT_BITS, dtype=np.uint64) << np.uint64(64 - FRAGMENT_BITS))
         for _, sets in _sets(batches, words):
-            rows = [(_node(s), i, len(s), part.tobytes()) for s in sets if len(s)
+            rows = [(_node(s), i, len(s), part.tobytes(), None if i else _sketch(s)) for s in sets if len(s)
                     for i, part in enumerate(np.split(s, np.searchsorted(s, cuts)))]
             if rows:
-                node, fragment, size, part = zip(*rows)
+                node, fragment, size, part, sketch = zip(*rows)
                 yield pa.RecordBatch.from_pydict({
                     "node": pa.array(node, pa.int64()), "fragment": pa.array(fragment, pa.int32()),
-                    "size": pa.array(size, pa.int64()), "shingles": pa.array(part, pa.binary())})
+                    "size": pa.array(size, pa.int64()), "shingles": pa.array(part, pa.binary()),
+                    "sketch": pa.array(sketch, pa.list_(pa.int64()))})
     return run
 
 
@@ -140,19 +151,21 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
 
     named = texts.where("id is not null")
     by_key = (named
-              .mapInArrow(_first_shingles(words, percent, common), "key long, node long, size long"))
+              .mapInArrow(_first_shingles(words, percent, common), "key long, node long"))
     by_key = stored(by_key, "first-shingles")
     shared_keys = by_key.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
     members = stored(by_key.join(shared_keys.select("key"), "key", "left_semi").distinct(), "shared-shingles")
 
     wanted = members.select("node").distinct()
     one_each = documents.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("id").alias("id")).select("id")
-    parts = stored(named.join(one_each, "id", "left_semi").select("id", "text")
-                   .mapInArrow(_fragments(words), "node long, fragment int, size long, shingles binary"), "fragments")
+    parts = stored(possibly_in(named, "id", one_each).join(one_each, "id", "left_semi").select("id", "text")
+                   .mapInArrow(_fragments(words), "node long, fragment int, size long, shingles binary,"
+                                                   " sketch array<long>"), "fragments")
 
     def verify(pairs: DataFrame) -> DataFrame:
         cut = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(2**FRAGMENT_BITS - 1))))
-        left, right = (parts.select(F.col("node").alias(k), "fragment", F.col("size").alias(f"size_{k}"),
+        near = possibly_in(parts, "node", pairs.select("a").union(pairs.select("b")))
+        left, right = (near.select(F.col("node").alias(k), "fragment", F.col("size").alias(f"size_{k}"),
                                     F.col("shingles").alias(f"shingles_{k}")) for k in ("a", "b"))
         both = (cut.join(left, ["a", "fragment"]).join(right, ["b", "fragment"])
                 .select("a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes"), "shingles_a", "shingles_b"))
@@ -160,10 +173,16 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
                 .groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.max("sizes").alias("sizes"))
                 .where((100 + percent) * F.col("shared") >= percent * F.col("sizes")))
 
+    words_of = [F.col("sketch")[i].alias(f"w{i}") for i in range(SKETCH_WORDS)]
+    details = parts.where("fragment = 0").select("node", F.struct("size", *words_of).alias("detail"))
+
     def compatible(x: Column, y: Column) -> Column:
-        return 100 * F.least(x, y) >= percent * F.greatest(x, y)
+        """Both sizes, and the shingles known to differ, allow the similarity."""
+        differing = sum((F.bit_count(x[f"w{i}"].bitwiseXOR(y[f"w{i}"])) for i in range(SKETCH_WORDS)), F.lit(0))
+        return ((100 * F.least(x["size"], y["size"]) >= percent * F.greatest(x["size"], y["size"]))
+                & ((100 + percent) * differing <= (100 - percent) * (x["size"] + y["size"])))
 
-    classes = linked_classes(members, compatible, verify)
+    classes = linked_classes(members, details, compatible, verify)
     of_node = documents.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = of_node.where("size > 0").groupBy("component").agg(F.min("id").alias("component_id"))
     filled = of_node.where("size > 0").join(smallest, "component").select("id", "size", "component_id")

@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from waterline.llm.linking import linked_classes
-from waterline.llm.stored import stored
+from waterline.llm.stored import possibly_in, stored
 
 MIN_CHARS = 20
 MAX_EDITS = 1
+#: Letters that are counted to tell lines apart before their texts are compared.
+COUNTED = "aeint"
 
 
 def segment_keys(line: Column, size: Column, max_edits: int) -> Column:
@@ -52,17 +54,26 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, max_edits: int =
             .withColumn("node", F.xxhash64("line")))
     lines = stored(rows.select("id", "text_hash", "place", "node"), "lines")
     by_key = stored(rows.select(F.explode(segment_keys(F.col("line"), F.col("size"), max_edits)).alias("key"),
-                                "node", "size"), "line-segments")
+                                "node"), "line-segments")
     shared = by_key.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
     members = stored(by_key.join(shared.select("key"), "key", "left_semi").distinct(), "shared-segments")
-    texts = stored(rows.select("node", "line").join(members.select("node").distinct(), "node", "left_semi")
+    wanted = members.select("node").distinct()
+    texts = stored(possibly_in(rows.select("node", "line"), "node", wanted).join(wanted, "node", "left_semi")
                    .groupBy("node").agg(F.min("line").alias("line")), "line-texts")
 
     def verify(pairs: DataFrame) -> DataFrame:
         left, right = (texts.select(F.col("node").alias(k), F.col("line").alias(f"line_{k}")) for k in ("a", "b"))
         return pairs.join(left, "a").join(right, "b").where(F.levenshtein("line_a", "line_b", max_edits) >= 0)
 
-    classes = linked_classes(members, lambda x, y: F.abs(x - y) <= max_edits, verify)
+    counted = [(F.char_length("line") - F.char_length(F.replace("line", F.lit(c), F.lit("")))).alias(c) for c in COUNTED]
+    details = texts.select("node", F.struct(F.char_length("line").alias("size"), *counted).alias("detail"))
+
+    def compatible(x: Column, y: Column) -> Column:
+        """One edit changes the length by one at most, and the counts of two letters."""
+        moved = sum((F.abs(x[c] - y[c]) for c in COUNTED), F.lit(0))
+        return (F.abs(x["size"] - y["size"]) <= max_edits) & (moved <= 2 * max_edits)
+
+    classes = linked_classes(members, details, compatible, verify)
     classed = (lines.join(classes, "node", "left")
                .select("id", "text_hash", "place", F.coalesce("component", "node").alias("line_class")))
     firsts = (classed.groupBy("line_class").agg(F.min(F.struct("id", "place", "text_hash")).alias("first"),

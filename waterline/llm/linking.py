@@ -41,39 +41,38 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def linked_classes(members: DataFrame, compatible: Callable[[Column, Column], Column],
+def linked_classes(members: DataFrame, details: DataFrame, compatible: Callable[[Column, Column], Column],
                    verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """(node, component) of all nodes that have a link.
 
-    ``members`` has rows (key, node, size); nodes can only link if they share a key
-    and ``compatible(size, size)`` holds.  ``verify`` takes pairs (a, b) with a < b
-    and returns those that link.
+    ``members`` has rows (key, node), ``details`` one row (node, detail) for each node.  Nodes can only
+    link if they share a key and ``compatible(detail, detail)`` holds.  ``verify`` takes pairs (a, b)
+    with a < b and returns those that link.
     """
     spark = members.sparkSession
     pair_schema = "a long, b long"
     seen = links = spark.createDataFrame([], pair_schema)
     labels = spark.createDataFrame([], "node long, component long")
+    left, right = (details.select(F.col("node").alias(k), F.col("detail").alias(f"detail_{k}")) for k in ("a", "b"))
     for turn in range(STAR_ROUNDS + 1):
         known = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        rank = F.xxhash64("node", F.pmod("key", F.lit(2)), F.lit(turn))
+        leaders = (known.groupBy("key")
+                   .agg(F.min(F.struct(rank.alias("rank"), "node", "component")).alias("leader"),
+                        F.min("component").alias("low"), F.max("component").alias("high"))
+                   .where("low != high").select("key", "leader"))
         if turn < STAR_ROUNDS:
-            rank = F.xxhash64("node", F.pmod("key", F.lit(2)), F.lit(turn))
-            leaders = (known.groupBy("key")
-                       .agg(F.min(F.struct(rank.alias("rank"), "node", "size", "component")).alias("leader"),
-                            F.min("component").alias("low"), F.max("component").alias("high"))
-                       .where("low != high").select("key", "leader"))
-            near = (known.join(leaders, "key")
-                    .where((F.col("component") != F.col("leader.component"))
-                           & compatible(F.col("size"), F.col("leader.size")))
-                    .select("node", F.col("leader.node").alias("other")))
+            pairs = (known.join(leaders, "key").where(F.col("component") != F.col("leader.component"))
+                     .select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b"))
+                     .distinct().join(left, "a").join(right, "b").where(compatible(F.col("detail_a"), F.col("detail_b"))))
         else:
-            left = known.select("key", "node", "size", "component")
-            right = known.select("key", F.col("node").alias("other"), F.col("size").alias("other_size"),
-                                 F.col("component").alias("other_component"))
-            near = (left.join(right, "key")
-                    .where((F.col("component") < F.col("other_component"))
-                           & compatible(F.col("size"), F.col("other_size"))).select("node", "other"))
-        pairs = near.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-        pairs = stored(pairs.join(seen, ["a", "b"], "left_anti"), "pairs")
+            apart = known.join(leaders.select("key"), "key", "left_semi").join(details, "node")
+            one, other = (apart.select("key", F.col("node").alias(k), F.col("component").alias(f"component_{k}"),
+                                       F.col("detail").alias(f"detail_{k}")) for k in ("a", "b"))
+            pairs = one.join(other, (one["key"] == other["key"]) & (F.col("a") < F.col("b"))
+                             & (F.col("component_a") != F.col("component_b"))
+                             & compatible(F.col("detail_a"), F.col("detail_b")))
+        pairs = stored(pairs.select("a", "b").distinct().join(seen, ["a", "b"], "left_anti"), "pairs")
         if pairs.isEmpty():
             continue
         found = stored(verify(pairs).select("a", "b"), "links")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 from waterline.session import fresh_folder
 
@@ -13,3 +13,21 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_folder(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+#: Places that a filter of wanted values has; a broadcast of so many numbers at most.
+PLACES = 2**20
+
+
+def possibly_in(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """Rows whose ``column`` may be among the values of the first column of ``wanted``, and few others.
+
+    Only the hash places that wanted values occupy are broadcast.  Use it before an exact join,
+    to shuffle fewer rows; nulls go.
+    """
+    def place(name: str):
+        return F.pmod(F.xxhash64(name), F.lit(PLACES))
+
+    taken = wanted.select(place(wanted.columns[0]).alias("_place")).distinct()
+    return rows.where(F.col(column).isNotNull()).withColumn("_place", place(column)).join(
+        F.broadcast(taken), "_place", "left_semi").drop("_place")
