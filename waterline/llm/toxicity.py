@@ -95,14 +95,17 @@ def _features(words: list[bytes]) -> np.ndarray:
 
 
 def _separate(x: np.ndarray, y: np.ndarray, importance: np.ndarray, penalty: float = 1e-6) -> np.ndarray:
-    """Weights, the bias last, of a linear support vector machine with squared hinge loss (Newton steps)."""
-    x = np.hstack((x, np.ones((len(x), 1))))
+    """Weights of a linear support vector machine with squared hinge loss (Newton steps)."""
     w = np.zeros(x.shape[1])
-    ridge = penalty * np.eye(len(w)) * importance.sum()
     for _ in range(15):
-        active = y * (x @ w) < 1
-        a = x[active] * importance[active, None]
-        new = np.linalg.solve(a.T @ x[active] + ridge, a.T @ y[active])
+        square, target = penalty * np.eye(len(w)) * importance.sum(), np.zeros(len(w))
+        for i in range(0, len(x), 2000):
+            rows, signs = x[i:i + 2000], y[i:i + 2000]
+            active = signs * (rows @ w) < 1
+            a, rows = (rows[active] * importance[i:i + 2000][active, None]).T, rows[active]
+            square += a @ rows
+            target += a @ signs[active]
+        new = np.linalg.solve(square, target)
         if np.allclose(new, w, atol=1e-6):
             break
         w = new
@@ -214,7 +217,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     root = vectors / np.sqrt(np.maximum(values, 1e-4))
     positive = _with_insertions(insults)
     words = positive + plain
-    mapped = np.vstack([_features(words[i:i + 1000]) @ landmarks.T for i in range(0, len(words), 1000)]) @ root
+    mapped = np.ones((len(words), len(landmarks) + 1), np.float32)
+    for i in range(0, len(words), 200):
+        mapped[i:i + 200, :-1] = _features(words[i:i + 200]) @ landmarks.T @ root
     y = np.concatenate((np.ones(len(positive)), -np.ones(len(plain))))
     often = np.tile([n for _, n in found], 2)
     w = _separate(mapped, y, np.concatenate((0.5 * often / often.sum(), np.full(len(plain), 1.0 / len(plain)))))
