@@ -53,7 +53,7 @@ def half_year_price_change(fact: DataFrame, by: str = "family") -> DataFrame:
     g = g.select(by, "year", h1_asp.alias("h1_asp"), h2_asp.alias("h2_asp"), "h1_volume", "h2_volume")
 
     def change(curr: str, prev: str) -> Column:
-        return fraction((F.col(curr) - F.col(prev)) * 100, prev)
+        return F.when(F.col(curr) != 0, fraction((F.col(curr) - F.col(prev)) * 100, prev))
 
     return g.select(by, "year", "h1_asp", "h2_asp", change("h2_asp", "h1_asp").alias("asp_change_pct"),
                     F.col("h1_volume").cast("long"), F.col("h2_volume").cast("long"),
@@ -213,13 +213,15 @@ def contract_chain_history(contracts: DataFrame) -> DataFrame:
     """Link consecutive contracts of a distributor into renewal chains.
 
     B follows A when B starts the day after A ends (same distributor); if
-    several could follow, the smallest contract_id does.  Chains are found by
+    several could follow, the smallest contract_id does.  A contract that ends
+    before it starts is a chain of its own.  Chains are found by
     pointer jumping: each round doubles the distance every contract knows to
     its chain head, so any chain length takes log2(length) rounds of small
     joins, each round checkpointed.
     """
     c = contracts.select("contract_id", "distributor_id", "start_date", "end_date")
-    a, b = c.alias("a"), c.alias("b")
+    lasting = c.where("end_date >= start_date")
+    a, b = lasting.alias("a"), lasting.alias("b")
     cand = a.join(b, (F.col("a.distributor_id") == F.col("b.distributor_id"))
                   & (F.col("b.start_date") == F.date_add(F.col("a.end_date"), 1)))
     # Each contract keeps at most one successor, and each successor at most one predecessor.

@@ -15,7 +15,8 @@ from waterline.schemas import FACT, FACT_COLUMNS, MASTER_SCHEMAS, REBATE_PROGRAM
 from waterline.functions.text import parse_list_text
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "dateFormat": "yyyy-MM-dd",
-               "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "nullValue": ""}
+               "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "nullValue": "",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
@@ -63,9 +64,10 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 def write_fact(fact: DataFrame, path: str) -> None:
     """Write the fact as Parquet partitioned by year and quarter, replacing earlier output.
 
-    Rows are clustered by their partition first so each task writes few files.
+    Rows are clustered by their partition first so each task writes few files;
+    a large quarter is split over several tasks by size.
     """
-    write_parquet(fact.repartition("year", "quarter"), path, ["year", "quarter"])
+    write_parquet(fact.hint("rebalance", "year", "quarter"), path, ["year", "quarter"])
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
