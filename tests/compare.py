@@ -9,7 +9,7 @@ import math
 import duckdb
 
 TABLES = ["txn_lines", "sku_master", "channel_partners", "rebate_programs", "partner_contracts", "rival_prices",
-          "price_factors"]
+          "price_factors", "commitment_units"]
 
 
 def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:

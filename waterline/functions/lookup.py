@@ -1,8 +1,7 @@
 """Joins to small master data that never shuffle the large side.
 
-``bounded_broadcast`` hints a broadcast only after counting the table against
-a row limit; above the limit the plan falls back to Spark's own join choice
-(a shuffle join), so results are the same either way.
+Spark itself chooses how to join them, from their sizes in bytes: small ones are
+broadcast, others shuffled.
 
 ``effective_dated`` turns a table of date intervals into per-month candidate
 lists, so matching a line to the intervals that hold its date is an
@@ -15,29 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Masters above this many rows are joined with a shuffle rather than broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` if it holds at most ``max_rows`` rows, else return it unchanged."""
-    return bounded_broadcasts([df], max_rows)[0]
-
-
-def bounded_broadcasts(dfs: list[DataFrame], max_rows: int = BROADCAST_ROW_LIMIT) -> list[DataFrame]:
-    """``bounded_broadcast`` for several tables, counting all of them in one Spark job.
-
-    Each table is counted up to ``max_rows + 1`` rows only, so the check stays
-    cheap even for a table that turns out to be large.
-    """
-    counts = None
-    for i, df in enumerate(dfs):
-        part = df.limit(max_rows + 1).agg(F.lit(i).alias("i"), F.count(F.lit(1)).alias("n"))
-        counts = part if counts is None else counts.unionByName(part)
-    sizes = {r["i"]: r["n"] for r in counts.collect()}
-    return [F.broadcast(df) if sizes[i] <= max_rows else df for i, df in enumerate(dfs)]
-
-
 def month_key(date_col: Column) -> Column:
     return F.trunc(date_col, "month")
 

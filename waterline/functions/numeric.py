@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 
-
 def hundred() -> Column:
     return F.lit(100).cast(DecimalType(3, 0))
 
@@ -51,6 +50,26 @@ def pct(c: Column | str, places: int = 1) -> Column:
     return F.round(col_(c) * hundred(), places).cast("double")
 
 
+def exact_pct(part: Column | str, whole: Column | str, places: int = 1) -> Column:
+    """100 x part / whole as a decimal, rounded half away from zero; NULL when whole is 0 or NULL.
+
+    Both sides are narrowed first, because a decimal division keeps few digits
+    behind the point when its operands are as wide as sums are typed.
+    """
+    part, whole = (col_(c).cast(DecimalType(20, 2)) for c in (part, whole))
+    return F.round(F.try_divide(part * hundred(), whole), places)
+
+
+def index_to(own: Column | str, base: Column | str) -> Column:
+    """100 x own / base as a whole number (DOUBLE), rounded half away from zero.
+
+    Eight places are kept first, so that a half stays a half although the
+    averages behind it have no finite decimal form.
+    """
+    own, base = (col_(c).cast(DecimalType(20, 12)) for c in (own, base))
+    return F.round(F.round(F.try_divide(own * hundred(), base), 8), 0).cast("double")
+
+
 def as_double(c: Column | str) -> Column:
     return col_(c).cast("double")
 

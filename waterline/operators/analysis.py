@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waterline.functions.lookup import bounded_broadcast
 from waterline.functions.numeric import as_double, dec, fraction, hundred, mean, ratio
 from waterline.functions.rules import concentration_level, price_position, recommendation
 from waterline.operators.reports import all_rows, SEGMENT, segment_benchmark
@@ -114,7 +113,7 @@ def promotion_summary(fact: DataFrame, programs: DataFrame) -> DataFrame:
 
 def price_opportunities_exact(fact: DataFrame, skus: DataFrame, rivals: DataFrame,
                               uplift: str = "0.02") -> DataFrame:
-    known = fact.join(bounded_broadcast(skus.select("product_id")), "product_id", "left_semi")
+    known = fact.join(skus.select("product_id"), "product_id", "left_semi")
     g = known.groupBy("product_name", "family", *SEGMENT).agg(
         mean("net_price_per_lens").alias("avg_net"), mean("margin_pct").alias("avg_margin"),
         F.sum("total_lenses").alias("volume"), F.sum("net_revenue").alias("net"))

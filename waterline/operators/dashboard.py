@@ -13,10 +13,11 @@ from pyspark.sql.types import DecimalType
 
 from waterline.functions.numeric import as_double, dec, hundred, mean, pct_change, ratio, round_to
 from waterline.functions.rules import month_abbreviation
-from waterline.operators.analysis import (distributor_scorecard_exact, family_analysis_exact,
-                                          price_opportunities, promotion_summary_exact, top_recommendations)
-from waterline.operators.findings import eligible_redemption_rate, promotion_actions
-from waterline.operators.reports import all_rows
+from waterline.operators.analysis import (distributor_scorecard, distributor_scorecard_exact, family_analysis_exact,
+                                          promotion_summary_exact)
+from waterline.operators.findings import (contract_renewals, eligible_redemption_rate, growth_rebate,
+                                          half_year_price_change, promotion_actions)
+from waterline.operators.reports import all_rows, pricing_recommendations
 from waterline.operators.star_sql import (CAMPAIGN_STATUS_CTES, DISTRIBUTOR_SCORECARD_CTES,
                                          PERIOD_ROWS_CTES, TOP_PRODUCT_MATRIX_CTES, with_star)
 
@@ -203,83 +204,80 @@ def distributor_feed_rows(fact: DataFrame, contracts: DataFrame, year: int | Non
                     .alias("rc"))
 
 
-def insight_rows(fact: DataFrame, programs: DataFrame, skus: DataFrame, rivals: DataFrame,
-                 year: int | None) -> DataFrame:
-    """Narrative tiles computed from the reports: momentum, best and weakest campaign,
-    channel concentration and the widest price gap."""
-    good, bad = ("#ecfdf3", "#0a8754"), ("#fef3f2", "#b42318")
-    kpi = headline_kpis(fact, year).select(
-        F.lit(1).alias("o"), F.when(F.col("revenue_change_pct") >= 0, "↑").otherwise("↓").alias("i"),
-        F.when(F.col("revenue_change_pct") >= 0, good[0]).otherwise(bad[0]).alias("bg"),
-        F.when(F.col("revenue_change_pct") >= 0, good[1]).otherwise(bad[1]).alias("fg"),
-        F.format_string("%s revenue %+.1f%% on the quarter before", F.col("last_quarter"),
-                        F.col("revenue_change_pct")).alias("t"),
-        F.format_string("Net revenue %,d with ASP %.4f; rebates take %.0f%% of revenue.", F.col("last_revenue"),
-                        F.col("last_asp"), F.col("rebate_share_pct")).alias("d"))
-    status = campaign_status(fact, programs)
-    best = status.agg(F.max_by(F.struct("n", "roi"), "roi").alias("b"), F.min_by(F.struct("n", "roi"), "roi")
-                      .alias("w"))
-    camp = best.select(F.lit(2).alias("o"), F.lit("★").alias("i"), F.lit(good[0]).alias("bg"),
-                       F.lit(good[1]).alias("fg"),
-                       F.format_string("%s returns %.1fx its rebate spend", F.col("b.n"), F.col("b.roi")).alias("t"),
-                       F.lit("Highest revenue return on rebate spend among campaigns with redemptions.").alias("d")
-                       ).unionByName(best.select(
-                           F.lit(3).alias("o"), F.lit("!").alias("i"), F.lit(bad[0]).alias("bg"),
-                           F.lit(bad[1]).alias("fg"),
-                           F.format_string("%s returns %.1fx its rebate spend", F.col("w.n"), F.col("w.roi"))
-                           .alias("t"),
-                           F.lit("Lowest revenue return on rebate spend; candidate for restructuring.").alias("d")))
-    sc = distributor_scorecard_exact(fact).agg(
-        F.sum(F.col("share") * F.col("share")).alias("hhi"), F.max_by("distributor_name", "share").alias("top"),
-        F.max("share").alias("top_share"))
-    conc = sc.select(F.lit(4).alias("o"), F.lit("◎").alias("i"), F.lit(bad[0]).alias("bg"), F.lit(bad[1]).alias("fg"),
-                     F.format_string("%s holds %.1f%% of revenue", F.col("top"), F.col("top_share").cast("double"))
-                     .alias("t"),
-                     F.format_string("Channel HHI is %.0f across distributor names.", F.col("hhi").cast("double"))
-                     .alias("d"))
-    opp = price_opportunities(fact, skus, rivals).where(F.col("gap_pct").isNotNull()).agg(
-        F.max_by(F.struct("product_name", "gap_pct", "avg_net", "competitor_avg"), "gap_pct").alias("x"))
-    gap = opp.where(F.col("x").isNotNull()).select(
-        F.lit(5).alias("o"), F.lit("$").alias("i"), F.lit(good[0]).alias("bg"), F.lit(good[1]).alias("fg"),
-        F.format_string("%s sits %.1f%% below the rival benchmark", F.col("x.product_name"), F.col("x.gap_pct"))
-        .alias("t"),
-        F.format_string("Average net %.2f against a benchmark of %.2f.", F.col("x.avg_net"), F.col("x.competitor_avg"))
-        .alias("d"))
-    return kpi.unionByName(camp).unionByName(conc).unionByName(gap)
-
-
-def recommendation_rows(fact: DataFrame, programs: DataFrame, skus: DataFrame, rivals: DataFrame,
-                        k: int = 5) -> DataFrame:
-    """Action cards: price increases from the top uplift list and campaign changes from their returns."""
-    top = top_recommendations(price_opportunities(fact, skus, rivals), 10).where(
-        F.col("recommendation") == "PRICE_INCREASE")
-    price = top.select(
-        F.col("est_2pct_increase").alias("_v"),
-        F.concat(F.lit("Price Increase: "), F.col("product_name")).alias("t"), F.lit("Increase").alias("a"),
-        F.format_string("+$%.0fK/yr", F.col("est_2pct_increase") / 1000).alias("im"), F.lit("g").alias("c"),
-        F.format_string("%s is %.1f%% below the rival benchmark (%.2f vs %.2f) with a %.1f%% margin.",
-                        F.col("product_name"), F.col("gap_pct"), F.col("avg_net"), F.col("competitor_avg"),
-                        F.col("avg_margin") * 100).alias("d"),
-        F.array(F.format_string("2%% uplift worth %.0f a year", F.col("est_2pct_increase")),
-                F.format_string("Margin %.1f%%", F.col("avg_margin") * 100)).alias("e"))
-    actions = promotion_actions(fact, promotion_summary_exact(fact, programs), programs).where(
-        F.col("action") != "KEEP")
-    promo = actions.select(
-        F.col("saving").alias("_v"),
-        F.concat(F.initcap(F.lower("action")), F.lit(": "), F.col("promo_name")).alias("t"),
-        F.initcap(F.lower("action")).alias("a"),
-        F.format_string("+$%.0fK/yr", F.col("saving") / 1000).alias("im"),
-        F.when(F.col("action") == "DISCONTINUE", "r").otherwise("a").alias("c"),
-        F.format_string("Revenue return of %.2fx on %.0f of rebate spend.", F.col("revenue_roi"),
-                        F.col("rebate_cost")).alias("d"),
-        F.array(F.format_string("Rebate cost %.0f", F.col("rebate_cost"))).alias("e"))
-    both = price.unionByName(promo)
-    order = [F.col("_v").desc_nulls_last(), F.col("t").asc()]
-    return both.orderBy(*order).limit(k).withColumn("o", F.row_number().over(Window.orderBy(*order)))
-
-
-def dashboard_feed(fact: DataFrame, programs: DataFrame, skus: DataFrame, rivals: DataFrame,
-                   contracts: DataFrame, year: int | None = None) -> DataFrame:
+# What each finding says of its subject and figure, in the order of the feed, and its tone.
+FINDINGS = {
+    "PRICE_RISE_HELD": ("good", "%s kept its volume through a price rise of %.1f%%"),
+    "LOWEST_REDEMPTION": ("watch", "%s is redeemed on the smallest share of eligible lines: %.3f"),
+    "WIDEST_GAP": ("good", "%s is priced furthest below its rivals: %.1f%%"),
+    "TOP_SHARE": ("watch", "%s holds the largest revenue share: %.1f%%"),
+    "PRICE_INCREASE": ("good", "Raise the price of %s: 2%% bring %,.0f"),
+    "RESTRUCTURE": ("watch", "Change the reward of %s: saves %,.0f"),
+    "DISCONTINUE": ("bad", "End %s: saves %,.0f"),
+    "GROWTH_REBATE": ("good", "Pay %s a growth rebate of %,.2f"),
+    "RENEWAL_DUE": ("watch", "Renew contract %s: %.0f days left"),
+}
+
+
+def dashboard_findings(fact: DataFrame, programs: DataFrame, rivals: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Every insight and recommended action that the reports support, with its subject and figure.
+
+    Superlatives list all that tie; rows without a figure never qualify.
+    """
+    def greatest(df: DataFrame, value: str, best=F.max) -> DataFrame:
+        return df.withColumn("_best", best(value).over(all_rows())).where(F.col(value) == F.col("_best"))
+
+    def found(section: str, finding: str | Column, df: DataFrame, subject: str, value: str) -> DataFrame:
+        code = F.lit(finding) if isinstance(finding, str) else finding
+        return df.where(F.col(value).isNotNull()).select(
+            F.lit(section).alias("section"), code.alias("finding"), F.col(subject).alias("subject"),
+            as_double(value).alias("value"))
+
+    halves = greatest(half_year_price_change(fact), "year").where("asp_change_pct > 0 and volume_change_pct >= 0")
+    prices = pricing_recommendations(fact, rivals)
+    actions = promotion_actions(fact, promotion_summary_exact(fact, programs), programs)
+    rebates = growth_rebate(fact).withColumn("_q", F.col("year") * 4 + F.col("quarter"))
+    rebates = greatest(rebates, "_q").withColumn("_top", F.max("revenue").over(all_rows()))
+    parts = [
+        found("insight", "PRICE_RISE_HELD", halves, "family", "asp_change_pct"),
+        found("insight", "LOWEST_REDEMPTION", greatest(eligible_redemption_rate(fact, programs), "redemption_rate", F.min),
+              "promo_id", "redemption_rate"),
+        found("insight", "WIDEST_GAP", greatest(prices, "gap_to_competitor_pct"), "product_name", "gap_to_competitor_pct"),
+        found("insight", "TOP_SHARE", greatest(distributor_scorecard(fact), "revenue_share"), "distributor_name",
+              "revenue_share"),
+        found("recommendation", "PRICE_INCREASE", prices.where("recommendation = 'PRICE_INCREASE'"), "product_name",
+              "est_revenue_from_2pct_increase"),
+        found("recommendation", F.col("action"), actions.where("action in ('RESTRUCTURE', 'DISCONTINUE')"), "promo_name",
+              "saving"),
+        found("recommendation", "GROWTH_REBATE", rebates.where("growth_rebate > 0 and revenue < _top"), "distributor_id",
+              "growth_rebate"),
+        found("recommendation", "RENEWAL_DUE", contract_renewals(contracts).where("due_soon"), "contract_id", "days_left"),
+    ]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return rows
+
+
+def finding_tiles(findings: DataFrame) -> DataFrame:
+    """Findings as feed records: code ``i`` or ``a``, tone, title ``t``, sentence ``d``, in feed order ``o``.
+
+    ``bg`` and ``fg`` (``c`` for actions) carry the tone; a page picks its own colours.
+    """
+    order = tone = text = None
+    for n, (code, (mood, sentence)) in enumerate(FINDINGS.items()):
+        is_code = F.col("finding") == code
+        said = F.format_string(sentence, "subject", "value")
+        order = F.when(is_code, n) if order is None else order.when(is_code, n)
+        tone = F.when(is_code, mood) if tone is None else tone.when(is_code, mood)
+        text = F.when(is_code, said) if text is None else text.when(is_code, said)
+    return findings.select(
+        "section", F.struct(order, -F.col("value"), "subject").alias("o"), F.col("finding").alias("i"),
+        F.col("finding").alias("a"), tone.alias("bg"), tone.alias("fg"), tone.alias("c"), F.col("subject").alias("t"),
+        text.alias("d"), F.format_string("%.2f", "value").alias("im"), F.array(text).alias("e"))
+
+
+def dashboard_feed(fact: DataFrame, programs: DataFrame, rivals: DataFrame, contracts: DataFrame,
+                   year: int | None = None) -> DataFrame:
     """One row with the seven ordered feed sections as arrays of records.
 
     Each section is first reduced to a single row over its aggregated records;
@@ -288,6 +286,7 @@ def dashboard_feed(fact: DataFrame, programs: DataFrame, skus: DataFrame, rivals
     periods = period_rows(fact, year)
     q = periods.where(F.col("section") == "quarterly")
     m = periods.where(F.col("section") == "monthly")
+    tiles = finding_tiles(dashboard_findings(fact, programs, rivals, contracts))
     sections = [
         _section(q, F.col("period"), [F.col("label").alias("q"), F.col("revenue").alias("r"),
                                       F.col("rebate").alias("rb"), as_double("asp_exact").alias("a"),
@@ -302,9 +301,9 @@ def dashboard_feed(fact: DataFrame, programs: DataFrame, skus: DataFrame, rivals
         _section(distributor_feed_rows(fact, contracts, year).withColumn("_o", F.row_number().over(
             Window.orderBy(F.col("sh").desc_nulls_last(), F.col("n"), F.col("ti")))), F.col("_o"),
             [F.col(c) for c in ["n", "ti", "sh", "ix", "dc", "mg", "gr", "ct", "rn", "rk", "rc"]], "distributors"),
-        _section(insight_rows(fact, programs, skus, rivals, year), F.col("o"),
+        _section(tiles.where("section = 'insight'"), F.col("o"),
                  [F.col(c) for c in ["i", "bg", "fg", "t", "d"]], "insights"),
-        _section(recommendation_rows(fact, programs, skus, rivals), F.col("o"),
+        _section(tiles.where("section = 'recommendation'"), F.col("o"),
                  [F.col(c) for c in ["t", "a", "im", "c", "d", "e"]], "recommendations"),
     ]
     return merge_single_rows(sections).select(*FEED_SECTIONS)

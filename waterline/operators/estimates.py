@@ -1,6 +1,6 @@
 """Approximate summaries and fitted models over the fact.
 
-Sketches (HyperLogLog++, quantile summaries) are merged partially on the
+Sketches (theta sketches, quantile summaries) are merged partially on the
 map side like any other aggregate; the models are fitted from grouped
 sufficient statistics, so neither needs a sort of the whole fact.
 """
@@ -10,31 +10,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waterline.functions.lookup import bounded_broadcasts
 from waterline.functions.numeric import fraction
 from waterline.operators.reports import all_rows
 from waterline.operators.star_sql import with_star
 from waterline.session import reliable_checkpoint
 
-# Relative standard deviation of the distinct-count sketch: 1% gives a 5% bound with wide margin.
-DISTINCT_RSD = 0.01
+# Ids a distinct-count sketch keeps, as a power of two: exact up to that many, then within about 1%.
+DISTINCT_LOG2_KEPT = 14
 # Quantile sketch accuracy: rank error is at most 1 / accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_transactions_by_quarter(fact: DataFrame, exact_below: int = 100) -> DataFrame:
+def approx_distinct_transactions_by_quarter(fact: DataFrame) -> DataFrame:
     """Estimated distinct transactions per quarter.
 
-    The fact holds one row per transaction id, so its line count is the exact
-    distinct count; quarters smaller than ``exact_below`` report it instead of
-    the sketch estimate, whose relative error matters most there.
+    A theta sketch keeps the smallest hashes of the ids, so a small quarter is
+    counted exactly by the same means as a large one.
     """
     g = fact.groupBy("year", "quarter").agg(
         F.count(F.lit(1)).alias("exact_lines"),
-        F.approx_count_distinct("transaction_id", DISTINCT_RSD).alias("sketch"))
+        F.theta_sketch_agg("transaction_id", DISTINCT_LOG2_KEPT).alias("sketch"))
     return g.select("year", "quarter", "exact_lines",
-                    F.when(F.col("exact_lines") < exact_below, F.col("exact_lines"))
-                    .otherwise(F.col("sketch")).cast("long").alias("approx_transactions"))
+                    F.theta_sketch_estimate("sketch").cast("long").alias("approx_transactions"))
 
 
 def approx_net_price_quantiles(fact: DataFrame) -> DataFrame:
@@ -77,14 +74,13 @@ def score_redemption_propensity(rows: DataFrame) -> DataFrame:
     Hierarchically smoothed redemption rates, from the coarsest level to the
     finest: each level's cell rate shrinks towards its parent level's rate
     with ``PRIOR_STRENGTH`` pseudo-lines, the global rate being the root.
-    Every level is a grouped count broadcast back after a size check.
+    Every level is a grouped count joined back to the rows.
     """
     overall = rows.agg(F.avg("label").alias("rate")).first()["rate"]
     scored = rows.withColumn("p", F.lit(overall).cast("double"))
     levels = list(reversed(PROPENSITY_LEVELS))
-    cell_tables = bounded_broadcasts([rows.groupBy(*keys).agg(F.sum("label").alias("_pos"),
-                                                              F.count(F.lit(1)).alias("_n")) for keys in levels])
-    for keys, cells in zip(levels, cell_tables):
+    for keys in levels:
+        cells = rows.groupBy(*keys).agg(F.sum("label").alias("_pos"), F.count(F.lit(1)).alias("_n"))
         scored = scored.join(cells, keys, "left").withColumn(
             "p", (F.coalesce("_pos", F.lit(0)) + PRIOR_STRENGTH * F.col("p"))
             / (F.coalesce("_n", F.lit(0)) + PRIOR_STRENGTH)).drop("_pos", "_n")
@@ -99,7 +95,7 @@ def auc_from_scores(scored: DataFrame) -> DataFrame:
     by_p = by_p.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
     t = by_p.agg(F.sum(F.col("pos") * F.col("neg_below") + 0.5 * F.col("pos") * F.col("neg")).alias("num"),
                  F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    return t.select((F.col("num") / (F.col("P") * F.col("N"))).alias("auc"))
+    return t.select(F.try_divide("num", F.col("P") * F.col("N")).alias("auc"))
 
 
 def redemption_propensity_model(priced: DataFrame) -> DataFrame:

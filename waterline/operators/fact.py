@@ -1,8 +1,8 @@
 """Building the priced, promotion-attributed fact table.
 
 The plan is one shuffle of the raw feed (version resolution, see
-``operators.lines``) followed by map-side work only: every master is small
-and joined by broadcast after a size check, and the two effective-dated
+``operators.lines``) followed by map-side work: the masters are small enough
+for Spark to broadcast them, and the two effective-dated
 lookups (list-price factors and rebate campaigns) are equi-joins on
 (key, month) to pre-grouped candidate arrays, filtered per line.
 
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType
 
-from waterline.functions.lookup import bounded_broadcasts, effective_dated, first_covering, month_key
+from waterline.functions.lookup import effective_dated, first_covering, month_key
 from waterline.functions.numeric import dec
 from waterline.functions.rules import month_abbreviation
 from waterline.functions.text import parse_list_text
@@ -55,7 +55,7 @@ def typed_programs(programs: DataFrame) -> DataFrame:
 
 def promotion_candidates(programs: DataFrame) -> DataFrame:
     """Campaigns per (family, month), in priority order (then promo_id)."""
-    per_family = programs.join(program_families(programs), "promo_id")
+    per_family = typed_programs(programs).withColumn("family", F.explode("eligible_families"))
     return effective_dated(per_family, keys=["family"], start="start_date", end="end_date",
                            payload=["priority", "promo_id", "reward_amount", "promo_type"], ascending=True)
 
@@ -68,7 +68,7 @@ def factor_candidates(factors: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class PricingMasters:
-    """Masters shaped and size-checked for map-side joins against the lines."""
+    """Masters shaped for joins against the lines."""
 
     skus: DataFrame
     partners: DataFrame
@@ -77,16 +77,12 @@ class PricingMasters:
 
 
 def prepare_masters(masters: Masters) -> PricingMasters:
-    """Shape the masters for the line joins and size-check all four in one job."""
-    skus, partners, factors, promotions = bounded_broadcasts([
-        masters.sku_master,
-        masters.channel_partners,
-        factor_candidates(masters.price_factors).withColumnRenamed("_month", "_f_month")
-        .withColumnRenamed("candidates", "_factors"),
-        promotion_candidates(masters.rebate_programs).withColumnRenamed("family", "_p_family")
-        .withColumnRenamed("_month", "_p_month").withColumnRenamed("candidates", "_promos"),
-    ])
-    return PricingMasters(skus=skus, partners=partners, factors=factors, promotions=promotions)
+    """Shape the masters for the line joins."""
+    factors = factor_candidates(masters.price_factors).withColumnsRenamed(
+        {"_month": "_f_month", "candidates": "_factors"})
+    promotions = promotion_candidates(masters.rebate_programs).withColumnsRenamed(
+        {"family": "_p_family", "_month": "_p_month", "candidates": "_promos"})
+    return PricingMasters(masters.sku_master, masters.channel_partners, factors, promotions)
 
 
 def checked_lines(lines: DataFrame, pm: PricingMasters) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from waterline.functions.lookup import bounded_broadcast
 from waterline.functions.numeric import as_double, dec, fraction, hundred, ratio
 from waterline.operators.reports import all_rows, count_if, latest_contract, previous_period, quarter_index
 from waterline.session import reliable_checkpoint
@@ -126,11 +125,6 @@ def contract_renewals(contracts: DataFrame, as_of: str = "2026-12-31", horizon_d
                             ((days_left >= 0) & (days_left <= horizon_days)).alias("due_soon"))
 
 
-def latest_year(fact: DataFrame) -> DataFrame:
-    """One-row DataFrame holding the fact's latest year as ``_year``."""
-    return fact.agg(F.max("year").alias("_year"))
-
-
 def distributor_growth_risk(fact: DataFrame, partners: DataFrame, contracts: DataFrame,
                             year: int | None = None, share_limit: str = "30") -> DataFrame:
     by_year = fact.groupBy("distributor_id", "year").agg(F.sum("net_revenue").alias("net"))
@@ -173,13 +167,13 @@ def contracts_in_force(lines: DataFrame, contracts: DataFrame, date_col: str) ->
     """Attach the contract in force on ``date_col`` to each row (by distributor_id).
 
     A distributor's contracts are grouped into one sorted array (latest start,
-    then greatest id first) and broadcast after a size check; each row picks
+    then greatest id first); each row picks
     the first whose [start_date, end_date] holds its date.  No range join.
     """
     item = F.struct("start_date", "contract_id", "end_date", "contracted_discount")
     per_dst = contracts.groupBy(F.col("distributor_id").alias("_c_dst")).agg(
         F.sort_array(F.collect_list(item), asc=False).alias("_contracts"))
-    j = lines.join(bounded_broadcast(per_dst), lines["distributor_id"] == F.col("_c_dst"), "left")
+    j = lines.join(per_dst, lines["distributor_id"] == F.col("_c_dst"), "left")
     d = F.col(date_col)
     hit = F.get(F.filter("_contracts", lambda x: (x["start_date"] <= d) & (d <= x["end_date"])), 0)
     return j.withColumn("_contract", hit).drop("_c_dst", "_contracts")

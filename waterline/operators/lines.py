@@ -25,8 +25,6 @@ from pyspark.sql import functions as F
 from waterline.schemas import LINE_PAYLOAD
 from waterline.operators.star_sql import with_star
 
-REASONS = ["conflict", "cancelled", "unknown_product", "unknown_distributor", "bad_quantity", "bad_discount"]
-
 
 def _payload() -> list[Column]:
     return [F.col(c) for c in LINE_PAYLOAD]
@@ -43,10 +41,15 @@ def _compared_payload() -> list[Column]:
         F.sha2(F.col("remarks"), 256).alias("remarks_digest")]
 
 
-def line_state(lines: DataFrame) -> DataFrame:
-    """Aggregate raw rows to mergeable per-id state (id, top, bottom), remarks as a digest."""
+# Columns of a current version as ``current_versions`` returns it.
+CURRENT_COLUMNS = ["transaction_id", "transaction_date", "loaded_at",
+                   *[c for c in COMPARED_PAYLOAD if c != "transaction_date"], "conflict"]
+
+
+def line_state(lines: DataFrame, by: tuple[str, ...] = ("transaction_id",)) -> DataFrame:
+    """Aggregate raw rows to mergeable state per id (or per ``by``): top and bottom, remarks as a digest."""
     neg_load = (-F.unix_micros("loaded_at")).alias("neg_load")
-    return (lines.groupBy("transaction_id")
+    return (lines.groupBy(*by)
             .agg(F.max(F.struct(F.col("loaded_at"), *_compared_payload())).alias("top"),
                  F.min(F.struct(neg_load, *_compared_payload())).alias("bottom")))
 
@@ -114,9 +117,7 @@ def rejection_reason(product_known: Column, distributor_known: Column) -> Column
 def with_rejection_reason(current: DataFrame, skus: DataFrame, partners: DataFrame) -> DataFrame:
     """Attach ``reason`` to current lines using exact id lookups in the masters.
 
-    ``skus`` and ``partners`` are joined as they are given (callers broadcast
-    them after a size check); the looked-up attributes stay on the row so the
-    same join also serves enrichment.
+    The looked-up attributes stay on the row, so the same join also serves enrichment.
     """
     p = skus.select(F.col("product_id").alias("_sku_id"), *[F.col(c) for c in skus.columns if c != "product_id"])
     d = partners.select(F.col("distributor_id").alias("_dst_id"),

@@ -14,12 +14,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from waterline.functions.numeric import as_double, dec, hundred, mean, pct, pct_change, ratio, round_to
+from waterline.functions.numeric import as_double, dec, exact_pct, index_to, mean, pct, pct_change, ratio, round_to
 from waterline.functions.rules import concentration_level, price_position, recommendation
 from waterline.operators.star_sql import BENCHMARK_CTE, LATEST_CONTRACT_CTE, with_star
 
 SEGMENT = ["lens_type", "replacement"]
+
+
 def all_rows() -> Window:
     """A window over all rows (used only on aggregated, bounded row sets)."""
     return Window.partitionBy()
@@ -75,7 +78,7 @@ def quarterly_kpis(fact: DataFrame) -> DataFrame:
         round_to("margin", 0).alias("total_gross_margin"),
         pct("mpct").alias("avg_margin_pct"),
         round_to("rebate", 0).alias("total_rebate_payout"),
-        pct(ratio("redeemed", "lines")).alias("rebate_redemption_pct"))
+        as_double(exact_pct("redeemed", "lines")).alias("rebate_redemption_pct"))
 
 
 def monthly_price_realization(fact: DataFrame) -> DataFrame:
@@ -86,7 +89,7 @@ def monthly_price_realization(fact: DataFrame) -> DataFrame:
         "year", "month", "month_name",
         round_to(ratio("net", "volume"), 4).alias("avg_net_price"),
         round_to(ratio("gross", "volume"), 4).alias("avg_list_price"),
-        pct(dec("1") - ratio("net", "gross")).alias("realized_discount_pct"),
+        as_double(exact_pct(F.col("gross") - F.col("net"), "gross")).alias("realized_discount_pct"),
         F.col("volume").cast("long"),
         round_to("net", 0).alias("net_revenue"))
 
@@ -162,8 +165,9 @@ def distributor_contract_scorecard(fact: DataFrame, partners: DataFrame, contrac
         F.count(F.lit(1)).alias("txn_count"), F.sum("net_revenue").alias("net"),
         F.sum("total_lenses").alias("lenses"), mean("discount_pct").alias("disc"),
         mean("net_price_per_lens").alias("avg_net"), mean("margin_pct").alias("mpct"))
-    portfolio_asp = ratio(F.sum("net").over(all_rows()), F.sum("lenses").over(all_rows()))
-    g = g.select("*", ratio("net", F.sum("net").over(all_rows())).alias("share"), portfolio_asp.alias("p_asp"))
+    total_net = F.sum("net").over(all_rows()).cast(DecimalType(20, 2))
+    portfolio_asp = ratio(total_net, F.sum("lenses").over(all_rows()).cast(DecimalType(18, 0)))
+    g = g.select("*", exact_pct("net", total_net).alias("share"), portfolio_asp.alias("p_asp"))
     p = (partners.select("distributor_id", "distributor_name", "tier",
                                           F.col("sales_region").alias("region")))
     c = latest_contract(contracts)
@@ -171,11 +175,11 @@ def distributor_contract_scorecard(fact: DataFrame, partners: DataFrame, contrac
     return j.select(
         "distributor_id", "distributor_name", "tier", "region", "txn_count",
         round_to("net", 0).alias("net_revenue"),
-        pct("share").alias("revenue_share_pct"),
+        as_double("share").alias("revenue_share_pct"),
         pct("disc").alias("avg_discount_pct"),
         round_to("avg_net", 4).alias("avg_net_price"),
-        round_to(ratio(F.col("avg_net") * hundred(), "p_asp"), 0).alias("net_price_index"),
-        round_to(ratio(ratio("net", "lenses") * hundred(), "p_asp"), 0).alias("price_index"),
+        index_to("avg_net", "p_asp").alias("net_price_index"),
+        index_to(ratio("net", "lenses"), "p_asp").alias("price_index"),
         pct("mpct").alias("avg_margin_pct"),
         F.col("status").alias("contract_status"),
         F.col("end_date").alias("contract_end_date"),
@@ -185,7 +189,7 @@ def distributor_contract_scorecard(fact: DataFrame, partners: DataFrame, contrac
 def concentration_hhi(fact: DataFrame, by: str = "distributor_name") -> DataFrame:
     """HHI over revenue shares rounded to 2 places; level from the unrounded sum."""
     g = fact.groupBy(by).agg(F.sum("net_revenue").alias("net"))
-    shares = g.select(F.round(ratio(F.col("net") * hundred(), F.sum("net").over(all_rows())), 2).alias("share"))
+    shares = g.select(exact_pct("net", F.sum("net").over(all_rows()), 2).alias("share"))
     t = shares.agg(F.sum(F.col("share") * F.col("share")).alias("hhi"), F.max("share").alias("top"))
     return t.select(round_to("hhi", 0).alias("hhi_index"),
                     concentration_level(F.coalesce(F.col("hhi"), dec("0"))).alias("concentration_level"),
@@ -208,7 +212,7 @@ def promotion_roi(fact: DataFrame, programs: DataFrame) -> DataFrame:
     return g.select(
         "promo_name", "promo_type", as_double("reward_amount").alias("reward_per_redemption"),
         F.col("txns").cast("long").alias("total_txns"), F.col("redeemed").cast("long").alias("redeemed_txns"),
-        pct(ratio("redeemed", "txns")).alias("redemption_rate_pct"),
+        as_double(exact_pct("redeemed", "txns")).alias("redemption_rate_pct"),
         round_to("net", 0).alias("total_net_revenue"),
         round_to("cost", 0).alias("total_rebate_cost"),
         round_to(ratio("net", "cost"), 1).alias("revenue_to_rebate_ratio"),
@@ -237,7 +241,7 @@ def discount_bands(fact: DataFrame) -> DataFrame:
     g = fact.groupBy(label.alias("discount_band"), order.alias("band_order")).agg(
         F.count(F.lit(1)).alias("txn_count"), F.sum("net_revenue").alias("net"), mean("margin_pct").alias("mpct"))
     return g.select("discount_band", "band_order", "txn_count",
-                    pct(ratio("txn_count", F.sum("txn_count").over(all_rows()))).alias("pct_of_total"),
+                    as_double(exact_pct("txn_count", F.sum("txn_count").over(all_rows()))).alias("pct_of_total"),
                     round_to("net", 0).alias("net_revenue"), pct("mpct").alias("avg_margin_pct"))
 
 

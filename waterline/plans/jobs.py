@@ -9,17 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from waterline.operators import analysis, dashboard, fact as fact_ops, reports
+from waterline.operators import analysis, closing, dashboard, fact as fact_ops, reports
 from waterline.operators.fact import FactBuild, fact_from_priced, prepare_masters, price_lines, checked_lines
-from waterline.operators.lines import line_validation_quarantine
+from waterline.operators.lines import CURRENT_COLUMNS, line_validation_quarantine, utc_date, with_rejection_reason
 from waterline.operators.summaries import row_counts, table_profile, validation_summary
 from waterline.schemas import FEED, MASTER_SCHEMAS
 from waterline.session import reliable_checkpoint
 from waterline.sources import files
+from waterline.plans.store import path_exists
 from waterline.sources.tables import Masters, read_lines, read_masters
 
-REPORT_FILES = ["quarterly_summary", "family_analysis", "distributor_scorecard", "promotion_summary",
-                "price_opportunities", "monthly_trend"]
+CLOSED_LINES = "transaction_id string, net_revenue decimal(18,2), rebate_amount decimal(18,2), closes date, year int, quarter int"
 
 
 def build_fact_checkpointed(lines: DataFrame, masters: Masters) -> FactBuild:
@@ -49,8 +49,8 @@ class StarSchema:
 def write_star_schema(spark: SparkSession, data_dir: str, out_dir: str) -> StarSchema:
     """Read the feed and masters, build the fact, and write fact, quarantine and masters.
 
-    The fact is Parquet partitioned by year and quarter; every output replaces
-    an earlier run in ``out_dir``.
+    The fact is Parquet partitioned by year and quarter, with its row counts and
+    totals beside it; every output replaces an earlier run in ``out_dir``.
     """
     lines, masters = read_lines(spark, data_dir), read_masters(spark, data_dir)
     build = build_fact_checkpointed(lines, masters)
@@ -58,11 +58,15 @@ def write_star_schema(spark: SparkSession, data_dir: str, out_dir: str) -> StarS
     files.write_fact(build.fact, f"{root}/fact")
     files.write_parquet(build.quarantine, f"{root}/quarantine")
     for name, df in masters.as_dict().items():
-        files.write_parquet(df.coalesce(1), f"{root}/{name}")
+        files.write_parquet(df, f"{root}/{name}")
     fact = files.read_fact(spark, f"{root}/fact")
     stored = Masters(**{n: files.read_master_parquet(spark, f"{root}/{n}", n) for n in MASTER_SCHEMAS})
+    checks = {"table_profile": table_profile(stored, fact), "validation_summary": validation_summary(fact)}
+    for name, df in checks.items():
+        files.write_parquet(df, f"{root}/{name}")
     return StarSchema(root=root, fact=fact, quarantine=spark.read.parquet(f"{root}/quarantine"),
-                      profile=table_profile(stored, fact), summary=validation_summary(fact))
+                      profile=spark.read.parquet(f"{root}/table_profile"),
+                      summary=spark.read.parquet(f"{root}/validation_summary"))
 
 
 def written_table_counts(star: StarSchema) -> DataFrame:
@@ -130,8 +134,8 @@ def write_report_files(report_tables: dict[str, DataFrame], out_dir: str) -> Dat
 
 
 def feed_document(fact: DataFrame, masters: Masters, year: int | None = None) -> DataFrame:
-    return dashboard.dashboard_feed(fact, masters.rebate_programs, masters.sku_master, masters.rival_prices,
-                                    masters.partner_contracts, year)
+    return dashboard.dashboard_feed(fact, masters.rebate_programs, masters.rival_prices, masters.partner_contracts,
+                                    year)
 
 
 def write_feed_document(doc: DataFrame, path: str) -> DataFrame:
@@ -167,9 +171,16 @@ def dashboard_tiles(doc: DataFrame) -> DataFrame:
 
 
 def run_analysis_outputs(fact: DataFrame, masters: Masters, out_dir: str) -> tuple[DataFrame, str]:
-    """Compute and write the six reports and the feed; return counts per output and the feed path."""
+    """Compute and write the six reports, two digests of them and the feed.
+
+    Returns counts per report and feed, and the feed's path.
+    """
     tables = analysis_reports(fact, masters)
     counts = write_report_files(tables, f"{out_dir}/reports")
+    files.write_csv(analysis.concentration_summary(tables["distributor_scorecard"]),
+                    f"{out_dir}/digests/concentration_summary", single_file=True)
+    files.write_csv(analysis.top_recommendations(tables["price_opportunities"]),
+                    f"{out_dir}/digests/top_recommendations", single_file=True)
     feed_path = f"{out_dir}/dashboard_feed"
     files.write_json_document(feed_document(fact, masters), feed_path)
     feed_row = read_feed_document(fact.sparkSession, feed_path).agg(
@@ -180,18 +191,19 @@ def run_analysis_outputs(fact: DataFrame, masters: Masters, out_dir: str) -> tup
 def rebuild_fact_year(spark: SparkSession, data_dir: str, star_root: str, year: int) -> DataFrame:
     """Recompute one business year of a stored star schema from the current feed and masters.
 
-    Only ``fact/year=<year>`` is rewritten (partitioned by quarter inside);
-    other years keep their stored rows even if they would now price
-    differently.  Quarantine rows of lines whose current business date falls
-    in ``year`` are replaced by the new rejections of that year.
+    Only ``fact/year=<year>`` is rewritten; other years keep their stored rows
+    even if they would now price differently.  Lines with a version dated in
+    ``year`` that are now rejected replace their earlier quarantine rows; that
+    includes conflicts, whose current version has no date.
     """
     root = star_root.rstrip("/")
     lines, masters = read_lines(spark, data_dir), read_masters(spark, data_dir)
     pm = prepare_masters(masters)
-    checked = reliable_checkpoint(checked_lines(lines, pm))
-    in_year = checked.where(F.year("transaction_date") == year)
-    new_rows = reliable_checkpoint(fact_from_priced(price_lines(in_year.where(F.col("reason").isNull()), pm)))
-    new_rows.drop("year").repartition("quarter").write.mode("overwrite").partitionBy("quarter") \
+    ids = lines.where(F.year("transaction_date") == year).select("transaction_id").distinct()
+    checked = reliable_checkpoint(checked_lines(lines.join(ids, "transaction_id", "left_semi"), pm))
+    in_year = checked.where((F.year("transaction_date") == year) | F.col("conflict"))
+    new_rows = fact_from_priced(price_lines(in_year.where(F.col("reason").isNull()), pm))
+    new_rows.drop("year").hint("rebalance", "quarter").write.mode("overwrite").partitionBy("quarter") \
         .parquet(f"{root}/fact/year={year}")
 
     old_q = spark.read.parquet(f"{root}/quarantine")
@@ -201,6 +213,43 @@ def rebuild_fact_year(spark: SparkSession, data_dir: str, star_root: str, year:
     return files.read_fact(spark, f"{root}/fact")
 
 
+def close_quarters(spark: SparkSession, data_dir: str, root: str, close_days: int = 14) -> DataFrame:
+    """Freeze the lines of every quarter whose close the feed has passed, then restate all quarters.
+
+    Frozen lines lie in ``root/closed``.  A quarter found there is never computed
+    again, so later feeds and corrected masters leave its closed figures as they
+    were.  A quarter still open counts with the lines delivered so far.
+    """
+    lines, masters = read_lines(spark, data_dir), read_masters(spark, data_dir)
+    path = f"{root.rstrip('/')}/closed"
+    closed = closing.closed_lines(lines, prepare_masters(masters), close_days)
+    if path_exists(spark, path):
+        frozen = spark.read.schema(CLOSED_LINES).parquet(path).select("year", "quarter").distinct()
+        closed = closed.join(frozen, ["year", "quarter"], "left_anti")
+    closed = reliable_checkpoint(closed)
+    passed = F.col("closes") <= F.lit(lines.agg(utc_date(F.max("loaded_at"))).first()[0])
+    closed.where(passed).write.mode("append").partitionBy("year", "quarter").parquet(path)
+    known = spark.read.schema(CLOSED_LINES).parquet(path).unionByName(closed.where(~passed))
+    return closing.restatement(known, fact_ops.build_fact(lines, masters).fact)
+
+
+def repair_quarantine(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Mend mistyped quarantined lines and write the fact with them, and the quarantine without them.
+
+    Returns the repaired lines with what was changed and how they are priced.
+    """
+    pm = prepare_masters(read_masters(spark, data_dir))
+    checked = reliable_checkpoint(checked_lines(read_lines(spark, data_dir), pm))
+    rejected = checked.where(F.col("reason").isNotNull()).select(*CURRENT_COLUMNS)
+    mended = reliable_checkpoint(closing.repaired_lines(rejected, pm.skus, pm.partners))
+    repaired = price_lines(mended.where(F.col("reason").isNull()), pm)
+    accepted = fact_from_priced(price_lines(checked.where(F.col("reason").isNull()), pm))
+    files.write_fact(accepted.unionByName(fact_from_priced(repaired)), f"{root.rstrip('/')}/fact")
+    files.write_parquet(line_validation_quarantine(mended), f"{root.rstrip('/')}/quarantine")
+    return repaired.select("transaction_id", "repairs", "product_id", "distributor_id", "discount_pct", "net_revenue",
+                           "eligible_promo_id", "rebate_amount")
+
+
 # SQL statements of what the jobs return ---------------------------------------------
 
 

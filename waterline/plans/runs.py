@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waterline.operators import analysis, dashboard, estimates, fact as fact_ops, findings, lines as line_ops
-from waterline.operators import reports, summaries
+from waterline.operators import analysis, campaigns, channel, dashboard, estimates, fact as fact_ops, findings, growth
+from waterline.operators import lines as line_ops, reports, summaries
 from waterline.operators.fact import build_fact
 from waterline.plans import jobs
-from waterline.session import fresh_folder, reliable_checkpoint
-from waterline.sources.tables import Masters, read_lines, read_masters
+from waterline.schemas import FACT
+from waterline.session import fresh_folder
+from waterline.sources import files
+from waterline.sources.tables import Masters, read_lines, read_masters, read_table
 from waterline.streaming import feed as streams
 
 
@@ -34,9 +36,11 @@ def _fact(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Masters]:
 
 
 def _stored_fact(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Masters]:
-    """The fact materialised once in the checkpoint folder, for jobs that read it many times."""
+    """The fact written once as Parquet, for jobs that read a few of its columns many times."""
     fact, masters = _fact(spark, data_dir)
-    return reliable_checkpoint(fact), masters
+    path = fresh_folder(spark, "fact")
+    files.write_parquet(fact, path)
+    return spark.read.schema(FACT).parquet(path), masters
 
 
 # Resolving and validating the feed ------------------------------------------
@@ -46,7 +50,9 @@ def current_line_versions(spark, data_dir):
 
 
 def line_validation_quarantine(spark, data_dir):
-    return _build(spark, data_dir)[0].quarantine
+    path = fresh_folder(spark, "quarantine")
+    files.write_parquet(_build(spark, data_dir)[0].quarantine, path)
+    return spark.read.parquet(path)
 
 
 def late_line_audit(spark, data_dir):
@@ -271,6 +277,11 @@ def dashboard_feed(spark, data_dir):
     return jobs.feed_document(fact, m)
 
 
+def dashboard_findings(spark, data_dir):
+    fact, m = _stored_fact(spark, data_dir)
+    return dashboard.dashboard_findings(fact, m.rebate_programs, m.rival_prices, m.partner_contracts)
+
+
 # Findings --------------------------------------------------------------------------
 
 def eligible_redemption_rate(spark, data_dir):
@@ -342,6 +353,41 @@ def concentration_by_region_tier(spark, data_dir):
     return summaries.concentration_by_region_tier(_fact(spark, data_dir)[0])
 
 
+def campaign_overlap_shadowing(spark, data_dir):
+    fact, m = _fact(spark, data_dir)
+    return campaigns.campaign_overlap_shadowing(fact, m.rebate_programs)
+
+
+def campaign_incremental_revenue(spark, data_dir):
+    fact, m = _fact(spark, data_dir)
+    return campaigns.campaign_incremental_revenue(fact, m.rebate_programs)
+
+
+def contract_volume_attainment(spark, data_dir):
+    fact, m = _fact(spark, data_dir)
+    return channel.contract_volume_attainment(fact, m.partner_contracts, read_table(spark, data_dir, "commitment_units"))
+
+
+def distributor_price_dispersion(spark, data_dir):
+    return channel.distributor_price_dispersion(_build(spark, data_dir)[0].priced)
+
+
+def revenue_change_bridge(spark, data_dir):
+    return growth.revenue_change_bridge(_fact(spark, data_dir)[0])
+
+
+def family_volume_forecast(spark, data_dir):
+    return growth.family_volume_forecast(_fact(spark, data_dir)[0])
+
+
+def quarter_close_restatement(spark, data_dir):
+    return jobs.close_quarters(spark, data_dir, fresh_folder(spark, "close"))
+
+
+def quarantine_repair_replay(spark, data_dir):
+    return jobs.repair_quarantine(spark, data_dir, fresh_folder(spark, "repair"))
+
+
 # Estimates and models -----------------------------------------------------------
 
 def approx_distinct_transactions_by_quarter(spark, data_dir):
@@ -378,6 +424,10 @@ def streaming_campaign_accrual(spark, data_dir):
     return streams.campaign_accrual_from_stream(spark, data_dir, fresh_folder(spark, "stream-accrual"))
 
 
+def streaming_growth_rebate(spark, data_dir):
+    return streams.growth_rebate_from_stream(spark, data_dir, fresh_folder(spark, "stream-growth"))
+
+
 def streaming_late_line_alerts(spark, data_dir):
     return streams.late_line_alerts_from_stream(spark, data_dir, fresh_folder(spark, "stream-alerts"))
 

@@ -9,10 +9,11 @@ Layout under one root folder:
 * ``quarantine/`` rejected current lines, partitioned by ``bucket``
 
 Merging a batch touches only the buckets of its ids and the fact partitions
-its ids were or now are in.  New partition contents are computed from the
-old ones, checkpointed to the reliable checkpoint folder (so the write never
-reads its own target) and written with dynamic partition overwrite.  A
-partition left without rows is overwritten with an empty table.
+its ids were or now are in.  Their new contents are first written to a folder
+under ``changes/``, whose list of touched partitions is written last.  Only a
+change with that list is applied, by overwriting the partitions; a merge that
+was stopped while applying is applied again before the next one starts, so no
+stop loses rows.  A partition left without rows is overwritten with an empty table.
 
 A merge is idempotent: the version state combines with max/min, so replaying
 a batch (after a failure, or a repeated batch) gives the same store.  That is
@@ -21,7 +22,9 @@ what makes the streaming ingest exactly-once on top of ``foreachBatch``.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import time
+import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +40,10 @@ from waterline.sources.tables import Masters
 
 DEFAULT_BUCKETS = 16
 FACT_PARTS = ["year", "quarter"]
+PARTITION_KEYS = {"fact": FACT_PARTS, "quarantine": ["bucket"], "state": ["bucket"]}
+
+# Brings tables derived from the fact up to date: called with the store and the changed (year, quarter) pairs.
+Refresh = Callable[["FactStore", list[tuple]], None]
 
 
 def bucket_of(id_col: Column, buckets: int) -> Column:
@@ -68,11 +75,18 @@ def _parts_filter(parts: list[tuple], names: list[str]) -> Column:
     return cond
 
 
-@dataclass
-class MergeResult:
-    """Fact partitions a merge rewrote, as (year, quarter) pairs."""
+def replace_parts(spark: SparkSession, df: DataFrame, path: str, names: list[str], touched: Iterable[tuple]) -> None:
+    """Replace the ``touched`` partitions of the table at ``path`` by ``df``'s rows.
 
-    fact_parts: list[tuple]
+    ``df`` must not read ``path``.  Rows are gathered by partition; large partitions are split by size.
+    """
+    present = {tuple(r) for r in df.select(*names).distinct().collect()}
+    df.hint("rebalance", *names).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(*names).parquet(path)
+    data_schema = StructType([f for f in df.schema.fields if f.name not in names])
+    for part in set(touched) - present:
+        sub = "/".join(f"{n}={v}" for n, v in zip(names, part))
+        spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{path}/{sub}")
 
 
 class FactStore:
@@ -109,25 +123,51 @@ class FactStore:
         return self.spark.read.parquet(self.state_path)
 
     # Writes -------------------------------------------------------------------------
-    def _overwrite_parts(self, df: DataFrame, path: str, names: list[str], touched: list[tuple]) -> None:
-        """Replace the ``touched`` partitions of the table at ``path`` by ``df``'s rows."""
-        df = reliable_checkpoint(df)
-        present = {tuple(r) for r in df.select(*names).distinct().collect()}
-        df.repartition(*names).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy(*names).parquet(path)
-        data_schema = [f for f in df.schema.fields if f.name not in names]
-        for part in set(touched) - present:
-            sub = "/".join(f"{n}={v}" for n, v in zip(names, part))
-            self.spark.createDataFrame([], StructType(data_schema)).write.mode("overwrite").parquet(f"{path}/{sub}")
+    def _write_change(self, tables: dict[str, DataFrame], touched: dict[str, list[tuple]]) -> str:
+        """Write the new contents of ``touched`` partitions beside the store, and their list last."""
+        change = f"{self.root}/changes/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        for name, df in tables.items():
+            df.write.parquet(f"{change}/{name}")
+        parts = [(name, [int(v) for v in part]) for name, parts in touched.items() for part in parts]
+        self.spark.createDataFrame(parts, "name string, part array<int>").coalesce(1).write.parquet(f"{change}/touched")
+        return change
+
+    def _apply(self, change: str, refresh: Refresh | None) -> list[tuple]:
+        """Overwrite the partitions a change lists, run ``refresh``, and mark the change as applied."""
+        spark = self.spark
+        listed = spark.read.parquet(f"{change}/touched").collect()
+        for name, keys in PARTITION_KEYS.items():
+            touched = {tuple(r["part"]) for r in listed if r["name"] == name}
+            if touched:
+                replace_parts(spark, spark.read.parquet(f"{change}/{name}"), f"{self.root}/{name}", keys, touched)
+        quarters = sorted(tuple(r["part"]) for r in listed if r["name"] == "fact")
+        if refresh is not None:
+            refresh(self, quarters)
+        path, fs = _hadoop_path(spark, f"{change}/touched")
+        fs.rename(path, _hadoop_path(spark, f"{change}/applied")[0])
+        return quarters
+
+    def recover(self, refresh: Refresh | None = None) -> None:
+        """Apply what a stopped merge had written completely but not yet applied."""
+        path, fs = _hadoop_path(self.spark, f"{self.root}/changes")
+        if fs.exists(path):
+            for change in sorted(str(s.getPath()) for s in fs.listStatus(path)):
+                if path_exists(self.spark, f"{change}/touched/_SUCCESS"):
+                    self._apply(change, refresh)
 
     # Merge ------------------------------------------------------------------------------
-    def merge(self, batch: DataFrame, masters: Masters) -> MergeResult:
-        """Upsert raw order lines; the fact then equals a full rebuild over all lines seen."""
+    def merge(self, batch: DataFrame, masters: Masters, refresh: Refresh | None = None) -> list[tuple]:
+        """Upsert raw order lines; the fact then equals a full rebuild over all lines seen.
+
+        Returns the (year, quarter) pairs that changed.  ``refresh`` is called with the
+        store and those pairs; if it is stopped, the next merge calls it again.
+        """
+        self.recover(refresh)
         spark, n = self.spark, self.buckets
         delta = reliable_checkpoint(line_state(batch).withColumn("bucket", bucket_of(F.col("transaction_id"), n)))
         buckets = sorted(r[0] for r in delta.select("bucket").distinct().collect())
         if not buckets:
-            return MergeResult([])
+            return []
         exists = self.exists()
         ids = delta.select("transaction_id")
         if exists:
@@ -155,12 +195,10 @@ class FactStore:
         touched = sorted(new_parts | old_parts)
 
         # Fact: touched partitions = their rows without the changed ids, plus the new rows.
-        if touched:
-            content = new_rows
-            if path_exists(spark, self.fact_path):
-                kept = self.fact().where(_parts_filter(touched, FACT_PARTS)).join(ids, "transaction_id", "left_anti")
-                content = kept.unionByName(new_rows)
-            self._overwrite_parts(content.select(*FACT_COLUMNS), self.fact_path, FACT_PARTS, touched)
+        content = new_rows
+        if path_exists(spark, self.fact_path):
+            kept = self.fact().where(_parts_filter(touched, FACT_PARTS)).join(ids, "transaction_id", "left_anti")
+            content = kept.unionByName(new_rows)
 
         # Quarantine: touched buckets.
         new_q = line_validation_quarantine(checked).withColumn("bucket", bucket_of(F.col("transaction_id"), n))
@@ -168,17 +206,18 @@ class FactStore:
         if path_exists(spark, self.quarantine_path):
             old_q = spark.read.parquet(self.quarantine_path).where(F.col("bucket").isin(buckets))
             q_content = old_q.join(ids, "transaction_id", "left_anti").unionByName(new_q)
-        self._overwrite_parts(q_content, self.quarantine_path, ["bucket"], [(b,) for b in buckets])
 
-        # State last: a failure before this point replays from the old state.
         placed = new_rows.select("transaction_id", F.col("year").alias("part_year"),
                                  F.col("quarter").alias("part_quarter"))
         new_state = merged.join(placed, "transaction_id", "left").withColumn(
             "bucket", bucket_of(F.col("transaction_id"), n))
         if old_state is not None:
             new_state = old_state.join(ids, "transaction_id", "left_anti").unionByName(new_state)
-        self._overwrite_parts(new_state, self.state_path, ["bucket"], [(b,) for b in buckets])
-        return MergeResult(touched)
+        in_buckets = [(b,) for b in buckets]
+        change = self._write_change(
+            {"fact": content.select(*FACT_COLUMNS), "quarantine": q_content, "state": new_state},
+            {"fact": touched, "quarantine": in_buckets, "state": in_buckets})
+        return self._apply(change, refresh)
 
 
 def merge_batch_into_store(spark: SparkSession, root: str, existing_lines: DataFrame | None, batch: DataFrame,

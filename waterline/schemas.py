@@ -105,6 +105,11 @@ PRICE_FACTORS = _schema(
     ("factor", RATE),
 )
 
+COMMITMENT_UNITS = _schema(
+    ("contract_id", StringType()),
+    ("volume_unit", StringType()),
+)
+
 MASTER_SCHEMAS = {
     "sku_master": SKU_MASTER,
     "channel_partners": CHANNEL_PARTNERS,
@@ -114,7 +119,7 @@ MASTER_SCHEMAS = {
     "price_factors": PRICE_FACTORS,
 }
 
-TABLE_SCHEMAS = {"txn_lines": TXN_LINES, **MASTER_SCHEMAS}
+TABLE_SCHEMAS = {"txn_lines": TXN_LINES, "commitment_units": COMMITMENT_UNITS, **MASTER_SCHEMAS}
 
 FACT = _schema(
     ("transaction_id", StringType()),
@@ -152,13 +157,6 @@ FACT = _schema(
 
 FACT_COLUMNS = FACT.fieldNames()
 
-QUARANTINE = _schema(
-    ("transaction_id", StringType()),
-    ("reason", StringType()),
-    ("loaded_at", TimestampType()),
-)
-
-
 def _records(*fields: tuple) -> ArrayType:
     return ArrayType(_schema(*fields))
 

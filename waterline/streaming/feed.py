@@ -23,13 +23,13 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from waterline.operators.analysis import monthly_trend
+from waterline.operators.findings import growth_rebate
 from waterline.operators.lines import late_line_audit, utc_date
 from waterline.operators.reports import count_if
 from waterline.operators.star_sql import with_star
-from waterline.plans.store import FactStore, MergeResult, bucket_of, is_directory, path_exists
+from waterline.plans.store import FACT_PARTS, FactStore, Refresh, bucket_of, is_directory, path_exists, replace_parts
 from waterline.schemas import TXN_LINES
 from waterline.session import reliable_checkpoint
 from waterline.sources.tables import read_masters, table_path
@@ -68,22 +68,11 @@ def run_stream(stream: DataFrame, on_batch: BatchFn, progress_dir: str, availabl
         raise RuntimeError(str(q.exception()))
 
 
-def _replace_parts(spark: SparkSession, df: DataFrame, path: str, names: list[str], touched: list[tuple]) -> None:
-    df = reliable_checkpoint(df)
-    present = {tuple(r) for r in df.select(*names).distinct().collect()}
-    df.repartition(*names).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy(*names).parquet(path)
-    data_schema = StructType([f for f in df.schema.fields if f.name not in names])
-    for part in set(touched) - present:
-        sub = "/".join(f"{n}={v}" for n, v in zip(names, part))
-        spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{path}/{sub}")
-
-
 # Fact ingest --------------------------------------------------------------------------
 
 def ingest_feed(spark: SparkSession, data_dir: str, root: str, source: str | None = None,
                 max_files_per_trigger: int | None = None,
-                after_merge: Callable[[FactStore, MergeResult], None] | None = None) -> FactStore:
+                refresh: Refresh | None = None) -> FactStore:
     """Stream the feed into a fact store under ``root`` (progress in ``root/_progress``).
 
     ``source`` defaults to the feed file in ``data_dir``; masters come from ``data_dir``.
@@ -93,9 +82,7 @@ def ingest_feed(spark: SparkSession, data_dir: str, root: str, source: str | Non
     store = FactStore(spark, f"{root}/store")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        result = store.merge(batch, masters)
-        if after_merge is not None:
-            after_merge(store, result)
+        store.merge(batch, masters, refresh)
 
     run_stream(feed_stream(spark, source or table_path(data_dir, "txn_lines"), max_files_per_trigger), on_batch,
                f"{root}/_progress")
@@ -109,15 +96,14 @@ def _quarter_filter(parts: list[tuple]) -> F.Column:
     return cond
 
 
-def _refresh_by_quarter(spark: SparkSession, path: str, summarize: Callable[[DataFrame], DataFrame]):
-    """An ``after_merge`` hook that re-aggregates touched fact quarters into ``path``."""
+def _refresh_by_quarter(spark: SparkSession, path: str, summarize: Callable[[DataFrame], DataFrame]) -> Refresh:
+    """Re-aggregate the fact quarters that a merge changed into ``path``."""
 
-    def hook(store: FactStore, result: MergeResult) -> None:
-        if not result.fact_parts:
-            return
-        rows = summarize(store.fact().where(_quarter_filter(result.fact_parts)))
-        _replace_parts(spark, rows, path, ["year", "quarter"], result.fact_parts)
-    return hook
+    def refresh(store: FactStore, quarters: list[tuple]) -> None:
+        if quarters:
+            rows = summarize(store.fact().where(_quarter_filter(quarters)))
+            replace_parts(spark, reliable_checkpoint(rows), path, FACT_PARTS, quarters)
+    return refresh
 
 
 def _monthly_rows(fact: DataFrame) -> DataFrame:
@@ -152,6 +138,34 @@ def campaign_accrual_from_stream(spark: SparkSession, data_dir: str, root: str,
     return spark.read.parquet(path).select("rebate_promo_id", "year", "month", "redeemed_lines", "accrued_rebate")
 
 
+def growth_rebate_from_stream(spark: SparkSession, data_dir: str, root: str, source: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Quarterly growth rebate per distributor, kept current as lines stream in.
+
+    Revenue per distributor is kept per quarter; from it the rebates of the changed
+    quarters and of the quarters after them are computed again.
+    """
+    revenue_path, path = f"{root}/revenue", f"{root}/growth_rebate"
+
+    def revenue(fact: DataFrame) -> DataFrame:
+        return fact.groupBy("distributor_id", "year", "quarter").agg(F.sum("net_revenue").alias("net_revenue"))
+
+    keep_revenue = _refresh_by_quarter(spark, revenue_path, revenue)
+
+    def refresh(store: FactStore, quarters: list[tuple]) -> None:
+        if quarters:
+            keep_revenue(store, quarters)
+            affected = sorted({*quarters, *((y + q // 4, q % 4 + 1) for y, q in quarters)})
+            rows = growth_rebate(spark.read.parquet(revenue_path)).where(_quarter_filter(affected))
+            replace_parts(spark, reliable_checkpoint(rows), path, FACT_PARTS, affected)
+
+    ingest_feed(spark, data_dir, root, source, max_files_per_trigger, refresh)
+    if not path_exists(spark, path):
+        return growth_rebate(FactStore(spark, f"{root}/store").fact())
+    return spark.read.parquet(path).select("distributor_id", "year", "quarter", "revenue", "prev_revenue",
+                                           "growth_rebate")
+
+
 # Late-line alerts -----------------------------------------------------------------------
 
 def late_line_alerts_from_stream(spark: SparkSession, data_dir: str, root: str, source: str | None = None,
@@ -176,8 +190,8 @@ def late_line_alerts_from_stream(spark: SparkSession, data_dir: str, root: str,
         alerts = late_line_audit(as_lines, max_lag_days).withColumn("bucket", bucket_of(F.col("transaction_id"),
                                                                                           buckets))
         # Alerts first, first-seen state last, so a replay recomputes the same alerts.
-        _replace_parts(spark, alerts, alert_path, ["bucket"], [(b,) for b in touched])
-        _replace_parts(spark, seen, first_path, ["bucket"], [(b,) for b in touched])
+        replace_parts(spark, reliable_checkpoint(alerts), alert_path, ["bucket"], [(b,) for b in touched])
+        replace_parts(spark, seen, first_path, ["bucket"], [(b,) for b in touched])
 
     run_stream(feed_stream(spark, source or table_path(data_dir, "txn_lines"), max_files_per_trigger), on_batch,
                f"{root}/_progress")
@@ -213,10 +227,10 @@ def arrival_monitor_from_stream(spark: SparkSession, data_dir: str, root: str, s
         days = sorted(r[0] for r in rows.select("load_day").distinct().collect())
         if not days:
             return
-        _replace_parts(spark, rows, arrivals_path, ["load_day", "batch"], [])
+        replace_parts(spark, rows, arrivals_path, ["load_day", "batch"], [])
         day_rows = spark.read.parquet(arrivals_path).where(F.col("load_day").isin(days))
         windows = hourly_arrivals(day_rows).withColumn("load_day", utc_date(F.col("window_start")).cast("string"))
-        _replace_parts(spark, windows, monitor_path, ["load_day"], [(d,) for d in days])
+        replace_parts(spark, reliable_checkpoint(windows), monitor_path, ["load_day"], [(d,) for d in days])
 
     run_stream(feed_stream(spark, source or table_path(data_dir, "txn_lines"), max_files_per_trigger), on_batch,
                f"{root}/_progress")
