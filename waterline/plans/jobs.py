@@ -11,12 +11,12 @@ from pyspark.sql.types import DecimalType
 
 from waterline.operators import analysis, closing, dashboard, fact as fact_ops, reports
 from waterline.operators.fact import FactBuild, fact_from_priced, prepare_masters, price_lines, checked_lines
-from waterline.operators.lines import CURRENT_COLUMNS, line_validation_quarantine, utc_date, with_rejection_reason
+from waterline.operators.lines import CURRENT_COLUMNS, line_validation_quarantine, utc_date
 from waterline.operators.summaries import row_counts, table_profile, validation_summary
+from waterline.plans.store import path_exists
 from waterline.schemas import FEED, MASTER_SCHEMAS
 from waterline.session import reliable_checkpoint
 from waterline.sources import files
-from waterline.plans.store import path_exists
 from waterline.sources.tables import Masters, read_lines, read_masters
 
 CLOSED_LINES = "transaction_id string, net_revenue decimal(18,2), rebate_amount decimal(18,2), closes date, year int, quarter int"
