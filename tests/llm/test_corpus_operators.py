@@ -62,6 +62,14 @@ def test_jaccard_classes_equal_brute_force(docs):
     assert kept.where("doc_id is null").count() == 1
 
 
+def test_repeated_rows_add_no_overlap(spark):
+    words = [f"w{i}" for i in range(44)]
+    other = [*words[:20], "changed", *words[21:]]
+    rows = [(1, " ".join(words)), (2, " ".join(other))] * 2
+    found = jaccard_join.jaccard_classes(spark.createDataFrame(rows, "doc_id long, text string"), words=5, percent=80)
+    assert sorted(map(tuple, found.collect())) == [(1, 40, 1), (1, 40, 1), (2, 40, 2), (2, 40, 2)]
+
+
 def test_lines_within_one_edit_are_removed(docs):
     got = {r.doc_id: r for r in line_dedup.without_repeated_lines(docs).collect() if r.doc_id is not None}
     assert got[0].text == words(1, 120) and got[1].text == ""

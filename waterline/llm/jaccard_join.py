@@ -52,7 +52,7 @@ def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[list,
 
 
 def _describe(words: int) -> Callable:
-    """Rows (id, node, size) of documents; for shingles that repeat among many documents, (null, shingle, -count)."""
+    """Rows (id, node, size, sketch) of documents; for shingles that repeat among many, (null, shingle, -count, null)."""
     def run(batches):
         waiting, n = [], 0
 
@@ -61,12 +61,14 @@ def _describe(words: int) -> Callable:
             often = counts > 1
             return pa.RecordBatch.from_pydict({
                 "id": pa.nulls(int(often.sum()), pa.int64()), "node": pa.array(values[often].view(np.int64)),
-                "size": pa.array(-counts[often].astype(np.int64))})
+                "size": pa.array(-counts[often].astype(np.int64)),
+                "sketch": pa.nulls(int(often.sum()), pa.list_(pa.int64()))})
 
         for ids, sets in _sets(batches, words):
             yield pa.RecordBatch.from_pydict({
                 "id": pa.array(ids, pa.int64()), "node": pa.array([_node(s) for s in sets], pa.int64()),
-                "size": pa.array([len(s) for s in sets], pa.int64())})
+                "size": pa.array([len(s) for s in sets], pa.int64()),
+                "sketch": pa.array([_sketch(s) for s in sets], pa.list_(pa.int64()))})
             waiting.extend(sets)
             n += sum(map(len, sets))
             if n >= COUNTED_AT_ONCE:
@@ -109,14 +111,13 @@ def _fragments(words: int) -> Callable:
     def run(batches):
         cuts = (np.arange(1, 2**FRAGMENT_BITS, dtype=np.uint64) << np.uint64(64 - FRAGMENT_BITS))
         for _, sets in _sets(batches, words):
-            rows = [(_node(s), i, len(s), part.tobytes(), None if i else _sketch(s)) for s in sets if len(s)
+            rows = [(_node(s), i, len(s), part.tobytes()) for s in sets if len(s)
                     for i, part in enumerate(np.split(s, np.searchsorted(s, cuts)))]
             if rows:
-                node, fragment, size, part, sketch = zip(*rows)
+                node, fragment, size, part = zip(*rows)
                 yield pa.RecordBatch.from_pydict({
                     "node": pa.array(node, pa.int64()), "fragment": pa.array(fragment, pa.int32()),
-                    "size": pa.array(size, pa.int64()), "shingles": pa.array(part, pa.binary()),
-                    "sketch": pa.array(sketch, pa.list_(pa.int64()))})
+                    "size": pa.array(size, pa.int64()), "shingles": pa.array(part, pa.binary())})
     return run
 
 
@@ -142,29 +143,32 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     A row without an id links nothing; it takes the class of rows with its very shingles, else null.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    described = stored(texts.mapInArrow(_describe(words), "id long, node long, size long"), "shingle-sets")
-    documents = described.where("size >= 0")
+    described = stored(texts.mapInArrow(_describe(words), "id long, node long, size long, sketch array<long>"),
+                       "shingle-sets")
+    documents = described.where("size >= 0").select("id", "node", "size")
     common = np.sort(np.array(
         [r.node for r in described.where("size < 0").groupBy("node").agg(F.sum("size").alias("seen"))
          .orderBy("seen", "node").limit(COMMON_LIMIT).select("node").toLocalIterator()],
         np.int64).view(np.uint64))
 
     named = texts.where("id is not null")
-    by_key = (named
-              .mapInArrow(_first_shingles(words, percent, common), "key long, node long"))
-    by_key = stored(by_key, "first-shingles")
-    shared_keys = by_key.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
-    members = stored(by_key.join(shared_keys.select("key"), "key", "left_semi").distinct(), "shared-shingles")
-
-    wanted = members.select("node").distinct()
-    one_each = documents.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("id").alias("id")).select("id")
-    parts = stored(possibly_in(named, "id", one_each).join(one_each, "id", "left_semi").select("id", "text")
-                   .mapInArrow(_fragments(words), "node long, fragment int, size long, shingles binary,"
-                                                   " sketch array<long>"), "fragments")
+    by_key = stored(named.mapInArrow(_first_shingles(words, percent, common), "key long, node long"), "first-shingles")
+    repeated = stored(by_key.groupBy("key").count().where("count > 1").select("key"), "repeated-shingles")
+    members = stored(possibly_in(by_key, "key", repeated).join(repeated, "key", "left_semi").distinct(),
+                     "shared-shingles")
+    sketch = [F.col("sketch")[i].alias(f"w{i}") for i in range(SKETCH_WORDS)]
+    nodes = stored(possibly_in(described.where("size > 0 and id is not null").select("node", "id", "size", *sketch),
+                               "node", members.select("node"))
+                   .groupBy("node").agg(F.min("id").alias("id"), F.max("size").alias("size"),
+                                        *[F.max(f"w{i}").alias(f"w{i}") for i in range(SKETCH_WORDS)]), "sketches")
 
     def verify(pairs: DataFrame) -> DataFrame:
         cut = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(2**FRAGMENT_BITS - 1))))
-        near = possibly_in(parts, "node", pairs.select("a").union(pairs.select("b")))
+        paired = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+        one_each = nodes.select("node", "id").join(paired, "node", "left_semi").select("id")
+        near = (possibly_in(named, "id", one_each).join(one_each, "id", "left_semi").select("id", "text")
+                .mapInArrow(_fragments(words), "node long, fragment int, size long, shingles binary")
+                .dropDuplicates(["node", "fragment"]))
         left, right = (near.select(F.col("node").alias(k), "fragment", F.col("size").alias(f"size_{k}"),
                                     F.col("shingles").alias(f"shingles_{k}")) for k in ("a", "b"))
         both = (cut.join(left, ["a", "fragment"]).join(right, ["b", "fragment"])
@@ -173,8 +177,7 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
                 .groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.max("sizes").alias("sizes"))
                 .where((100 + percent) * F.col("shared") >= percent * F.col("sizes")))
 
-    words_of = [F.col("sketch")[i].alias(f"w{i}") for i in range(SKETCH_WORDS)]
-    details = parts.where("fragment = 0").select("node", F.struct("size", *words_of).alias("detail"))
+    details = nodes.select("node", F.struct("size", *[f"w{i}" for i in range(SKETCH_WORDS)]).alias("detail"))
 
     def compatible(x: Column, y: Column) -> Column:
         """Both sizes, and the shingles known to differ, allow the similarity."""

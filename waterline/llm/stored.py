@@ -15,19 +15,27 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-#: Places that a filter of wanted values has; a broadcast of so many numbers at most.
-PLACES = 2**20
+#: Places of a filter of wanted values.  64 share a row, so 2**18 rows are broadcast at most.
+PLACES = 2**24
 
 
 def possibly_in(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     """Rows whose ``column`` may be among the values of the first column of ``wanted``, and few others.
 
-    Only the hash places that wanted values occupy are broadcast.  Use it before an exact join,
+    Only the hash places that wanted values occupy are broadcast, as bits.  Use it before an exact join,
     to shuffle fewer rows; nulls go.
     """
     def place(name: str):
         return F.pmod(F.xxhash64(name), F.lit(PLACES))
 
-    taken = wanted.select(place(wanted.columns[0]).alias("_place")).distinct()
-    return rows.where(F.col(column).isNotNull()).withColumn("_place", place(column)).join(
-        F.broadcast(taken), "_place", "left_semi").drop("_place")
+    def word(at):
+        return F.shiftright(at, 6).alias("_word")
+
+    def bit(at):
+        return F.pmod(at, F.lit(64)).cast("int")
+
+    at = place(wanted.columns[0])
+    taken = (wanted.select(word(at), bit(at).alias("_bit"))
+             .groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits")))
+    return (rows.where(F.col(column).isNotNull()).withColumn("_word", word(place(column)))
+            .join(F.broadcast(taken), "_word").where(F.getbit("_bits", bit(place(column))) == 1).select(rows.columns))
