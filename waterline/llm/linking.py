@@ -11,24 +11,28 @@ is lost.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, functions as F
 
 from waterline.llm.stored import stored
 
 STAR_ROUNDS = 4
+#: Label steps after a round.  Labels only spare comparisons there, so they needn't be final.
+QUICK_STEPS = 2
 
 
-def components(edges: DataFrame) -> DataFrame:
+def components(edges: DataFrame, steps: int | None = None) -> DataFrame:
     """(node, component) for every node of the edges (a, b): the smallest node reachable from it.
 
     Each step takes the smallest label around a node, then the label of that label,
-    so long chains shorten by half at a time.  No edges give no rows.
+    so long chains shorten by half at a time.  After ``steps`` steps, if given, equal labels mean
+    connected nodes, but a component may still have several.  No edges give no rows.
     """
     both = edges.select(F.col("a").alias("node"), F.col("b").alias("other")).union(edges.select("b", "a"))
     labels = stored(both.groupBy("node").agg(F.min("other").alias("around"))
                     .select("node", F.least("node", "around").alias("component")), "labels")
-    while True:
+    for step in count(1):
         around = both.join(labels.select(F.col("node").alias("other"), "component"), "other")
         lowest = (around.select("node", "component", F.lit(None).cast("long").alias("before"))
                   .union(labels.select("node", "component", F.col("component").alias("before")))
@@ -37,7 +41,7 @@ def components(edges: DataFrame) -> DataFrame:
         moved = stored(lowest.join(jump, "label", "left")
                        .select("node", F.least("label", "further").alias("component"), "before"), "labels")
         labels = moved.select("node", "component")
-        if moved.where("component != before").isEmpty():
+        if step == steps or moved.where("component != before").isEmpty():
             return labels
 
 
@@ -79,5 +83,6 @@ def linked_classes(members: DataFrame, details: DataFrame, compatible: Callable[
         seen = seen.union(pairs)
         if not found.isEmpty():
             links = links.union(found)
-            labels = components(links)
-    return labels
+            if turn < STAR_ROUNDS:
+                labels = components(links, QUICK_STEPS)
+    return components(links)
