@@ -55,8 +55,9 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, max_edits: int =
     lines = stored(rows.select("id", "text_hash", "place", "node"), "lines")
     by_key = stored(rows.select(F.explode(segment_keys(F.col("line"), F.col("size"), max_edits)).alias("key"),
                                 "node"), "line-segments")
-    shared = by_key.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
-    members = stored(by_key.join(shared.select("key"), "key", "left_semi").distinct(), "shared-segments")
+    shared = stored(by_key.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+                    .where("low != high").select("key"), "shared-keys")
+    members = stored(possibly_in(by_key, "key", shared).join(shared, "key", "left_semi").distinct(), "shared-segments")
     wanted = members.select("node").distinct()
     texts = stored(possibly_in(rows.select("node", "line"), "node", wanted).join(wanted, "node", "left_semi")
                    .groupBy("node").agg(F.min("line").alias("line")), "line-texts")
