@@ -63,11 +63,11 @@ def test_jaccard_classes_equal_brute_force(docs):
 
 
 def test_repeated_rows_add_no_overlap(spark):
-    words = [f"w{i}" for i in range(44)]
-    other = [*words[:20], "changed", *words[21:]]
+    words = [f"w{i}" for i in range(2004)]
+    other = ["changed" + w if i % 40 == 20 else w for i, w in enumerate(words)]
     rows = [(1, " ".join(words)), (2, " ".join(other))] * 2
     found = jaccard_join.jaccard_classes(spark.createDataFrame(rows, "doc_id long, text string"), words=5, percent=80)
-    assert sorted(map(tuple, found.collect())) == [(1, 40, 1), (1, 40, 1), (2, 40, 2), (2, 40, 2)]
+    assert sorted(map(tuple, found.collect())) == [(1, 2000, 1)] * 2 + [(2, 2000, 2)] * 2
 
 
 def test_lines_within_one_edit_are_removed(docs):
