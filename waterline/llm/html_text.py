@@ -40,6 +40,7 @@ _FURNITURE = frozenset("head title nav aside footer form button select textarea
 _FURNITURE_NAMES = frozenset("""ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments
 consent contentinfo cookie cookies disqus footer menu nav navbar navigation newsletter notice popup promo promotion related
 replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+_COMMENT_NAMES = frozenset("comment comments disqus replies".split())
 _CONTAINERS = frozenset("html body main article section div header ul ol dl table".split()) | _FURNITURE
 _BLOCKS = _CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption pre blockquote figure figcaption hr "
                                   "address fieldset details summary tbody thead tfoot center".split())
@@ -61,7 +62,8 @@ class Block:
 def blocks_of(html: str) -> list[Block]:
     """The non-empty blocks of a page in order; unclosed and stray tags are tolerated."""
     blocks: list[Block] = []
-    stack: list[tuple[str, bool, int, bool]] = [("", False, 0, False)]
+    # Each open container: its tag, whether it is furniture for good, furniture by a name only, its part, in an article.
+    stack: list[tuple[str, bool, bool, int, bool]] = [("", False, False, 0, False)]
     words, linked, parts, links, heading, at = [], 0, 0, 0, False, 0
 
     def close():
@@ -69,8 +71,8 @@ def blocks_of(html: str) -> list[Block]:
         if words:
             text = " ".join(unescape("".join(words)).split())
             if text:
-                _, furniture, part, article = stack[-1]
-                blocks.append(Block(text, linked, heading, furniture, part, article))
+                _, furniture, named, part, article = stack[-1]
+                blocks.append(Block(text, linked, heading, furniture or named, part, article))
         words, linked = [], 0
 
     for tag in _TAG.finditer(html):
@@ -96,16 +98,19 @@ def blocks_of(html: str) -> list[Block]:
                         del stack[i:]
                         break
             elif name == "body":
-                stack = [("", False, 0, False)]
+                stack = [("", False, False, 0, False)]
             elif not tag[4].endswith("/"):
-                _, furniture, part, article = stack[-1]
-                named = {n.lower() for v in _HINT.findall(tag[4]) for n in _NAME.findall(v)} if tag[4] else set()
-                own = name in _FURNITURE or name == "header" and not article or (
-                    name not in ("html", "article", "main") and not named.isdisjoint(_FURNITURE_NAMES))
-                if own or name in ("article", "main"):
+                _, furniture, named, part, article = stack[-1]
+                names = {n.lower() for v in _HINT.findall(tag[4]) for n in _NAME.findall(v)} if tag[4] else set()
+                main = name in ("article", "main")
+                own = name in _FURNITURE or name == "header" and not article
+                hinted = not main and name != "html" and not names.isdisjoint(_FURNITURE_NAMES)
+                if own or hinted or main:
                     parts += 1
                     part = parts
-                stack.append((name, furniture or own, part, article or name in ("article", "main")))
+                # A wrapper named after its sidebar may hold the article; comments are often articles themselves.
+                for_good = furniture or own or hinted and (article or not names.isdisjoint(_COMMENT_NAMES))
+                stack.append((name, for_good, hinted or named and not main, part, article or main))
     if at < len(html):
         words.append(html[at:])
     close()
