@@ -93,6 +93,22 @@ def test_edited_lines_share_a_key(spark):
     assert df.where(~F.arrays_overlap(key("a"), key("b"))).count() == 0
 
 
+def test_long_lines_may_differ_in_more_characters(spark):
+    """Edits spread evenly leave the shortest runs in common."""
+    rows, want = [], {}
+    for n, size in enumerate((25, 45, 59, 62, 85, 139, 181, 187, 200, 420, 1500, 9000)):
+        for too_many in (0, 1):
+            line = words(100 + 2 * n + too_many, size)[:size].replace(" ", "_")
+            edits, other = size // 20 + too_many, list(line)
+            for i in range(1, edits + 1):
+                at = i * size // (edits + 1)
+                other[at] = "#" if n % 2 else other[at] + "#"
+            want |= {len(rows): 0, len(rows) + 1: 1 - too_many}
+            rows += [(len(rows), line), (len(rows) + 1, "".join(other))]
+    cleaned = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.n_removed for r in cleaned.collect()} == want
+
+
 def test_shards_are_gapless_and_grow_into_the_new_one(docs):
     rows = sharding.shard_documents(docs, [1.0] * 3).collect()
     assert len(rows) == docs.count() and all(r.grown_shard in (r.shard, 3) for r in rows)

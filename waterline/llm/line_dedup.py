@@ -1,9 +1,12 @@
 """Removal of repeated lines across a corpus, in Spark expressions only.
 
-Two lines count as the same if at most ``max_edits`` characters differ.  A line
-cut into max_edits + 1 segments keeps one segment whole under so few edits,
-so lines are looked up by (length, segment, substring).  Lines that meet are
-verified by edit distance within the band that the threshold allows.
+Two lines count as the same if at most one character in every CHARS_PER_EDIT of
+the shorter one differs.  A short line cut into one segment more than the edits
+allowed keeps one segment whole, so short lines are looked up by (length,
+segment, substring).  That takes too many substrings for long lines.  Two of
+them share a run of some length, and both pick the same piece of it: the one of
+smallest hash.  Lines that meet are verified by edit distance within the band
+that the threshold allows.
 """
 
 from __future__ import annotations
@@ -14,9 +17,20 @@ from waterline.llm.linking import linked_classes
 from waterline.llm.stored import possibly_in, stored
 
 MIN_CHARS = 20
-MAX_EDITS = 1
+CHARS_PER_EDIT = 20
+#: Edits from which lines are looked up by pieces of shared runs.
+LONG_EDITS = 3
+#: Edits from which the shared runs are longer, and so are the pieces.
+LONGER_EDITS = 9
+#: Characters of a long line that are searched for pieces at once.
+STRETCH = 256
 #: Letters that are counted to tell lines apart before their texts are compared.
-COUNTED = "aeint"
+COUNTED = "abcdefghilmnoprstuwz"
+
+
+def edits_allowed(size: Column) -> Column:
+    """Edits within which a line equals another of at least its size."""
+    return F.floor(size / CHARS_PER_EDIT).cast("int")
 
 
 def segment_keys(line: Column, size: Column, max_edits: int) -> Column:
@@ -39,7 +53,47 @@ def segment_keys(line: Column, size: Column, max_edits: int) -> Column:
     return F.array_distinct(F.array_compact(F.array(*keys)))
 
 
-def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, max_edits: int = MAX_EDITS,
+def piece_keys(rows: DataFrame, least_edits: int) -> DataFrame:
+    """(key, node): pieces of which two lines share at least one if ``least_edits`` or more edits are allowed and suffice.
+
+    Edits leave one run of ``run`` characters or more whole.  Of the pieces that start in each such run the one of
+    smallest hash is taken, wherever the run stands.
+    """
+    run = -(-(CHARS_PER_EDIT - 1) * least_edits // (least_edits + 1))
+    starts = 4
+    piece = run - starts + 1
+    stretches = (rows.select("node", "line", F.explode(F.sequence(F.lit(1), F.greatest(F.lit(1), F.col("size") - run + 1)
+                                                                  .cast("int"), F.lit(STRETCH))).alias("at"))
+                 .select("node", F.substring("line", F.col("at"), F.lit(STRETCH + run - 1)).alias("stretch")))
+    hashes = F.transform(F.sequence(F.lit(1), F.char_length("stretch") - piece + 1),
+                         lambda i: F.xxhash64(F.substring("stretch", i, F.lit(piece))))
+
+    def smallest(known: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.size(known) - starts),
+                           lambda i: F.least(*[F.get(known, i + j) for j in range(starts)]))
+
+    # As a lambda's variable the hashes are computed once, not again for each run.
+    keys = F.transform(F.array(hashes), smallest)[0]
+    return stretches.select(F.explode(F.array_distinct(keys)).alias("key"), "node")
+
+
+def line_keys(rows: DataFrame) -> DataFrame:
+    """(key, node) of lines (node, line, size): lines that are equal but for the edits allowed share a key."""
+    size = F.col("size")
+
+    def between(low: int, high: int) -> DataFrame:
+        """Lines whose shorter partner, or they themselves, may have ``low`` up to ``high`` edits."""
+        return rows.where((size >= low * CHARS_PER_EDIT) & (size < high * CHARS_PER_EDIT + high - 1))
+
+    keys = piece_keys(rows.where(size >= LONGER_EDITS * CHARS_PER_EDIT), LONGER_EDITS).union(
+        piece_keys(between(LONG_EDITS, LONGER_EDITS), LONG_EDITS))
+    for edits in range(1, LONG_EDITS):
+        keys = keys.union(between(edits, edits + 1).select(
+            F.explode(segment_keys(F.col("line"), size, edits)).alias("key"), "node"))
+    return keys
+
+
+def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, text_hash, places): the lines of each document that an earlier line makes redundant.
 
@@ -53,26 +107,29 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, max_edits: int =
             .withColumn("size", F.char_length("line").cast("long")).where(F.col("size") >= min_chars)
             .withColumn("node", F.xxhash64("line")))
     lines = stored(rows.select("id", "text_hash", "place", "node"), "lines")
-    by_key = stored(rows.select(F.explode(segment_keys(F.col("line"), F.col("size"), max_edits)).alias("key"),
-                                "node"), "line-segments")
+    distinct = stored(rows.groupBy("node").agg(F.min("line").alias("line"), F.min("size").alias("size")), "distinct-lines")
+    by_key = stored(line_keys(distinct), "line-segments")
     shared = stored(by_key.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
                     .where("low != high").select("key"), "shared-keys")
     members = stored(possibly_in(by_key, "key", shared).join(shared, "key", "left_semi").distinct(), "shared-segments")
     wanted = members.select("node").distinct()
-    texts = stored(possibly_in(rows.select("node", "line"), "node", wanted).join(wanted, "node", "left_semi")
-                   .groupBy("node").agg(F.min("line").alias("line")), "line-texts")
+    texts = stored(possibly_in(distinct.select("node", "line"), "node", wanted).join(wanted, "node", "left_semi"),
+                   "line-texts")
 
     def verify(pairs: DataFrame) -> DataFrame:
         left, right = (texts.select(F.col("node").alias(k), F.col("line").alias(f"line_{k}")) for k in ("a", "b"))
-        return pairs.join(left, "a").join(right, "b").where(F.levenshtein("line_a", "line_b", max_edits) >= 0)
+        allowed = edits_allowed(F.least(F.char_length("line_a"), F.char_length("line_b")))
+        return (pairs.join(left, "a").join(right, "b").withColumn("allowed", allowed)
+                .where(F.expr("levenshtein(line_a, line_b, allowed) >= 0")))
 
     counted = [(F.char_length("line") - F.char_length(F.replace("line", F.lit(c), F.lit("")))).alias(c) for c in COUNTED]
     details = texts.select("node", F.struct(F.char_length("line").alias("size"), *counted).alias("detail"))
 
     def compatible(x: Column, y: Column) -> Column:
         """One edit changes the length by one at most, and the counts of two letters."""
+        allowed = edits_allowed(F.least(x["size"], y["size"]))
         moved = sum((F.abs(x[c] - y[c]) for c in COUNTED), F.lit(0))
-        return (F.abs(x["size"] - y["size"]) <= max_edits) & (moved <= 2 * max_edits)
+        return (F.abs(x["size"] - y["size"]) <= allowed) & (moved <= 2 * allowed)
 
     classes = linked_classes(members, details, compatible, verify)
     classed = (lines.join(classes, "node", "left")
@@ -84,15 +141,15 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, max_edits: int =
             .groupBy("id", "text_hash").agg(F.collect_set("place").alias("places")))
 
 
-def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, max_edits: int = MAX_EDITS,
-                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, id_col: str = "doc_id",
+                           text_col: str = "text") -> DataFrame:
     """``docs`` with repeated lines taken out of the text, and ``n_lines`` and ``n_removed`` added.
 
     A line of at least ``min_chars`` characters (outer spaces aside) goes if an equal or nearly equal
     line stands earlier, in the same document or in one of smaller id.  All other text stays as it is.
     Null texts stay null with 0 lines; rows without an id stay whole; repeated rows are treated as one.
     """
-    repeated = repeated_lines(docs, min_chars, max_edits, id_col, text_col).select(
+    repeated = repeated_lines(docs, min_chars, id_col, text_col).select(
         F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("places").alias("_places"))
     text = F.col(text_col)
     joined = docs.join(repeated, (F.col(id_col) == F.col("_id")) & (F.xxhash64(text) == F.col("_hash")), "left")
