@@ -18,10 +18,14 @@ from pyspark.sql import DataFrame, functions as F
 from waterline.llm.letters import MARK, SPACE, coded, letter_table, text_slices
 
 DIMENSIONS = 1024
-#: Texts learned from, by smallest hash of their id.
+#: Texts learned from in each language, by smallest hash of their id.
 TRAINING_DOCUMENTS = 4000
 #: Trigrams kept, by frequency; any others were met so rarely that their vectors are noise to every profile.
 TRIGRAMS = 8192
+#: Trigrams kept of each language, however rare it is.
+TRIGRAMS_OF_EACH = 2048
+#: Steps in which the share of a language's texts to learn from is counted.
+PLACES = 2**20
 UNKNOWN = "und"
 
 _LETTERS = letter_table(lambda c: ord(c) - 96 if "a" <= c <= "z" else 27 + ord(c) * 7 % 37)
@@ -52,10 +56,12 @@ class Profiles:
 
 def learn_profiles(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                    most: int = TRAINING_DOCUMENTS) -> Profiles:
-    """Profiles of the languages in ``labelled``, from at most ``most`` rows with a text and a language."""
+    """Profiles of the languages in ``labelled``, from about ``most`` documents of each, or all it has."""
     usable = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-    chosen = usable.select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(most)
-    texts = (usable.join(F.broadcast(chosen), id_col, "left_semi")
+    sizes = usable.where(F.col(id_col).isNotNull()).groupBy(F.col(lang_col).alias("_lang")).agg(F.count("*").alias("_n"))
+    place = F.pmod(F.xxhash64(id_col), F.lit(PLACES))
+    texts = (usable.where(F.col(id_col).isNotNull()).join(F.broadcast(sizes), F.col(lang_col) == F.col("_lang"))
+             .where(place * F.col("_n") < most * PLACES)
              .select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")))
 
     def run(batches):
@@ -72,8 +78,11 @@ def learn_profiles(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
     counts = (texts.mapInArrow(run, "lang string, trigram int, n long").where("trigram != 0")
               .groupBy("lang", "trigram").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(counts["lang"].unique())
-    trigrams = np.sort(counts.groupby("trigram")["n"].sum().sort_index().sort_values(ascending=False, kind="stable")
-                       .index[:TRIGRAMS].to_numpy(np.int64))
+    overall = (counts.groupby("trigram")["n"].sum().sort_index().sort_values(ascending=False, kind="stable")
+               .index[:TRIGRAMS].to_numpy(np.int64))
+    of_each = (counts.sort_values(["n", "trigram"], ascending=[False, True]).groupby("lang").head(TRIGRAMS_OF_EACH)
+               ["trigram"].to_numpy(np.int64))
+    trigrams = np.union1d(overall, of_each)
     table = (counts.pivot(index="lang", columns="trigram", values="n").reindex(index=languages, columns=trigrams)
              .fillna(0).to_numpy(np.float32))
     sums = table @ trigram_vectors(trigrams)
