@@ -197,7 +197,15 @@ def one_of_each_class(docs: DataFrame, words: int = 5, percent: int = 80, id_col
                       text_col: str = "text") -> DataFrame:
     """``docs`` without near duplicates: of each class only the row with the smallest id stays, unchanged.
 
-    Rows without an id stay.  Rows that share an id stay or go together.
+    Rows without an id come last in their class.  Rows equal in id and text are reduced to one; rows that
+    share only their id are judged apart.
     """
-    classes = jaccard_classes(docs, words, percent, id_col, text_col)
-    return docs.join(classes.where(F.col("component_id") < F.col(id_col)).select(id_col), id_col, "left_anti")
+    keyed = docs.withColumn("_row", F.xxhash64(F.col(id_col).isNull(), id_col, F.col(text_col).isNull(), text_col))
+    named = keyed.groupBy("_row").agg(F.min(id_col).alias("id"), F.count("*").alias("n"))
+    classes = jaccard_classes(keyed.select("_row", text_col), words, percent, "_row", text_col)
+    firsts = stored(classes.join(named, "_row").groupBy("component_id")
+                    .agg(F.min(F.struct(F.col("id").isNull(), "id", "_row", "n")).alias("first"))
+                    .select("first._row", F.col("first.n").alias("_copies")), "first-rows")
+    kept = keyed.join(firsts, "_row")
+    return (kept.where("_copies = 1").select(docs.columns)
+            .union(kept.where("_copies > 1").dropDuplicates(["_row"]).select(docs.columns)))
