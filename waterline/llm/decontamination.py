@@ -4,6 +4,7 @@ An item of L characters may differ in one character of every CHARS_PER_EDIT.
 Cut into one piece more than the edits allowed, one piece survives unchanged,
 so documents are searched for all pieces at once; each hit is verified by the
 bit-parallel edit distance of the whole item against the text around it.
+Items under MIN_CHARS must occur unchanged, as whole words.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame, functions as F
 
 CHARS_PER_EDIT = 20
 MIN_CHARS = 30
+#: Words from which a shorter item is searched for; fewer words are found in many texts by chance.
+MIN_WORDS = 4
 BLOCK_CHARS = 4_000_000
 _MARKS = bytes(i if i >= 128 or chr(i).isalnum() else 32 for i in range(256))
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
@@ -48,13 +51,17 @@ def best_match(item: str, text: str) -> tuple[int, int]:
     return best, end
 
 
+def edits_allowed(item: str) -> int:
+    return len(item) // CHARS_PER_EDIT if len(item) >= MIN_CHARS else 0
+
+
 class ItemSearch:
     """Finds the items of one block in texts."""
 
     def __init__(self, items: list[tuple[int, str]]):
         self.items, pieces = items, {}
         for k, (_, item) in enumerate(items):
-            n = len(item) // CHARS_PER_EDIT + 1
+            n = edits_allowed(item) + 1
             cuts = [len(item) * i // n for i in range(n + 1)]
             for a, b in zip(cuts, cuts[1:]):
                 pieces.setdefault(item[a:b], []).append((k, b))
@@ -70,10 +77,12 @@ class ItemSearch:
         for last, places in self.search.iter(text):
             for k, inside in places:
                 item, start = self.items[k][1], last + 1 - inside
-                budget = len(item) // CHARS_PER_EDIT
+                budget = edits_allowed(item)
                 if (k, start) in tried or k in found and found[k][0] == 0:
                     continue
                 tried.add((k, start))
+                if len(item) < MIN_CHARS and f" {item} " != f" {text} "[start:start + len(item) + 2]:
+                    continue
                 if text.startswith(item, max(0, start)) and start >= 0:
                     found[k] = 0, start, start + len(item)
                     continue
@@ -89,7 +98,7 @@ def _blocks(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[list
     block, size = [], 0
     rows = benchmark.where(F.col(text_col).isNotNull()).select(item_col, text_col).orderBy(item_col, text_col)
     for name, text in rows.toLocalIterator():
-        if len(item := plain(text)) >= MIN_CHARS:
+        if len(item := plain(text)) >= MIN_CHARS or item.count(" ") >= MIN_WORDS - 1:
             if block and size + len(item) > BLOCK_CHARS:
                 yield block
                 block, size = [], 0
@@ -112,7 +121,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     """(doc_id, item_id, edits, start, end): each benchmark item found in each document, at its closest match.
 
     Case, ASCII marks and white space don't count.  ``start`` and ``end`` are character positions of the
-    lower-cased text.  Items of under MIN_CHARS characters and null texts match nothing.
+    lower-cased text.  Items under both MIN_CHARS characters and MIN_WORDS words match nothing, nor do null texts.
     """
     spark = docs.sparkSession
     schema = "id long, item_id long, edits int, start long, end long"
