@@ -11,8 +11,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from waterline.llm import (decontamination, html_text, huffman, jaccard_join, language, line_dedup, neighbours, packing,
-                           sharding, toxicity)
+from waterline.llm import (alignment, decontamination, html_text, huffman, jaccard_join, language, line_dedup, neighbours,
+                           packing, sharding, spelling, toxicity, warc)
 from waterline.session import fresh_folder
 
 SHARDS = 24
@@ -86,3 +86,29 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with the lines that repeat earlier ones taken out."""
     return line_dedup.without_repeated_lines(_table(spark, data_dir, "documents"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of all documents, some with a letter left out, and the more frequent word each is a variant of."""
+    words = spelling.word_counts(_table(spark, data_dir, "documents"), drop_one_in=97)
+    return spelling.group_variants(words.where("char_length(word) >= 5 and n >= 3"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers correspond in every document."""
+    return alignment.align_tokens(_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"),
+                                  tokenizer_path("piece_bpe_32k.model"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all web pages to archives and report per page what reading them back gives."""
+    path = fresh_folder(spark, "archive")
+    warc.write_warc(_table(spark, data_dir, "pages"), path)
+
+    def page(column: str) -> Column:
+        return F.regexp_extract(column, r"^urn:page:(-?\d+)$", 1).cast("long")
+
+    return warc.read_warc(spark, path).select(
+        page("record_id").alias("page_id"), "payload_bytes",
+        F.coalesce(F.sha1("payload"), "payload_digest").alias("payload_digest"), "record_type",
+        page("refers_to").alias("refers_to"))
