@@ -42,7 +42,7 @@ def counts():
     return words | {"x" * 300: 4, "x" * 299 + "y": 9, "x" * 301: 20}
 
 
-@pytest.mark.parametrize("cell_words", [20_000, 40])
+@pytest.mark.parametrize("cell_words", [50_000, 40])
 def test_variants_equal_all_pairs(spark, counts, monkeypatch, cell_words):
     monkeypatch.setattr(spelling, "CELL_WORDS", cell_words)
     words = spark.createDataFrame(list(counts.items()), "word string, n long")

@@ -21,7 +21,7 @@ from operator import or_
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from waterline.llm.stored import stored
@@ -32,19 +32,30 @@ LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(ord("A"), ord("Z") + 1
 COUNTED_WORDS = 500_000
 #: Letters share this many counters by the last bits of their code, which only brings words nearer.
 COUNTERS = 32
-#: Words in a box that a task compares with each other at once.
-LEAF_WORDS = 32
+#: Words in a box of a task's own tree.
+LEAF_WORDS = 128
 #: Words of one length that a task gets, about.
-CELL_WORDS = 20_000
+CELL_WORDS = 50_000
 #: Words of one length on which the upper part of its tree is grown.
 SAMPLE_WORDS = 20_000
 
 
 # Words ---------------------------------------------------------------------------
 
+class _Lowered(dict):
+    """Runs of letters in lower case, also as bytes."""
+
+    def __missing__(self, run: str) -> tuple[str, bytes]:
+        if len(self) > COUNTED_WORDS:
+            self.clear()
+        word = run.translate(LOWER)
+        self[run] = word, word.encode()
+        return self[run]
+
+
 def _count_words(drop_one_in: int) -> Callable:
     def run(batches):
-        total: Counter[str] = Counter()
+        lowered, total = _Lowered(), Counter()
 
         def counted():
             return pa.RecordBatch.from_pydict({"word": pa.array(total.keys(), pa.string()),
@@ -52,10 +63,10 @@ def _count_words(drop_one_in: int) -> Callable:
 
         for batch in batches:
             for name, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                for run, n in Counter(LETTER_RUN.findall(text.as_py() or "")).items():
-                    word = run.translate(LOWER)
-                    chance = zlib.crc32(f"{name}:{word}".encode()) if drop_one_in else 1
-                    if drop_one_in and chance % drop_one_in == 0:
+                start = zlib.crc32(f"{name}:".encode())
+                for letters, n in Counter(LETTER_RUN.findall(text.as_py() or "")).items():
+                    word, data = lowered[letters]
+                    if drop_one_in and (chance := zlib.crc32(data, start)) % drop_one_in == 0:
                         at = chance % len(word)
                         word = word[:at] + word[at + 1:]
                     total[word] += n
@@ -89,6 +100,11 @@ def letter_counts(words: list[str]) -> np.ndarray:
     return np.minimum(counts, 255).reshape(-1, COUNTERS).astype(np.int16)
 
 
+def letter_marks(points: np.ndarray) -> np.ndarray:
+    """Letter counts up to two in 64 bits.  As many bits differ between two words as their counts do in sum, or fewer."""
+    return np.packbits(np.hstack((points >= 1, points >= 2)), axis=1).view(np.uint64).ravel()
+
+
 class Tree:
     """A k-d tree over letter counts.  Its leaves are numbered from 0."""
 
@@ -148,44 +164,45 @@ def one_edit_apart(shorter: np.ndarray, longer: np.ndarray) -> np.ndarray:
 
 # Search ---------------------------------------------------------------------------
 
+def _letters(words: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Letter codes and letter counts of words of one length."""
+    texts = words.to_pylist()
+    return np.frombuffer("".join(texts).encode("latin-1"), np.uint8).reshape(len(texts), -1), letter_counts(texts)
+
+
 def _near_words(cell: pa.Table) -> pa.Table:
     """(word, near, near_n) for the words asked about in a cell and the words it holds, and the reverse for longer ones."""
-    held, asked = (cell.filter(pa.compute.equal(cell["held"], flag)) for flag in (True, False))
-    found: list[tuple] = []
-    words, counts = held["word"].to_pylist(), held["n"].to_numpy()
-    if words:
-        points = letter_counts(words)
-        codes = np.frombuffer("".join(words).encode("latin-1"), np.uint8).reshape(len(words), -1)
-        tree = Tree(points, LEAF_WORDS)
-        lengths = pa.compute.utf8_length(asked["word"])
-        for missing in (0, 1):
-            own = asked.filter(pa.compute.equal(lengths, codes.shape[1] - missing))
-            queries, query_counts = own["word"].to_pylist(), own["n"].to_numpy()
-            if not queries:
-                continue
-            places = letter_counts(queries)
-            letters = np.frombuffer("".join(queries).encode("latin-1"), np.uint8).reshape(len(queries), -1)
-            for leaf, rows in tree.boxes_within(places, 2 - missing):
-                inside = tree.leaves[leaf]
-                for part in np.array_split(rows, len(rows) // 4096 + 1):
-                    apart = np.abs(places[part][:, None] - points[inside]).sum(2)
-                    a, b = np.nonzero(apart <= 2 - missing)
-                    a, b = part[a], inside[b]
-                    near = one_edit_apart(letters[a], codes[b])
-                    for i, j in zip(a[near].tolist(), b[near].tolist()):
-                        found.append((queries[i], words[j], counts[j]))
-                        if missing:
-                            found.append((words[j], queries[i], query_counts[i]))
-    word, near, n = zip(*found) if found else ((), (), ())
-    return pa.table({"word": pa.array(word, pa.string()), "near": pa.array(near, pa.string()),
-                     "near_n": pa.array(n, pa.int64())})
+    held, asked = (cell.filter(pc.equal(cell["held"], flag)) for flag in (True, False))
+    parts = [pa.table({"word": pa.array([], pa.string()), "near": pa.array([], pa.string()), "near_n": pa.array([], pa.int64())})]
+    if not len(held):
+        return parts[0]
+    codes, points = _letters(held["word"])
+    tree, marks = Tree(points, LEAF_WORDS), letter_marks(points)
+    for missing in (0, 1):
+        own = asked.filter(pc.equal(pc.utf8_length(asked["word"]), codes.shape[1] - missing))
+        if not len(own):
+            continue
+        letters, places = _letters(own["word"])
+        own_marks, pairs = letter_marks(places), []
+        for leaf, rows in tree.boxes_within(places, 2 - missing):
+            inside = tree.leaves[leaf]
+            for some in np.array_split(rows, len(rows) // 8192 + 1):
+                differing = np.bitwise_count(own_marks[some][:, None] ^ marks[inside])
+                a, b = np.nonzero(differing <= 2 - missing)
+                a, b = some[a], inside[b]
+                near = one_edit_apart(letters[a], codes[b])
+                pairs.append((a[near], b[near]))
+        one, other = (table.take(pa.array(np.concatenate(rows))) for table, rows in zip((own, held), zip(*pairs)))
+        for word, near in ((one, other), (other, one))[:1 + missing]:
+            parts.append(pa.table({"word": word["word"], "near": near["word"], "near_n": near["n"]}))
+    return pa.concat_tables(parts)
 
 
 def _deal(trees: dict[int, Tree]) -> Callable:
     """Rows (size, cell, word, n, held): each word in the cell that holds it and in those it asks."""
     def run(batches):
         for batch in batches:
-            lengths = pa.compute.utf8_length(batch.column(0)).to_numpy(zero_copy_only=False)
+            lengths = pc.utf8_length(batch.column(0)).to_numpy(zero_copy_only=False)
             for size in np.unique(lengths).tolist():
                 own = batch.filter(pa.array(lengths == size))
                 points = letter_counts(own.column(0).to_pylist())
