@@ -60,6 +60,19 @@ def exact_pct(part: Column | str, whole: Column | str, places: int = 1) -> Colum
     return F.round(F.try_divide(part * hundred(), whole), places)
 
 
+def round_quotient(num: Column | str, den: Column | str, places: int, times: int = 1) -> Column:
+    """``times`` x num / den, rounded half away from zero once, as DOUBLE; NULL when den is 0 or NULL.
+
+    Both are decimals or whole numbers.  The quotient is never cut before it is rounded: twice the
+    numerator plus the denominator is divided by twice the denominator in whole numbers.
+    """
+    num, den = (col_(c).cast(DecimalType(26, 4)) for c in (num, den))
+    scaled = F.abs(num) * F.lit(2 * times * 10**places).cast(DecimalType(10, 0))
+    whole = F.abs(den)
+    steps = F.call_function("div", scaled + whole, F.nullif(whole * F.lit(2).cast(DecimalType(1, 0)), F.lit(0)))
+    return F.when((num < 0) != (den < 0), -steps).otherwise(steps).cast("double") / 10**places
+
+
 def index_to(own: Column | str, base: Column | str) -> Column:
     """100 x own / base as a whole number (DOUBLE), rounded half away from zero.
 
@@ -85,6 +98,12 @@ def pct_change(curr: Column | str, prev: Column | str) -> Column:
     return F.try_divide((curr - prev) * hundred(), prev)
 
 
+def rounded_change(curr: Column | str, prev: Column | str, places: int = 1) -> Column:
+    """``pct_change`` of exact values, rounded once."""
+    curr, prev = col_(curr), col_(prev)
+    return round_quotient(curr - prev, prev, places, times=100)
+
+
 def fraction(num: Column | str, den: Column | str) -> Column:
     """num / den in DOUBLE for unrounded ratios; NULL when den is 0 or NULL.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from waterline.functions.numeric import as_double, fraction
 from waterline.operators.fact import program_families, typed_programs
+from waterline.schemas import MONEY
 from waterline.operators.star_sql import with_star
 
 
@@ -78,6 +79,61 @@ def campaign_incremental_revenue(fact: DataFrame, programs: DataFrame, baseline_
                     fraction("incremental_revenue", "rebate_cost").alias("incremental_roi"))
 
 
+def _campaigns_by_family(programs: DataFrame, *first: str) -> DataFrame:
+    """(listed_family, campaigns): the campaigns that list a family, each as a struct that starts with ``first``."""
+    listed = program_families(programs).select("promo_id", F.col("family").alias("listed_family")).distinct()
+    item = F.struct(*first, *[c for c in ("priority", "promo_id", "reward_amount", "start_date", "end_date") if c not in first])
+    return listed.join(programs, "promo_id").groupBy("listed_family").agg(F.sort_array(F.collect_list(item)).alias("campaigns"))
+
+
+def campaign_withdrawal_savings(fact: DataFrame, programs: DataFrame) -> DataFrame:
+    """What dropping each campaign alone would save, as its redeemed lines fall to the next campaign that covers them."""
+    paid = fact.where(F.col("rebate_promo_id").isNotNull()).groupBy(
+        F.col("rebate_promo_id").alias("promo_id"), "family", "transaction_date").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("rebate_amount").alias("cost"))
+    by_family = _campaigns_by_family(programs)
+    day = F.col("transaction_date")
+    others = F.filter("campaigns", lambda c: (c["promo_id"] != F.col("promo_id")) & day.between(c["start_date"], c["end_date"]))
+    moved = paid.join(by_family, paid["family"] == by_family["listed_family"], "left").withColumn("next", F.get(others, 0))
+    per_next = moved.groupBy("promo_id", F.col("next.promo_id").alias("successor")).agg(
+        F.sum("lines").alias("lines"), F.sum("cost").alias("cost"),
+        F.sum(F.col("lines") * F.col("next.reward_amount")).alias("moved_cost"))
+    falls = F.col("successor").isNotNull()
+    totals = per_next.groupBy("promo_id").agg(
+        F.sum("lines").alias("redeemed_lines"), F.sum("cost").alias("rebate_cost"),
+        F.sum(F.when(falls, F.col("lines"))).alias("moved_lines"), F.sum("moved_cost").alias("moved_cost"),
+        F.min(F.when(falls, F.struct((-F.col("lines")).alias("less"), "successor"))).alias("main"))
+    count, money = (lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)), (lambda c: F.coalesce(c, F.lit(0)).cast(MONEY).alias(c))
+    j = programs.select("promo_id", "promo_name").join(totals, "promo_id", "left").select(
+        "promo_id", "promo_name", count("redeemed_lines"), money("rebate_cost"), count("moved_lines"), money("moved_cost"), "main")
+    return j.select(*j.columns[:-1], (F.col("rebate_cost") - F.col("moved_cost")).cast(MONEY).alias("saving"),
+                    F.col("main.successor").alias("main_successor"))
+
+
+def refused_rebate_claims(checked: DataFrame, programs: DataFrame) -> DataFrame:
+    """Redeemed current lines (``checked_lines``) that earn no rebate, each with the reason.
+
+    A valid line is refused if no campaign lists its family, or if all that do were over or had not begun; then the one
+    that missed the line by the fewest days is named (ties: by priority, then id).
+    """
+    claims = checked.where("redeemed")
+    by_family = _campaigns_by_family(programs)
+    day = F.col("transaction_date")
+
+    def missed(c):
+        days = F.greatest(F.datediff(c["start_date"], day), F.datediff(day, c["end_date"]))
+        return F.struct(days.alias("days"), c["priority"].alias("priority"), c["promo_id"].alias("promo_id"),
+                        c["reward_amount"].alias("reward"))
+
+    j = claims.join(by_family, claims["family"] == by_family["listed_family"], "left").withColumn(
+        "closest", F.when(F.col("reason").isNull(), F.array_min(F.transform("campaigns", missed))))
+    reason = F.coalesce("reason", F.when(F.col("closest").isNull(), "no_campaign").when(F.col("closest.days") > 0, "outside_dates"))
+    return j.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
+        "transaction_id", "transaction_date", "distributor_id", "product_id", "reason",
+        F.col("closest.promo_id").alias("closest_promo_id"), F.col("closest.days").alias("days_outside"),
+        F.col("closest.reward").cast(MONEY).alias("missed_reward"))
+
+
 # SQL statement of each result above, for checking on a second engine ----------------
 
 CAMPAIGN_OVERLAP_SHADOWING_SQL = with_star(""", covering AS (
@@ -110,3 +166,28 @@ SELECT promo_id, promo_name, revenue, base_revenue, others / nullif(base_others,
        revenue - base_revenue * (others / nullif(base_others, 0)) AS incremental_revenue, rebate_cost,
        (revenue - base_revenue * (others / nullif(base_others, 0))) / nullif(rebate_cost, 0) AS incremental_roi
 FROM s""")
+
+CAMPAIGN_WITHDRAWAL_SAVINGS_SQL = with_star(""", paid AS (SELECT * FROM fact WHERE rebate_promo_id IS NOT NULL),
+nexts AS (SELECT f.transaction_id, arg_min(r.promo_id, (r.priority, r.promo_id)) AS successor,
+                 arg_min(r.reward_amount, (r.priority, r.promo_id)) AS reward
+          FROM paid f JOIN program_families p ON p.family = f.family JOIN rebate_programs r ON r.promo_id = p.promo_id
+          WHERE r.promo_id <> f.rebate_promo_id AND f.transaction_date BETWEEN r.start_date AND r.end_date GROUP BY ALL),
+moved AS (SELECT f.rebate_promo_id AS promo_id, f.rebate_amount, n.successor, n.reward
+          FROM paid f LEFT JOIN nexts n ON n.transaction_id = f.transaction_id),
+most AS (SELECT promo_id, arg_min(successor, (-lines, successor)) AS main_successor
+         FROM (SELECT promo_id, successor, count(*) AS lines FROM moved WHERE successor IS NOT NULL GROUP BY ALL) GROUP BY promo_id)
+SELECT r.promo_id, r.promo_name, count(m.promo_id) AS redeemed_lines, coalesce(sum(m.rebate_amount), 0) AS rebate_cost,
+       count(m.successor) AS moved_lines, coalesce(sum(m.reward), 0) AS moved_cost,
+       coalesce(sum(m.rebate_amount), 0) - coalesce(sum(m.reward), 0) AS saving, any_value(most.main_successor) AS main_successor
+FROM rebate_programs r LEFT JOIN moved m ON m.promo_id = r.promo_id LEFT JOIN most ON most.promo_id = r.promo_id
+GROUP BY r.promo_id, r.promo_name""")
+
+REFUSED_REBATE_CLAIMS_SQL = with_star(""", claims AS (SELECT * FROM checked WHERE redeemed),
+near AS (SELECT c.transaction_id, min((greatest(r.start_date - c.transaction_date, c.transaction_date - r.end_date), r.priority,
+                                       r.promo_id, r.reward_amount)) AS m
+         FROM claims c JOIN program_families p ON p.family = c.family JOIN rebate_programs r ON r.promo_id = p.promo_id
+         WHERE c.reason IS NULL GROUP BY c.transaction_id)
+SELECT c.transaction_id, c.transaction_date, c.distributor_id, c.product_id,
+       coalesce(c.reason, CASE WHEN n.m IS NULL THEN 'no_campaign' ELSE 'outside_dates' END) AS reason,
+       n.m[3] AS closest_promo_id, n.m[1] AS days_outside, n.m[4] AS missed_reward
+FROM claims c LEFT JOIN near n ON n.transaction_id = c.transaction_id WHERE c.reason IS NOT NULL OR n.m IS NULL OR n.m[1] > 0""")

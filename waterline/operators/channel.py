@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from waterline.functions.numeric import dec, fraction
 from waterline.functions.text import trim_space
 from waterline.operators.findings import contracts_in_force
+from waterline.operators.reports import all_rows
 from waterline.operators.star_sql import with_star
-from waterline.schemas import PRICE
+from waterline.schemas import MONEY, PRICE
 from waterline.session import reliable_checkpoint
 
 VOLUME_UNITS = ["lenses", "boxes"]
@@ -76,6 +77,70 @@ def distributor_price_dispersion(priced: DataFrame) -> DataFrame:
         F.sum(F.when(banded, outside.cast("long"))).alias("outside_lines"))
 
 
+def distributor_mix_gaps(fact: DataFrame) -> DataFrame:
+    """Each distributor's revenue per family and year beside what it would be with the mix of the rest of its tier."""
+    sold = fact.groupBy("year", "distributor_tier", "distributor_id", "family").agg(F.sum("net_revenue").alias("revenue"))
+    tier = Window.partitionBy("year", "distributor_tier")
+    own = sold.groupBy("year", "distributor_tier", "distributor_id").agg(F.sum("revenue").alias("own"))
+    own = own.withColumn("all", F.sum("own").over(tier))
+    families = sold.groupBy("year", "distributor_tier", "family").agg(F.sum("revenue").alias("in_tier"))
+    j = own.join(families, ["year", "distributor_tier"]).join(
+        sold, ["year", "distributor_tier", "distributor_id", "family"], "left").fillna(0, ["revenue"])
+    peers = fraction(F.col("in_tier") - F.col("revenue"), F.col("all") - F.col("own"))
+    expected = peers * F.col("own").cast("double")
+    return j.select("year", "distributor_id", "family", F.col("revenue").cast(MONEY), fraction("revenue", "own").alias("own_share"),
+                    peers.alias("peer_share"), expected.alias("expected_revenue"),
+                    (expected - F.col("revenue").cast("double")).alias("gap"))
+
+
+def distributor_lapse_risk(fact: DataFrame, ahead: int = 90, learned_spans: int = 4, weight: int = 5) -> DataFrame:
+    """The chance that a distributor orders nothing of a family in the next ``ahead`` days, and what it was before the last.
+
+    Pairs are alike if they had about as many order days in the last ``ahead`` days and in the last year.  The
+    chance is the share of alike pairs that lapsed in the ``learned_spans`` spans before, drawn towards
+    the share of all pairs as if ``weight`` more had been seen.  Without earlier spans it is one half.  If the
+    span a year before brought more order days than the learned ones, the chance falls as for random arrivals.
+    """
+    days = fact.groupBy("distributor_id", "family", "transaction_date").agg(F.sum("net_revenue").alias("net"))
+    last_day = F.max("transaction_date").over(all_rows())
+    days = days.groupBy("distributor_id", "family").agg(
+        F.collect_list(F.struct("transaction_date", "net")).alias("days"), F.max("transaction_date").alias("transaction_date"),
+        F.min("transaction_date").alias("first_order")).select(
+        "*", last_day.alias("last_day"), F.min("first_order").over(all_rows()).alias("first_day"))
+
+    def ordered(start, end):
+        return F.filter("days", lambda d: (d["transaction_date"] > start) & (d["transaction_date"] <= end))
+
+    spans = F.explode(F.sequence(F.lit(0), F.greatest(F.lit(1), F.floor(F.datediff("last_day", "first_day") / ahead).cast("int"))))
+    cuts = days.select("*", spans.alias("span")).withColumn("cut", F.date_sub("last_day", F.col("span") * ahead))
+    cuts = cuts.where("first_order <= cut")
+    recent, year = (F.size(ordered(F.date_sub("cut", n), F.col("cut"))) for n in (ahead, 365))
+    alike = F.struct(F.least(recent, F.lit(6)).alias("recent"), F.least(F.floor(F.log2(year + 1)), F.lit(7)).alias("year"))
+    cuts = cuts.select("distributor_id", "family", "span", alike.alias("alike"), recent.alias("before"),
+                       F.size(ordered(F.col("cut"), F.date_add("cut", ahead))).alias("after")).withColumn("lapsed", F.col("after") == 0)
+    learned = cuts.where("span > 0").select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("for_span")).where(
+        F.col("span").between(F.col("for_span") + 1, F.col("for_span") + learned_spans))
+    rates = learned.groupBy("for_span", "alike").agg(F.count("*").alias("n"), F.count_if("lapsed").alias("gone"))
+    growth = fraction(F.sum("after"), F.sum("before"))
+    a_year = F.col("span") == F.col("for_span") + round(365 / ahead)
+    season = fraction(F.sum(F.when(a_year, F.col("after"))), F.sum(F.when(a_year, F.col("before"))))
+    overall = learned.groupBy("for_span").agg(F.avg(F.col("lapsed").cast("int")).alias("overall"),
+                                              F.coalesce(fraction(season, growth), F.lit(1.0)).alias("busier"))
+    asked = cuts.where("span <= 1").withColumnRenamed("span", "for_span").join(rates, ["for_span", "alike"], "left").join(
+        overall, "for_span", "left").withColumn("overall", F.coalesce("overall", F.lit(0.5)))
+    seen, gone = (F.coalesce(c, F.lit(0)) for c in ("n", "gone"))
+    chance = asked.withColumn("chance", F.pow((gone + weight * F.col("overall")) / (seen + weight), F.coalesce("busier", F.lit(1.0))))
+    now, past = F.col("for_span") == 0, F.col("for_span") == 1
+    chances = chance.groupBy("distributor_id", "family").agg(
+        F.max(F.when(now, F.col("chance"))).alias("lapse_probability"), F.max(F.when(past, F.col("lapsed"))).alias("lapsed"),
+        F.max(F.when(past, F.col("chance"))).alias("past_probability"))
+    revenue = F.aggregate(ordered(F.date_sub("last_day", 365), F.col("last_day")), F.lit(0).cast("decimal(28,2)"),
+                          lambda total, d: (total + d["net"]).cast("decimal(28,2)"))
+    return days.select("distributor_id", "family", F.col("transaction_date").alias("last_order"), revenue.cast(MONEY).alias("revenue")) \
+        .join(chances, ["distributor_id", "family"]).select("distributor_id", "family", "last_order", "revenue", "lapse_probability",
+                                                            "lapsed", "past_probability")
+
+
 # SQL statement of each result above, for checking on a second engine ----------------
 
 CONTRACT_VOLUME_ATTAINMENT_SQL = with_star(""", cy AS (
@@ -112,3 +177,14 @@ SELECT distributor_id, family, count(*) AS lines, min(net_price_per_lens) AS min
        round(min(list_price_per_lens * (1 - high)), 4) AS band_min_price, round(max(list_price_per_lens * (1 - low)), 4) AS band_max_price,
        CASE WHEN count(low) > 0 THEN count(*) FILTER (WHERE discount_pct < low OR discount_pct > high) END AS outside_lines
 FROM r GROUP BY distributor_id, family""")
+
+DISTRIBUTOR_MIX_GAPS_SQL = with_star(""", s AS (SELECT year, distributor_tier AS tier, distributor_id, family, sum(net_revenue) AS revenue
+                                FROM fact GROUP BY ALL),
+d AS (SELECT year, tier, distributor_id, sum(revenue) AS own FROM s GROUP BY ALL),
+f AS (SELECT year, tier, family, sum(revenue) AS in_tier FROM s GROUP BY ALL),
+t AS (SELECT year, tier, sum(revenue) AS total FROM s GROUP BY ALL),
+j AS (SELECT d.year, d.distributor_id, f.family, coalesce(s.revenue, 0) AS revenue, CAST(d.own AS DOUBLE) AS own,
+             CAST(f.in_tier - coalesce(s.revenue, 0) AS DOUBLE) / nullif(CAST(t.total - d.own AS DOUBLE), 0) AS peer_share
+      FROM d JOIN f USING (year, tier) JOIN t USING (year, tier) LEFT JOIN s USING (year, tier, distributor_id, family))
+SELECT year, distributor_id, family, revenue, CAST(revenue AS DOUBLE) / nullif(own, 0) AS own_share, peer_share,
+       peer_share * own AS expected_revenue, peer_share * own - CAST(revenue AS DOUBLE) AS gap FROM j""")

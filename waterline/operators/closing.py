@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from waterline.functions.numeric import dec, fraction
 from waterline.functions.text import trim_space
 from waterline.operators.fact import PricingMasters, price_lines
+from waterline.operators.findings import GROWTH_REBATE_SQL
 from waterline.operators.lines import line_state, resolve_state, utc_date, with_rejection_reason
+from waterline.operators.reports import all_rows, quarter_index
 from waterline.operators.star_sql import with_star
 from waterline.schemas import MONEY
+from waterline.session import reliable_checkpoint
 
 
 def closing_date(date: Column, close_days: int = 14) -> Column:
@@ -57,6 +61,117 @@ def restatement(closed: DataFrame, fact: DataFrame) -> DataFrame:
         money(F.when(corrected, new - old), "corrected_revenue"))
 
 
+# Figures as known at every close -----------------------------------------------------------
+
+def amounts_by_close(lines: DataFrame, masters: PricingMasters, close_days: int = 14) -> DataFrame:
+    """What each quarter close made known: (distributor_id, quarter_no, close_no, lines, revenue, rebate).
+
+    The figures of a quarter as known at a close are the sums over all closes up to that one.  A line delivered before
+    one close counts once; one that changed later is taken back there and counts as changed.  Quarters
+    and closes have running numbers.
+    """
+    first = closing_date(F.date_sub(utc_date(F.col("loaded_at")), close_days), close_days)
+    known = lines.withColumn("close", first)
+    changed = known.groupBy("transaction_id").agg(F.collect_set("close").alias("closes")).where(F.size("closes") > 1)
+    known = known.join(changed, "transaction_id", "left")
+    known = known.withColumn("close", F.explode(F.coalesce(
+        F.filter("closes", lambda c: c >= F.col("close")), F.array("close"))))
+    known = known.withColumn("until", F.array_min(F.filter("closes", lambda c: c > F.col("close"))))
+    state = resolve_state(line_state(known, by=("transaction_id", "close", "until")), extra=("close", "until"))
+    checked = with_rejection_reason(state, masters.skus, masters.partners)
+    priced = price_lines(checked.where(F.col("reason").isNull()), masters)
+    steps = F.array(F.struct(F.col("close"), F.lit(1).alias("sign")), F.struct(F.col("until").alias("close"), F.lit(-1).alias("sign")))
+    rows = priced.select("distributor_id", "year", "quarter", "net_revenue", "rebate_amount", F.explode(steps).alias("step"))
+    day = F.date_sub("step.close", close_days + 1)
+    return rows.where("step.close IS NOT NULL").groupBy(
+        "distributor_id", quarter_index(F.col("year"), F.col("quarter")).alias("quarter_no"),
+        quarter_index(F.year(day), F.quarter(day)).alias("close_no")).agg(
+        F.sum("step.sign").alias("lines"), F.sum(F.col("net_revenue") * F.col("step.sign")).cast(MONEY).alias("revenue"),
+        F.sum(F.col("rebate_amount") * F.col("step.sign")).cast(MONEY).alias("rebate"))
+
+
+def _at_every_close(amounts: DataFrame, *keys: str) -> DataFrame:
+    """The figures of every quarter at its own close and all later ones, up to the last."""
+    values = ["lines", "revenue", "rebate"]
+    known = amounts.withColumn("close_no", F.greatest("close_no", "quarter_no")).groupBy(*keys, "quarter_no", "close_no").agg(
+        *[F.sum(v).alias(v) for v in values])
+    grid = known.select(*keys, F.min("quarter_no").over(all_rows()).alias("first_no"),
+                        F.max("close_no").over(all_rows()).alias("last_no")).distinct()
+    grid = grid.select(*keys, F.explode(F.sequence("first_no", "last_no")).alias("quarter_no"), "last_no")
+    grid = grid.select(*keys, "quarter_no", F.explode(F.sequence("quarter_no", "last_no")).alias("close_no"))
+    so_far = Window.partitionBy(*keys, "quarter_no").orderBy("close_no")
+    return grid.join(known, [*keys, "quarter_no", "close_no"], "left").select(
+        *keys, "quarter_no", "close_no", *[F.coalesce(F.sum(v).over(so_far), F.lit(0)).alias(v) for v in values])
+
+
+def _calendar(number: str = "quarter_no") -> list[Column]:
+    return [F.floor(F.col(number) / 4).cast("int").alias("year"), (F.pmod(number, F.lit(4)) + 1).cast("int").alias("quarter")]
+
+
+def open_quarter_nowcast(amounts: DataFrame) -> DataFrame:
+    """Each quarter's figures at its close, what they were expected to become, and what they are now (``amounts_by_close``).
+
+    Late, corrected and cancelled lines change a quarter at the closes after its own.  The change from each close to the
+    next is learned from all earlier quarters that had seen it by then, and applied to the closed figures.
+    """
+    known = reliable_checkpoint(_at_every_close(amounts))
+    quarter = Window.partitionBy("quarter_no").orderBy("close_no")
+    values = ("revenue", "rebate")
+    steps = known.select("close_no", (F.col("close_no") - F.col("quarter_no")).alias("age"), *values,
+                         *[F.lag(v).over(quarter).alias(f"old_{v}") for v in values]).where("age > 0")
+    # A step that ends at one close is known there, together with those of the same age that ended before.
+    seen = Window.partitionBy("age").orderBy("close_no")
+    growth = steps.select("close_no", "age", *[
+        F.coalesce(fraction(F.sum(v).over(seen), F.sum(f"old_{v}").over(seen)), F.lit(1.0)).alias(v) for v in values])
+
+    def grown(value: str) -> Column:
+        return F.aggregate("steps", F.lit(1.0), lambda product, step: product * step[value])
+
+    learned = growth.groupBy("close_no").agg(F.sort_array(F.collect_list(F.struct("age", *values))).alias("steps")).select(
+        F.col("close_no").alias("quarter_no"), *[grown(v).alias(f"{v}_growth") for v in values])
+    closed = known.where("close_no = quarter_no").select("quarter_no", "lines", *[F.col(v).alias(f"closed_{v}") for v in values])
+    current = amounts.groupBy("quarter_no").agg(F.sum("lines").alias("current_lines"), *[F.sum(v).alias(f"current_{v}") for v in values])
+    j = closed.join(current, "quarter_no").join(learned, "quarter_no", "left").where("lines > 0 OR current_lines > 0")
+
+    def estimate(value: str) -> Column:
+        growth = F.coalesce(F.col(f"{value}_growth"), F.lit(1.0))
+        return F.greatest(F.col(f"closed_{value}").cast("double") * growth, F.lit(0.0)).alias(f"estimated_{value}")
+
+    return j.select(*_calendar(), *[F.col(f"closed_{v}").cast(MONEY) for v in values], *map(estimate, values),
+                    *[F.col(f"current_{v}").cast(MONEY) for v in values])
+
+
+def growth_rebates_at_closes(amounts: DataFrame, partners: DataFrame, threshold: str = "1.10", rate: str = "0.01") -> DataFrame:
+    """(distributor_id, year, quarter, earned, paid_to_date): each distributor's growth rebate as known at every quarter's close.
+
+    ``earned`` is for the quarter itself, ``paid_to_date`` for all quarters up to it.  Distributors without lines have zeros.
+    """
+    known = _at_every_close(amounts.select("distributor_id", "quarter_no", "close_no", "lines", "revenue", "rebate"), "distributor_id")
+    before = Window.partitionBy("distributor_id", "close_no").orderBy("quarter_no")
+    revenue = F.when(F.col("lines") > 0, F.col("revenue"))
+    excess = revenue - dec(threshold) * F.lag(revenue).over(before)
+    due = known.select("distributor_id", "quarter_no", "close_no", F.round(
+        F.when(excess > 0, dec(rate) * excess).otherwise(dec("0")), 2).cast(MONEY).alias("due"))
+    own = due.groupBy("distributor_id", "close_no").agg(
+        F.sum(F.when(F.col("quarter_no") == F.col("close_no"), F.col("due"))).alias("earned"), F.sum("due").alias("paid_to_date"))
+    figures = amounts.groupBy("quarter_no").agg(
+        F.sum("lines").alias("now"), F.sum(F.when(F.col("close_no") <= F.col("quarter_no"), F.col("lines"))).alias("closed"))
+    quarters = figures.where("now > 0 OR closed > 0").agg(F.collect_set("quarter_no")).scalar()
+    rows = partners.select("distributor_id", F.explode(quarters).alias("close_no"))
+    none = F.lit(0)
+    return rows.join(own, ["distributor_id", "close_no"], "left").select(
+        "distributor_id", *_calendar("close_no"), F.coalesce("earned", none).cast(MONEY).alias("earned"),
+        F.coalesce("paid_to_date", none).cast(MONEY).alias("paid_to_date"))
+
+
+def settlements(statements: DataFrame) -> DataFrame:
+    """What each statement pays: the amount due to date less what earlier statements paid."""
+    earlier = F.lag("paid_to_date", 1, 0).over(Window.partitionBy("distributor_id").orderBy("year", "quarter"))
+    payable = (F.col("paid_to_date") - earlier).cast(MONEY)
+    return statements.select("distributor_id", "year", "quarter", "earned", (payable - F.col("earned")).cast(MONEY).alias("adjustment"),
+                             payable.alias("payable"), "paid_to_date")
+
+
 # Repair ---------------------------------------------------------------------------
 
 def _known_id(lines: DataFrame, master: DataFrame, name: str) -> DataFrame:
@@ -111,6 +226,25 @@ SELECT coalesce(o.year, n.year) AS year, coalesce(o.quarter, n.quarter) AS quart
 FROM o FULL JOIN n ON n.transaction_id = o.transaction_id AND n.year = o.year AND n.quarter = o.quarter
 GROUP BY 1, 2"""
 
+
+
+def _rebates_sql(year: int, quarter: int) -> str:
+    """All growth rebates over what was loaded before the quarter's close."""
+    close = f"make_timestamptz({year + quarter // 4}, {quarter % 4 * 3 + 1}, 15, 0, 0, 0, 'UTC')"
+    chain = GROWTH_REBATE_SQL.replace("FROM txn_lines", f"FROM (SELECT * FROM txn_lines WHERE loaded_at < {close})")
+    return f"SELECT *, {year * 4 + quarter - 1} AS close_no FROM ({chain}) WHERE year * 4 + quarter - 1 <= {year * 4 + quarter - 1}"
+
+
+GROWTH_REBATE_SETTLEMENT_SQL = f"""
+WITH e AS ({' UNION ALL '.join(_rebates_sql(y, q) for y, q in _QUARTERS)}),
+q AS (SELECT year, quarter, year * 4 + quarter - 1 AS close_no FROM ({QUARTER_CLOSE_RESTATEMENT_SQL})),
+s AS (SELECT p.distributor_id, q.year, q.quarter, q.close_no,
+             CAST(coalesce(sum(e.growth_rebate) FILTER (WHERE e.year * 4 + e.quarter - 1 = q.close_no), 0) AS DECIMAL(18,2)) AS earned,
+             CAST(coalesce(sum(e.growth_rebate), 0) AS DECIMAL(18,2)) AS paid_to_date
+      FROM channel_partners p CROSS JOIN q LEFT JOIN e ON e.distributor_id = p.distributor_id AND e.close_no = q.close_no GROUP BY ALL),
+t AS (SELECT *, paid_to_date - lag(paid_to_date, 1, 0) OVER (PARTITION BY distributor_id ORDER BY close_no) AS payable FROM s)
+SELECT distributor_id, year, quarter, earned, payable - earned AS adjustment, payable, paid_to_date FROM t"""
+
 # The repaired feed is built as a new feed of one version per line.
 QUARANTINE_REPAIR_REPLAY_SQL = with_star(""", plain_sku AS (
     SELECT lower(trim(product_id, E' \\t\\n\\r')) AS k, min(product_id) AS id FROM sku_master GROUP BY 1 HAVING count(*) = 1),

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from waterline.functions.numeric import as_double, dec, hundred, mean, pct_change, ratio, round_to
+from waterline.functions.numeric import (as_double, dec, hundred, mean, pct_change, ratio, round_quotient, round_to,
+                                         rounded_change)
 from waterline.functions.rules import month_abbreviation
 from waterline.operators.analysis import (distributor_scorecard, distributor_scorecard_exact, family_analysis_exact,
                                           promotion_summary_exact)
@@ -70,12 +71,12 @@ def headline_kpis_from_quarters(quarters: DataFrame) -> DataFrame:
 
     return g.select(
         F.col("year").cast("int"), F.col("L.label").alias("last_quarter"), F.col("L.revenue").alias("last_revenue"),
-        round_to(pct_change(d(F.col("L.revenue")), d(F.col("L.p_rev"))), 1).alias("revenue_change_pct"),
+        rounded_change(d(F.col("L.revenue")), d(F.col("L.p_rev"))).alias("revenue_change_pct"),
         as_double("L.asp_exact").alias("last_asp"),
-        round_to(pct_change(F.col("L.asp_exact"), F.col("f_asp")), 1).alias("asp_change_vs_first_pct"),
+        rounded_change("L.asp_exact", "f_asp").alias("asp_change_vs_first_pct"),
         F.col("L.rebate").alias("last_rebate"),
-        round_to(pct_change(d(F.col("L.rebate")), d(F.col("L.p_reb"))), 0).alias("rebate_change_pct"),
-        round_to(ratio(d(F.col("L.rebate")) * hundred(), d(F.col("L.revenue"))), 0).alias("rebate_share_pct"),
+        rounded_change(d(F.col("L.rebate")), d(F.col("L.p_reb")), 0).alias("rebate_change_pct"),
+        round_quotient(d(F.col("L.rebate")), d(F.col("L.revenue")), 0, times=100).alias("rebate_share_pct"),
         F.col("year_revenue").cast("long"), F.col("year_lines").cast("long"), F.col("year_lenses").cast("long"))
 
 

@@ -6,9 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from waterline.functions.lookup import effective_dated, first_covering, month_key
+from waterline.functions.numeric import fraction
+from waterline.operators.fact import factor_candidates
 from waterline.operators.reports import all_rows, previous_period, quarter_index
 from waterline.operators.star_sql import with_star
 from waterline.schemas import MONEY
+from waterline.session import reliable_checkpoint
 
 
 def _at_earlier_price(prev_net: str, prev_units: str, units: str) -> Column:
@@ -88,7 +92,54 @@ def family_volume_forecast(fact: DataFrame, held_back: int = 3, ahead: int = 3,
                        F.coalesce(forecast, F.lit(0.0)).alias("forecast_volume"))
 
 
-# SQL statement of the bridge, for checking on a second engine ------------------------
+def list_price_changes(factors: DataFrame) -> DataFrame:
+    """(change_date, list_change, next_change): each day on which the list-price factor differs from the day before."""
+    edges = factors.select(F.explode(F.array("valid_from", F.date_add("valid_to", 1))).alias("change_date")).distinct()
+    days = edges.select("change_date", F.explode(F.array(F.date_sub("change_date", 1), "change_date")).alias("day"))
+    known = days.join(factor_candidates(factors), month_key(F.col("day")) == F.col("_month"), "left")
+    known = known.withColumn("factor", F.coalesce(first_covering(F.col("candidates"), F.col("day"))["factor"].cast("double"), F.lit(1.0)))
+    sides = known.groupBy("change_date").agg(F.min_by("factor", "day").alias("old"), F.max_by("factor", "day").alias("new"))
+    order = Window.orderBy("change_date")
+    return sides.where("old != new").select(
+        "change_date", (fraction("new", "old") - 1).alias("list_change"), F.lag("change_date").over(order).alias("previous_change"),
+        F.lead("change_date").over(order).alias("next_change"))
+
+
+def price_change_passthrough(fact: DataFrame, factors: DataFrame, base_days: int = 90, period_days: int = 30,
+                             full: float = 0.9) -> DataFrame:
+    """How much of each list-price change reached net prices per tier, in periods of ``period_days`` since the change.
+
+    The products a tier bought in the ``base_days`` before the change are priced at what they then cost.
+    ``full_after_days`` tells when the pass-through first reached ``full``.
+    """
+    daily = reliable_checkpoint(fact.groupBy("transaction_date", "distributor_tier", "product_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("net_revenue").alias("net"), F.sum("total_lenses").alias("lenses")))
+    last_day = daily.agg(F.max("transaction_date")).scalar()
+    spans = list_price_changes(factors).select(
+        "change_date", "list_change", F.greatest(F.date_sub("change_date", base_days), "previous_change").alias("first_day"),
+        F.coalesce(F.date_sub("next_change", 1), F.greatest(last_day, "change_date")).alias("last_day"))
+    by_month = effective_dated(spans, keys=[], start="first_day", end="last_day", payload=["change_date", "list_change"])
+    day = F.col("transaction_date")
+    sold = daily.join(by_month, month_key(day) == F.col("_month")).select(
+        "*", F.explode(F.filter("candidates", lambda c: day.between(c["_from"], c["_to"]))).alias("change"))
+    since = F.datediff(day, F.col("change.change_date"))
+    period = F.when(since >= 0, F.floor(since / period_days) + 1).otherwise(0).cast("int")
+    sold = sold.groupBy("change.change_date", "change.list_change", "distributor_tier", "product_id", period.alias("period")).agg(
+        *[F.sum(c).alias(c) for c in ("lines", "net", "lenses")])
+    product = Window.partitionBy("change_date", "distributor_tier", "product_id")
+    before = F.col("period") == 0
+    sold = sold.select("*", fraction(F.sum(F.when(before, F.col("net"))).over(product),
+                                     F.sum(F.when(before, F.col("lenses"))).over(product)).alias("base_price"))
+    periods = sold.where(~before & F.col("base_price").isNotNull()).groupBy(
+        "change_date", "distributor_tier", "period", "list_change").agg(
+        F.sum("lines").alias("lines"), (fraction(F.sum("net"), F.sum(F.col("lenses") * F.col("base_price"))) - 1).alias("net_change"))
+    passed = periods.withColumn("passthrough", fraction("net_change", "list_change"))
+    reached = F.min(F.when(F.col("passthrough") >= full, F.col("period"))).over(Window.partitionBy("change_date", "distributor_tier"))
+    return passed.select("change_date", "distributor_tier", "period", "lines", "list_change", "net_change", "passthrough",
+                         ((reached - 1) * period_days).cast("int").alias("full_after_days"))
+
+
+# SQL statements of the bridge and the pass-through, for checking on a second engine ------------------------
 
 REVENUE_CHANGE_BRIDGE_SQL = with_star(""", p AS (
     SELECT family, product_id, year, quarter, year * 4 + quarter AS qi, sum(net_revenue) AS net, sum(total_lenses) AS units
@@ -102,3 +153,24 @@ b AS (SELECT n.family, n.year, n.quarter, o.net AS prev_revenue, n.net AS revenu
       FROM fam n JOIN fam o ON o.family = n.family AND o.qi = n.qi - 1
       LEFT JOIN price e ON e.family = n.family AND e.qi = n.qi)
 SELECT *, change - volume_effect - price_effect AS mix_effect FROM b""")
+
+
+PRICE_CHANGE_PASSTHROUGH_SQL = with_star(""", days AS (SELECT unnest(generate_series(DATE '2020-01-01', DATE '2032-01-01', INTERVAL 1 DAY))::DATE AS day),
+daily AS (SELECT day, coalesce((SELECT CAST(arg_max(factor, (valid_from, factor_id)) AS DOUBLE) FROM price_factors
+                                WHERE day BETWEEN valid_from AND valid_to), 1) AS factor FROM days),
+steps AS (SELECT day, factor / lag(factor) OVER (ORDER BY day) - 1 AS list_change FROM daily),
+changes AS (SELECT day AS change_date, list_change, lag(day) OVER (ORDER BY day) AS before, lead(day) OVER (ORDER BY day) AS after
+            FROM steps WHERE list_change <> 0),
+base AS (SELECT c.change_date, f.distributor_tier, f.product_id, CAST(sum(net_revenue) AS DOUBLE) / sum(total_lenses) AS price
+         FROM changes c JOIN fact f ON f.transaction_date >= greatest(c.change_date - 90, coalesce(c.before, DATE '1900-01-01'))
+                                   AND f.transaction_date < c.change_date GROUP BY ALL),
+p AS (SELECT c.change_date, f.distributor_tier, CAST((f.transaction_date - c.change_date) // 30 + 1 AS INTEGER) AS period,
+             count(*) AS lines, any_value(c.list_change) AS list_change,
+             CAST(sum(f.net_revenue) AS DOUBLE) / sum(f.total_lenses * b.price) - 1 AS net_change
+      FROM changes c JOIN fact f ON f.transaction_date >= c.change_date AND f.transaction_date < coalesce(c.after, DATE '9999-01-01')
+      JOIN base b ON b.change_date = c.change_date AND b.distributor_tier = f.distributor_tier AND b.product_id = f.product_id
+      GROUP BY ALL)
+SELECT *, net_change / list_change AS passthrough,
+       CAST((min(period) FILTER (WHERE net_change / list_change >= 0.9) OVER (PARTITION BY change_date, distributor_tier) - 1) * 30 AS INTEGER)
+           AS full_after_days
+FROM p""")

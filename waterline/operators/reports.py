@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from waterline.functions.numeric import as_double, dec, exact_pct, index_to, mean, pct, pct_change, ratio, round_to
+from waterline.functions.numeric import (as_double, dec, exact_pct, index_to, mean, pct, ratio, round_quotient, round_to,
+                                         rounded_change)
 from waterline.functions.rules import concentration_level, price_position, recommendation
 from waterline.operators.star_sql import BENCHMARK_CTE, LATEST_CONTRACT_CTE, with_star
 
@@ -134,16 +135,18 @@ def pricing_recommendations(fact: DataFrame, rivals: DataFrame, uplift: str = "0
         F.sum("total_lenses").alias("volume"), F.sum("net_revenue").alias("net"))
     b = segment_benchmark(rivals, 4).select(*SEGMENT, "benchmark")
     per_product = g.join(b, SEGMENT, "left").groupBy("product_name", "family").agg(
+        F.sum("s_net").alias("s_net"), F.sum("n_net").alias("n_net"), F.sum("s_m").alias("s_m"), F.sum("n_m").alias("n_m"),
         ratio(F.sum("s_net"), F.sum("n_net")).alias("avg_net"),
         ratio(F.sum("s_m"), F.sum("n_m")).alias("avg_margin"),
         F.sum("volume").alias("volume"), F.sum("net").alias("net"),
         F.max("benchmark").alias("benchmark"))
+    at_benchmark = F.col("benchmark").cast("decimal(12,4)") * F.col("n_net").cast("decimal(14,0)")
     return per_product.select(
         "product_name", "family",
-        round_to("avg_net", 4).alias("current_avg_net"),
+        round_quotient("s_net", "n_net", 4).alias("current_avg_net"),
         as_double("benchmark").alias("avg_competitor_price"),
-        pct(ratio(F.col("benchmark") - F.col("avg_net"), "benchmark")).alias("gap_to_competitor_pct"),
-        pct("avg_margin").alias("current_margin_pct"),
+        round_quotient(at_benchmark - F.col("s_net"), at_benchmark, 1, times=100).alias("gap_to_competitor_pct"),
+        round_quotient("s_m", "n_m", 1, times=100).alias("current_margin_pct"),
         F.col("volume").cast("long").alias("annual_volume"),
         round_to(F.col("net") * dec(uplift), 0).alias("est_revenue_from_2pct_increase"),
         recommendation("avg_net", "avg_margin", "benchmark").alias("recommendation"))
@@ -215,9 +218,9 @@ def promotion_roi(fact: DataFrame, programs: DataFrame) -> DataFrame:
         as_double(exact_pct("redeemed", "txns")).alias("redemption_rate_pct"),
         round_to("net", 0).alias("total_net_revenue"),
         round_to("cost", 0).alias("total_rebate_cost"),
-        round_to(ratio("net", "cost"), 1).alias("revenue_to_rebate_ratio"),
+        round_quotient("net", "cost", 1).alias("revenue_to_rebate_ratio"),
         round_to("margin", 0).alias("gross_margin_after_cogs"),
-        round_to(ratio(F.col("margin") - F.col("cost"), "cost"), 1).alias("net_promo_roi"))
+        round_quotient(F.col("margin") - F.col("cost"), "cost", 1).alias("net_promo_roi"))
 
 
 # Discount depth ---------------------------------------------------------------
@@ -261,7 +264,7 @@ def family_qoq_growth(fact: DataFrame) -> DataFrame:
     g = fact.groupBy("family", "year", "quarter").agg(
         F.sum("net_revenue").alias("net"), F.sum("total_lenses").alias("volume"))
     g = g.select("family", "year", "quarter", quarter_index(F.col("year"), F.col("quarter")).alias("qi"),
-                 F.round("net", 0).alias("revenue"), F.round(ratio("net", "volume"), 4).alias("asp"), "volume")
+                 F.round("net", 0).alias("revenue"), round_quotient("net", "volume", 4).cast("decimal(18,4)").alias("asp"), "volume")
     g = g.select("*", previous_period("revenue", "qi", "family").alias("prev_revenue"),
                  previous_period("asp", "qi", "family").alias("prev_asp"),
                  previous_period("volume", "qi", "family").alias("prev_volume"),
@@ -269,12 +272,11 @@ def family_qoq_growth(fact: DataFrame) -> DataFrame:
     return g.where(F.col("qi") > F.col("first_qi")).select(
         "family", "year", F.col("quarter").alias("current_quarter"),
         as_double("revenue").alias("curr_revenue"), as_double("prev_revenue").alias("prev_revenue"),
-        round_to(pct_change("revenue", "prev_revenue"), 1).alias("revenue_growth_pct"),
+        rounded_change("revenue", "prev_revenue").alias("revenue_growth_pct"),
         as_double("asp").alias("curr_asp"), as_double("prev_asp").alias("prev_asp"),
-        round_to(pct_change("asp", "prev_asp"), 1).alias("asp_change_pct"),
+        rounded_change("asp", "prev_asp").alias("asp_change_pct"),
         F.col("volume").cast("long").alias("curr_volume"),
-        round_to(pct_change(F.col("volume").cast("decimal(20,0)"), F.col("prev_volume").cast("decimal(20,0)")), 1)
-        .alias("volume_growth_pct"))
+        rounded_change("volume", "prev_volume").alias("volume_growth_pct"))
 
 
 def family_deep_dive(fact: DataFrame, family: str = "Halcyon") -> DataFrame:

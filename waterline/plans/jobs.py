@@ -13,13 +13,15 @@ from waterline.operators import analysis, closing, dashboard, fact as fact_ops,
 from waterline.operators.fact import FactBuild, fact_from_priced, prepare_masters, price_lines, checked_lines
 from waterline.operators.lines import CURRENT_COLUMNS, line_validation_quarantine, utc_date
 from waterline.operators.summaries import row_counts, table_profile, validation_summary
-from waterline.plans.store import path_exists
+from waterline.plans.frozen import FrozenQuarters
 from waterline.schemas import FEED, MASTER_SCHEMAS
 from waterline.session import reliable_checkpoint
 from waterline.sources import files
 from waterline.sources.tables import Masters, read_lines, read_masters
 
 CLOSED_LINES = "transaction_id string, net_revenue decimal(18,2), rebate_amount decimal(18,2), closes date, year int, quarter int"
+STATEMENTS = ("distributor_id string, year int, quarter int, earned decimal(18,2), adjustment decimal(18,2), "
+              "payable decimal(18,2), paid_to_date decimal(18,2)")
 
 
 def build_fact_checkpointed(lines: DataFrame, masters: Masters) -> FactBuild:
@@ -213,24 +215,46 @@ def rebuild_fact_year(spark: SparkSession, data_dir: str, star_root: str, year:
     return files.read_fact(spark, f"{root}/fact")
 
 
+def passed_quarters(lines: DataFrame, close_days: int = 14) -> DataFrame:
+    """(year, quarter) of all order lines whose close the feed has passed."""
+    date = F.col("transaction_date")
+    dated = lines.groupBy(F.year(date).alias("year"), F.quarter(date).alias("quarter"),
+                          closing.closing_date(date, close_days).alias("closes")).agg(F.max("loaded_at").alias("latest"))
+    latest = utc_date(F.max("latest").over(reports.all_rows()))
+    return dated.select("year", "quarter", (F.col("closes") <= latest).alias("passed")).where("passed").drop("passed")
+
+
 def close_quarters(spark: SparkSession, data_dir: str, root: str, close_days: int = 14) -> DataFrame:
     """Freeze the lines of every quarter whose close the feed has passed, then restate all quarters.
 
-    Frozen lines lie in ``root/closed``.  A quarter found there is never computed
+    Frozen lines lie in ``root/closed``.  A quarter closed there is never computed
     again, so later feeds and corrected masters leave its closed figures as they
     were.  A quarter still open counts with the lines delivered so far.
     """
     lines, masters = read_lines(spark, data_dir), read_masters(spark, data_dir)
-    path = f"{root.rstrip('/')}/closed"
-    closed = closing.closed_lines(lines, prepare_masters(masters), close_days)
-    if path_exists(spark, path):
-        frozen = spark.read.schema(CLOSED_LINES).parquet(path).select("year", "quarter").distinct()
-        closed = closed.join(frozen, ["year", "quarter"], "left_anti")
-    closed = reliable_checkpoint(closed)
-    passed = F.col("closes") <= F.lit(lines.agg(utc_date(F.max("loaded_at"))).first()[0])
-    closed.where(passed).write.mode("append").partitionBy("year", "quarter").parquet(path)
-    known = spark.read.schema(CLOSED_LINES).parquet(path).unionByName(closed.where(~passed))
-    return closing.restatement(known, fact_ops.build_fact(lines, masters).fact)
+    frozen = FrozenQuarters(spark, f"{root.rstrip('/')}/closed", CLOSED_LINES)
+    known = reliable_checkpoint(frozen.still_open(closing.closed_lines(lines, prepare_masters(masters), close_days)))
+    passed = reliable_checkpoint(frozen.still_open(passed_quarters(lines, close_days)))
+    frozen.freeze(known.join(passed, ["year", "quarter"], "left_semi").select(*frozen.rows().columns), passed)
+    return closing.restatement(frozen.rows().unionByName(frozen.still_open(known)), fact_ops.build_fact(lines, masters).fact)
+
+
+def settle_growth_rebates(spark: SparkSession, data_dir: str, root: str, close_days: int = 14) -> DataFrame:
+    """State every distributor's growth rebate at each quarter close, and settle what changed in earlier quarters.
+
+    Statements of passed quarters lie in ``root/statements`` and stay as they were issued; the next
+    statement settles against what they paid.  A quarter still open is stated from the lines delivered so far.
+    """
+    lines, masters = read_lines(spark, data_dir), read_masters(spark, data_dir)
+    issued = FrozenQuarters(spark, f"{root.rstrip('/')}/statements", STATEMENTS)
+    amounts = reliable_checkpoint(closing.amounts_by_close(lines, prepare_masters(masters), close_days))
+    due = issued.still_open(closing.growth_rebates_at_closes(amounts, masters.channel_partners))
+    earlier = issued.rows()
+    new = reliable_checkpoint(issued.still_open(closing.settlements(
+        earlier.select(*due.columns).unionByName(due)))).select(*earlier.columns)
+    passed = reliable_checkpoint(issued.still_open(passed_quarters(lines, close_days)))
+    issued.freeze(new.join(passed, ["year", "quarter"], "left_semi").select(*earlier.columns), passed)
+    return issued.rows().unionByName(issued.still_open(new))
 
 
 def repair_quarantine(spark: SparkSession, data_dir: str, root: str) -> DataFrame:

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waterline.operators import analysis, campaigns, channel, dashboard, estimates, fact as fact_ops, findings, growth
+from waterline.operators import analysis, campaigns, channel, closing, dashboard, estimates, fact as fact_ops, findings, growth
 from waterline.operators import lines as line_ops, reports, summaries
 from waterline.operators.fact import build_fact
 from waterline.plans import jobs
 from waterline.schemas import FACT
-from waterline.session import fresh_folder
+from waterline.session import fresh_folder, reliable_checkpoint
 from waterline.sources import files
 from waterline.sources.tables import Masters, read_lines, read_masters, read_table
 from waterline.streaming import feed as streams
@@ -380,6 +380,42 @@ def family_volume_forecast(spark, data_dir):
     return growth.family_volume_forecast(_fact(spark, data_dir)[0])
 
 
+def revenue_subtotals(spark, data_dir):
+    return summaries.revenue_subtotals(_fact(spark, data_dir)[0])
+
+
+def price_change_passthrough(spark, data_dir):
+    fact, m = _fact(spark, data_dir)
+    return growth.price_change_passthrough(fact, m.price_factors)
+
+
+def campaign_withdrawal_savings(spark, data_dir):
+    fact, m = _fact(spark, data_dir)
+    return campaigns.campaign_withdrawal_savings(fact, m.rebate_programs)
+
+
+def refused_rebate_claims(spark, data_dir):
+    lines, m = _inputs(spark, data_dir)
+    return campaigns.refused_rebate_claims(fact_ops.checked_lines(lines, fact_ops.prepare_masters(m)), m.rebate_programs)
+
+
+def distributor_mix_gaps(spark, data_dir):
+    return channel.distributor_mix_gaps(_fact(spark, data_dir)[0])
+
+
+def distributor_lapse_risk(spark, data_dir):
+    return channel.distributor_lapse_risk(_fact(spark, data_dir)[0])
+
+
+def open_quarter_nowcast(spark, data_dir):
+    lines, m = _inputs(spark, data_dir)
+    return closing.open_quarter_nowcast(reliable_checkpoint(closing.amounts_by_close(lines, fact_ops.prepare_masters(m))))
+
+
+def growth_rebate_settlement(spark, data_dir):
+    return jobs.settle_growth_rebates(spark, data_dir, fresh_folder(spark, "settlement"))
+
+
 def quarter_close_restatement(spark, data_dir):
     return jobs.close_quarters(spark, data_dir, fresh_folder(spark, "close"))
 
