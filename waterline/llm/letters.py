@@ -10,11 +10,13 @@ import pyarrow as pa
 
 SPACE, MARK = 0, 255
 SLICE_CHARS = 500_000
+#: No letter has this code point or a higher one.
+LETTERS_END = 0x33480
 
 
 def letter_table(code: Callable[[str], int]) -> np.ndarray:
-    """Codes of the characters up to U+FFFF: SPACE for white space, MARK for other non-letters, else ``code``."""
-    chars = map(chr, range(0x10000))
+    """Codes of all characters below LETTERS_END and one more for those above: SPACE for white space, MARK for other non-letters, else ``code``."""
+    chars = map(chr, range(LETTERS_END + 1))
     return np.array([SPACE if c.isspace() else code(c.lower()[0]) if c.isalpha() else MARK for c in chars], np.uint8)
 
 
@@ -28,7 +30,7 @@ def coded(texts: list[str], table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The codes of all texts with SPACE around each, and where each text starts (with the end appended)."""
     points = np.frombuffer(("\n" + "\n".join(texts) + "\n").encode("utf-32-le", "replace"), np.uint32)
     starts = np.cumsum([1, *[len(text) + 1 for text in texts]])
-    return table[np.minimum(points, 0xFFFF)], starts
+    return table[np.minimum(points, LETTERS_END)], starts
 
 
 def text_slices(column: pa.Array) -> Iterator[tuple[int, list[str]]]:
