@@ -10,11 +10,13 @@ once across stops and restarts.
 * fact ingest: each micro-batch is upserted into a ``FactStore``;
 * monthly KPIs and campaign accrual: after the upsert, the touched fact
   quarters are re-aggregated and their rows replaced;
-* late-line alerts: per-id first arrival is kept in a bucketed table;
-  one alert row per late id is kept in the same bucket layout;
-* arrival monitor: the batch's rows (id, load time, source, status) are
-  stored per load day and batch id; touched days are re-aggregated into
-  hourly windows.
+* late-line alerts: each micro-batch adds what it saw of every id, and only the
+  alerts that it raises, corrects or withdraws;
+* arrival monitor: each micro-batch adds its counts per hour and id, and the
+  hourly windows that it opens, closes or corrects.
+
+The last two write every micro-batch to a folder of its own, which a replay
+replaces, so a stop at any point loses and repeats nothing.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from waterline.operators.findings import growth_rebate
 from waterline.operators.lines import late_line_audit, utc_date
 from waterline.operators.reports import count_if
 from waterline.operators.star_sql import with_star
-from waterline.plans.store import FACT_PARTS, FactStore, Refresh, bucket_of, is_directory, path_exists, replace_parts
+from waterline.plans.store import FACT_PARTS, FactStore, Refresh, is_directory, path_exists, replace_parts
 from waterline.schemas import TXN_LINES
 from waterline.session import reliable_checkpoint
 from waterline.sources.tables import read_masters, table_path
@@ -166,78 +168,125 @@ def growth_rebate_from_stream(spark: SparkSession, data_dir: str, root: str, sou
                                            "growth_rebate")
 
 
+# Tables that grow by micro-batch -----------------------------------------------------------
+
+def _add_batch(rows: DataFrame, path: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
+    """Write a micro-batch's rows to its own folder; writing it again replaces them."""
+    rows.write.mode("overwrite").partitionBy(*by).parquet(f"{path}/batch={batch_id}")
+
+
+def _batches(spark: SparkSession, path: str, before: int, schema: str) -> DataFrame:
+    """The rows of all micro-batches before the given one, with the number of each as ``batch``."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).where(F.col("batch") < before)
+
+
+def _latest(rows: DataFrame, key: str) -> DataFrame:
+    """Of each key the row of the last micro-batch that has one."""
+    newest = rows.groupBy(key).agg(F.max_by(F.struct(*rows.columns), "batch").alias("row"))
+    return newest.select("row.*")
+
+
+ALL_BATCHES = 2**62
+
 # Late-line alerts -----------------------------------------------------------------------
 
+SEEN = "transaction_id string, transaction_date date, loaded_at timestamp, batch long"
+ALERTS = ("transaction_id string, transaction_date date, first_loaded_at timestamp, lag_days int, year int, month int, "
+          "raised boolean, batch long")
+
 def late_line_alerts_from_stream(spark: SparkSession, data_dir: str, root: str, source: str | None = None,
-                                 max_files_per_trigger: int | None = None, buckets: int = 16,
-                                 max_lag_days: int = 14) -> DataFrame:
-    """One alert per id whose first version arrived more than ``max_lag_days`` after its business date."""
-    first_path, alert_path = f"{root}/first_seen", f"{root}/alerts"
+                                 max_files_per_trigger: int | None = None, max_lag_days: int = 14) -> DataFrame:
+    """One alert per id whose first version arrived more than ``max_lag_days`` after its business date.
+
+    ``root/alerts`` has each alert once, in the micro-batch that raised it.  If an earlier version of the line turns up
+    later, a further row corrects the alert or withdraws it (``raised`` is false).
+    """
+    seen_path, alert_path = f"{root}/seen", f"{root}/alerts"
+    values = ["transaction_date", "first_loaded_at", "lag_days", "year", "month"]
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        seen = batch.groupBy("transaction_id").agg(F.min("transaction_date").alias("transaction_date"),
-                                                  F.min("loaded_at").alias("first_loaded_at"))
-        seen = reliable_checkpoint(seen.withColumn("bucket", bucket_of(F.col("transaction_id"), buckets)))
-        touched = sorted(r[0] for r in seen.select("bucket").distinct().collect())
-        if not touched:
-            return
-        if path_exists(spark, first_path):
-            old = spark.read.parquet(first_path).where(F.col("bucket").isin(touched))
-            seen = old.unionByName(seen).groupBy("transaction_id", "bucket").agg(
-                F.min("transaction_date").alias("transaction_date"), F.min("first_loaded_at").alias("first_loaded_at"))
-        seen = reliable_checkpoint(seen)
-        as_lines = seen.select("transaction_id", "transaction_date", F.col("first_loaded_at").alias("loaded_at"))
-        alerts = late_line_audit(as_lines, max_lag_days).withColumn("bucket", bucket_of(F.col("transaction_id"),
-                                                                                          buckets))
-        # Alerts first, first-seen state last, so a replay recomputes the same alerts.
-        replace_parts(spark, reliable_checkpoint(alerts), alert_path, ["bucket"], [(b,) for b in touched])
-        replace_parts(spark, seen, first_path, ["bucket"], [(b,) for b in touched])
+        first = batch.groupBy("transaction_id").agg(F.min("transaction_date").alias("transaction_date"),
+                                                   F.min("loaded_at").alias("loaded_at"))
+        _add_batch(first, seen_path, batch_id)
+        seen = _batches(spark, seen_path, batch_id + 1, SEEN)
+        own = seen.where(F.col("batch") == batch_id)
+        old = _latest(_batches(spark, alert_path, batch_id, ALERTS), "transaction_id").where("raised")
+        # Only ids that look late here, or were found late before, can change an alert.
+        open_ids = late_line_audit(own, max_lag_days).select("transaction_id").union(
+            old.join(own, "transaction_id", "left_semi").select("transaction_id")).distinct()
+        now = late_line_audit(seen.join(open_ids, "transaction_id", "left_semi"), max_lag_days)
+        before = old.join(open_ids, "transaction_id", "left_semi").select(
+            "transaction_id", F.struct(*values).alias("old"))
+        both = now.select("transaction_id", F.struct(*values).alias("new")).join(before, "transaction_id", "full")
+        changed = both.where(~F.col("new").eqNullSafe(F.col("old"))).select(
+            "transaction_id", F.coalesce("new", "old").alias("alert"), F.col("new").isNotNull().alias("raised"))
+        _add_batch(changed.select("transaction_id", "alert.*", "raised"), alert_path, batch_id)
 
     run_stream(feed_stream(spark, source or table_path(data_dir, "txn_lines"), max_files_per_trigger), on_batch,
                f"{root}/_progress")
-    if not path_exists(spark, alert_path):
-        return late_line_audit(spark.createDataFrame([], TXN_LINES), max_lag_days)
-    return spark.read.parquet(alert_path).select("transaction_id", "transaction_date", "first_loaded_at",
-                                                 "lag_days", "year", "month")
+    alerts = _latest(_batches(spark, alert_path, ALL_BATCHES, ALERTS), "transaction_id")
+    return alerts.where("raised").select("transaction_id", *values)
 
 
 # Arrival monitor ----------------------------------------------------------------------
 
-def hourly_arrivals(rows: DataFrame) -> DataFrame:
-    """Hourly windows of load time: rows, distinct ids, repeats, rows per source and cancellations."""
-    g = rows.groupBy(F.window("loaded_at", "1 hour").start.alias("window_start")).agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("transaction_id").alias("distinct_ids"),
-        count_if(F.col("source_system") == "EDI").alias("edi_rows"),
-        count_if(F.col("source_system") == "PORTAL").alias("portal_rows"),
-        count_if(F.col("source_system") == "MANUAL").alias("manual_rows"),
+COUNTS = ["rows", "edi_rows", "portal_rows", "manual_rows", "cancel_rows"]
+ARRIVALS = f"window_start timestamp, transaction_id string, {', '.join(f'{c} long' for c in COUNTS)}, batch long, load_day string"
+WINDOWS = ("window_start timestamp, rows long, distinct_ids long, repeat_rows long, edi_rows long, portal_rows long, "
+           "manual_rows long, cancel_rows long, closed boolean, corrected boolean, batch long")
+
+
+def _arrivals_by_id(rows: DataFrame) -> DataFrame:
+    """Arrivals per hour of load time and id."""
+    return rows.groupBy(F.window("loaded_at", "1 hour").start.alias("window_start"), "transaction_id").agg(
+        F.count(F.lit(1)).alias("rows"), *[count_if(F.col("source_system") == name).alias(f"{name.lower()}_rows")
+                                           for name in ("EDI", "PORTAL", "MANUAL")],
         count_if(F.col("line_status") == "CANCELLED").alias("cancel_rows"))
+
+
+def _windows(arrivals: DataFrame) -> DataFrame:
+    totals = arrivals.groupBy("window_start", "transaction_id").agg(*[F.sum(c).alias(c) for c in COUNTS])
+    g = totals.groupBy("window_start").agg(*[F.sum(c).alias(c) for c in COUNTS], F.count("transaction_id").alias("distinct_ids"))
     return g.select("window_start", "rows", "distinct_ids", (F.col("rows") - F.col("distinct_ids")).alias("repeat_rows"),
                     "edi_rows", "portal_rows", "manual_rows", "cancel_rows")
 
 
+def hourly_arrivals(rows: DataFrame) -> DataFrame:
+    """Hourly windows of load time: rows, distinct ids, repeats, rows per source and cancellations."""
+    return _windows(_arrivals_by_id(rows))
+
+
 def arrival_monitor_from_stream(spark: SparkSession, data_dir: str, root: str, source: str | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
-    arrivals_path, monitor_path = f"{root}/arrivals", f"{root}/monitor"
+    """Hourly windows of the feed's arrival, kept current as lines stream in.
+
+    ``root/windows`` has a row for each time a window changed.  A window is ``closed`` once rows of a later hour have
+    come; rows that come for it afterwards open it again, and it is closed with the ``corrected`` counts.
+    """
+    arrivals_path, windows_path = f"{root}/arrivals", f"{root}/windows"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("transaction_id", "loaded_at", "source_system", "line_status",
-                            utc_date(F.col("loaded_at")).cast("string").alias("load_day"),
-                            F.lit(batch_id).alias("batch"))
-        rows = reliable_checkpoint(rows)
-        days = sorted(r[0] for r in rows.select("load_day").distinct().collect())
-        if not days:
-            return
-        replace_parts(spark, rows, arrivals_path, ["load_day", "batch"], [])
-        day_rows = spark.read.parquet(arrivals_path).where(F.col("load_day").isin(days))
-        windows = hourly_arrivals(day_rows).withColumn("load_day", utc_date(F.col("window_start")).cast("string"))
-        replace_parts(spark, reliable_checkpoint(windows), monitor_path, ["load_day"], [(d,) for d in days])
+        own = _arrivals_by_id(batch).withColumn("load_day", utc_date(F.col("window_start")).cast("string"))
+        _add_batch(own, arrivals_path, batch_id, ("load_day",))
+        arrivals = _batches(spark, arrivals_path, batch_id + 1, ARRIVALS)
+        hours = arrivals.where(F.col("batch") == batch_id).select("window_start", "load_day").distinct()
+        touched = reliable_checkpoint(hours)
+        days = [r.load_day for r in touched.select("load_day").distinct().collect()]
+        known = _latest(_batches(spark, windows_path, batch_id, WINDOWS), "window_start")
+        last_hour = touched.select("window_start").union(known.select("window_start")).agg(F.max("window_start")).first()[0]
+        counted = _windows(arrivals.where(F.col("load_day").isin(days)).join(touched, ["window_start", "load_day"], "left_semi"))
+        closed_before = known.where("closed").select("window_start", F.lit(True).alias("corrected"))
+        counted = counted.join(closed_before, "window_start", "left").withColumn("corrected", F.coalesce("corrected", F.lit(False)))
+        waiting = known.where(~F.col("closed")).join(touched, "window_start", "left_anti").select(*counted.columns)
+        closes = F.col("window_start") < F.lit(last_hour)
+        changed = counted.withColumn("closed", closes).unionByName(waiting.withColumn("closed", closes).where("closed"))
+        _add_batch(changed, windows_path, batch_id)
 
     run_stream(feed_stream(spark, source or table_path(data_dir, "txn_lines"), max_files_per_trigger), on_batch,
                f"{root}/_progress")
-    if not path_exists(spark, monitor_path):
-        return hourly_arrivals(spark.createDataFrame([], TXN_LINES))
-    return spark.read.parquet(monitor_path).select("window_start", "rows", "distinct_ids", "repeat_rows", "edi_rows",
-                                                   "portal_rows", "manual_rows", "cancel_rows")
+    return _latest(_batches(spark, windows_path, ALL_BATCHES, WINDOWS), "window_start").drop("closed", "corrected", "batch")
 
 
 # SQL statements of the streamed results once the whole feed is consumed ----------------
