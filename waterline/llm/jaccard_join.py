@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from waterline.llm.linking import linked_classes
-from waterline.llm.stored import possibly_in, stored
+from waterline.llm.stored import free_name, possibly_in, stored
 from waterline.llm.word_hashes import mixed, shingle_sets, slices
 
 FRAGMENT_BITS = 2
@@ -200,12 +200,14 @@ def one_of_each_class(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     Rows without an id come last in their class.  Rows equal in id and text are reduced to one; rows that
     share only their id are judged apart.
     """
-    keyed = docs.withColumn("_row", F.xxhash64(F.col(id_col).isNull(), id_col, F.col(text_col).isNull(), text_col))
-    named = keyed.groupBy("_row").agg(F.min(id_col).alias("id"), F.count("*").alias("n"))
-    classes = jaccard_classes(keyed.select("_row", text_col), words, percent, "_row", text_col)
-    firsts = stored(classes.join(named, "_row").groupBy("component_id")
-                    .agg(F.min(F.struct(F.col("id").isNull(), "id", "_row", "n")).alias("first"))
-                    .select("first._row", F.col("first.n").alias("_copies")), "first-rows")
-    kept = keyed.join(firsts, "_row")
-    return (kept.where("_copies = 1").select(docs.columns)
-            .union(kept.where("_copies > 1").dropDuplicates(["_row"]).select(docs.columns)))
+    row, copies = free_name(docs, "row"), free_name(docs, "copies")
+    keyed = docs.withColumn(row, F.xxhash64(F.col(id_col).isNull(), id_col, F.col(text_col).isNull(), text_col))
+    texts = keyed.select(F.col(row).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    named = texts.groupBy("row").agg(F.min("id").alias("id"), F.count("*").alias("n"))
+    classes = jaccard_classes(texts.select("row", "text"), words, percent, "row", "text")
+    firsts = stored(classes.join(named, "row").groupBy("component_id")
+                    .agg(F.min(F.struct(F.col("id").isNull(), "id", "row", "n")).alias("first"))
+                    .select(F.col("first.row").alias(row), F.col("first.n").alias(copies)), "first-rows")
+    kept = keyed.join(firsts, row)
+    return (kept.where(F.col(copies) == 1).select(docs.columns)
+            .union(kept.where(F.col(copies) > 1).dropDuplicates([row]).select(docs.columns)))

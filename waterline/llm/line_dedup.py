@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from waterline.llm.linking import linked_classes
-from waterline.llm.stored import possibly_in, stored
+from waterline.llm.stored import free_name, possibly_in, stored
 
 MIN_CHARS = 20
 CHARS_PER_EDIT = 20
@@ -148,15 +148,18 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, id_col:
     A line of at least ``min_chars`` characters (outer spaces aside) goes if an equal or nearly equal
     line stands earlier, in the same document or in one of smaller id.  All other text stays as it is.
     Null texts stay null with 0 lines; rows without an id stay whole; repeated rows are treated as one.
+    Columns of ``docs`` named like the added ones stay, and the added ones get an underscore behind their name.
     """
+    name, digest, places = (free_name(docs, c) for c in ("repeated_id", "repeated_text", "places"))
     repeated = repeated_lines(docs, min_chars, id_col, text_col).select(
-        F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("places").alias("_places"))
+        F.col("id").alias(name), F.col("text_hash").alias(digest), F.col("places").alias(places))
     text = F.col(text_col)
-    joined = docs.join(repeated, (F.col(id_col) == F.col("_id")) & (F.xxhash64(text) == F.col("_hash")), "left")
+    joined = docs.join(repeated, (F.col(id_col) == F.col(name)) & (F.xxhash64(text) == F.col(digest)), "left")
     lines = F.split(text, "\n")
-    kept = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("_places", i)), "\n")
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(places))
+    kept = F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
     return joined.select(
-        *[F.when(F.col("_places").isNull(), text).otherwise(kept).alias(c) if c == text_col else F.col(c)
+        *[F.when(F.col(places).isNull(), text).otherwise(kept).alias(c) if c == text_col else F.col(c)
           for c in docs.columns],
-        F.when(text.isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
-        F.coalesce(F.size("_places"), F.lit(0)).cast("long").alias("n_removed"))
+        F.when(text.isNull(), 0).otherwise(F.size(lines)).cast("long").alias(free_name(docs, "n_lines")),
+        F.coalesce(F.size(places), F.lit(0)).cast("long").alias(free_name(docs, "n_removed")))
