@@ -172,6 +172,8 @@ def growth_rebate_from_stream(spark: SparkSession, data_dir: str, root: str, sou
 
 def _add_batch(rows: DataFrame, path: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
     """Write a micro-batch's rows to its own folder; writing it again replaces them."""
+    if by:
+        rows = rows.hint("rebalance", *by)
     rows.write.mode("overwrite").partitionBy(*by).parquet(f"{path}/batch={batch_id}")
 
 
@@ -233,7 +235,7 @@ def late_line_alerts_from_stream(spark: SparkSession, data_dir: str, root: str,
 # Arrival monitor ----------------------------------------------------------------------
 
 COUNTS = ["rows", "edi_rows", "portal_rows", "manual_rows", "cancel_rows"]
-ARRIVALS = f"window_start timestamp, transaction_id string, {', '.join(f'{c} long' for c in COUNTS)}, batch long, load_day string"
+ARRIVALS = f"window_start timestamp, transaction_id string, {', '.join(f'{c} long' for c in COUNTS)}, batch long, load_month string"
 WINDOWS = ("window_start timestamp, rows long, distinct_ids long, repeat_rows long, edi_rows long, portal_rows long, "
            "manual_rows long, cancel_rows long, closed boolean, corrected boolean, batch long")
 
@@ -268,15 +270,16 @@ def arrival_monitor_from_stream(spark: SparkSession, data_dir: str, root: str, s
     arrivals_path, windows_path = f"{root}/arrivals", f"{root}/windows"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        own = _arrivals_by_id(batch).withColumn("load_day", utc_date(F.col("window_start")).cast("string"))
-        _add_batch(own, arrivals_path, batch_id, ("load_day",))
+        month = F.trunc(utc_date(F.col("window_start")), "month").cast("string")
+        own = _arrivals_by_id(batch).withColumn("load_month", month)
+        _add_batch(own, arrivals_path, batch_id, ("load_month",))
         arrivals = _batches(spark, arrivals_path, batch_id + 1, ARRIVALS)
-        hours = arrivals.where(F.col("batch") == batch_id).select("window_start", "load_day").distinct()
+        hours = arrivals.where(F.col("batch") == batch_id).select("window_start", "load_month").distinct()
         touched = reliable_checkpoint(hours)
-        days = [r.load_day for r in touched.select("load_day").distinct().collect()]
+        months = [r.load_month for r in touched.select("load_month").distinct().collect()]
         known = _latest(_batches(spark, windows_path, batch_id, WINDOWS), "window_start")
         last_hour = touched.select("window_start").union(known.select("window_start")).agg(F.max("window_start")).first()[0]
-        counted = _windows(arrivals.where(F.col("load_day").isin(days)).join(touched, ["window_start", "load_day"], "left_semi"))
+        counted = _windows(arrivals.where(F.col("load_month").isin(months)).join(touched, ["window_start", "load_month"], "left_semi"))
         closed_before = known.where("closed").select("window_start", F.lit(True).alias("corrected"))
         counted = counted.join(closed_before, "window_start", "left").withColumn("corrected", F.coalesce("corrected", F.lit(False)))
         waiting = known.where(~F.col("closed")).join(touched, "window_start", "left_anti").select(*counted.columns)
