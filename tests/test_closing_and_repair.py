@@ -5,13 +5,14 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from waterline.operators.closing import repaired_lines
+from waterline.operators.closing import QUARANTINE_REPAIR_REPLAY_SQL, repaired_lines
 from waterline.operators.fact import build_fact
 from waterline.operators.lines import CURRENT_COLUMNS, current_versions
-from waterline.plans import jobs, store
+from waterline.plans import jobs, runs, store
 from waterline.session import fresh_folder
 from waterline.sources.tables import read_lines, read_masters, table_path
 
+from compare import assert_same_rows, duck_connection
 from rows import line, lines_df, partners_df, skus_df
 
 
@@ -99,3 +100,11 @@ def test_only_mistyped_lines_are_repaired(spark):
     assert found["T1"].discount_pct == pytest.approx(0.142)
     assert found["T2"].repairs == ["distributor_id"]
     assert found["T7"].reason == "conflict" and found["T8"].reason == "bad_quantity"
+
+
+@pytest.mark.parametrize("tables", ["odd", "sf0.001"])
+def test_repaired_lines_equal_sql(spark, data_root, tables):
+    data_dir = f"{data_root}/{tables}"
+    repaired = runs.quarantine_repair_replay(spark, data_dir).select(
+        "transaction_id", "repairs", "product_id", "distributor_id", "discount_pct")
+    assert_same_rows(repaired, duck_connection(data_dir).execute(QUARANTINE_REPAIR_REPLAY_SQL))
