@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,11 +12,12 @@ from waterline.operators.closing import QUARANTINE_REPAIR_REPLAY_SQL, repaired_l
 from waterline.operators.fact import build_fact
 from waterline.operators.lines import CURRENT_COLUMNS, current_versions
 from waterline.plans import jobs, runs, store
+from waterline.schemas import MASTER_SCHEMAS
 from waterline.session import fresh_folder
-from waterline.sources.tables import read_lines, read_masters, table_path
+from waterline.sources.tables import Masters, read_lines, read_masters, table_path
 
 from compare import assert_same_rows, duck_connection
-from rows import line, lines_df, partners_df, skus_df
+from rows import line, lines_df, partners_df, skus_df, ts
 
 
 def _rows(df):
@@ -108,3 +112,37 @@ def test_repaired_lines_equal_sql(spark, data_root, tables):
     repaired = runs.quarantine_repair_replay(spark, data_dir).select(
         "transaction_id", "repairs", "product_id", "distributor_id", "discount_pct")
     assert_same_rows(repaired, duck_connection(data_dir).execute(QUARANTINE_REPAIR_REPLAY_SQL))
+
+
+def _files(root: str) -> set[str]:
+    return {str(p.relative_to(root)) for p in Path(root).rglob("*.parquet")}
+
+
+def test_a_small_batch_rewrites_only_what_it_touches(spark, monkeypatch):
+    masters = Masters(**{name: spark.createDataFrame([], schema) for name, schema in MASTER_SCHEMAS.items()})
+    masters = replace(masters, sku_master=skus_df(spark), channel_partners=partners_df(spark))
+    facts = store.FactStore(spark, fresh_folder(spark, "small-batch"), buckets=1)
+    facts.merge(lines_df(spark, [
+        line("T1", date="2025-02-10", loaded=ts("2025-02-11")), line("T2", date="2025-05-10", loaded=ts("2025-05-11")),
+        line("T3", date="2025-05-10", loaded=ts("2025-05-12"), qty=0),
+        line("T4", date="2025-08-10", loaded=ts("2025-08-11"), qty=0)]), masters)
+    before = _files(facts.root)
+    assert facts.merge(lines_df(spark, [line("T2", date="2025-05-10", loaded=ts("2025-08-12"), qty=7)]), masters) == [(2025, 2)]
+    after = _files(facts.root)
+    gone = {name.rsplit("/", 1)[0] for name in before - after}
+    assert gone == {"fact/year=2025/quarter=2"}
+    assert not any(name.startswith("changes/") for name in after)
+    assert {(r.transaction_id, r.quantity_boxes) for r in facts.fact().collect()} == {("T1", 2), ("T2", 7)}
+
+    # Moved to another quarter, rejected, mended: each id stays in one place.
+    facts.merge(lines_df(spark, [line("T1", date="2025-08-01", loaded=ts("2025-09-01")),
+                                 line("T2", date="2025-05-10", loaded=ts("2025-09-01"), status="CANCELLED"),
+                                 line("T3", date="2025-05-10", loaded=ts("2025-09-01"))]), masters)
+    assert {(r.transaction_id, r.quarter) for r in facts.fact().collect()} == {("T1", 3), ("T3", 2)}
+    assert {(r.transaction_id, r.reason) for r in facts.quarantine().collect()} == {("T2", "cancelled"), ("T4", "bad_quantity")}
+
+    # Small files of the state are gathered into one, and no id is forgotten.
+    monkeypatch.setattr(store, "MAX_SMALL_FILES", 1)
+    facts.merge(lines_df(spark, [line("T1", date="2025-08-01", loaded=ts("2025-08-30"), qty=9)]), masters)
+    assert len([name for name in _files(facts.root) if name.startswith("state/")]) == 2
+    assert {(r.transaction_id, r.quantity_boxes) for r in facts.fact().collect()} == {("T1", 2), ("T3", 2)}

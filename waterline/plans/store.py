@@ -2,20 +2,22 @@
 
 Layout under one root folder:
 
-* ``state/``      per-id version state (top/bottom structs, see ``operators.lines``)
-                  plus where the id's fact row lives; partitioned by ``bucket``
-                  (a hash of the id)
+* ``state/``      versions seen per id (top/bottom structs, see ``operators.lines``), partitioned by ``bucket``
+                  (a hash of the id).  A merge only adds what its batch showed; readers combine an id's rows.
 * ``fact/``       the fact, partitioned by ``year`` and ``quarter``
-* ``quarantine/`` rejected current lines, partitioned by ``bucket``
+* ``quarantine/`` rejected current lines, partitioned by ``load_month``
 
-Merging a batch touches only the buckets of its ids and the fact partitions
-its ids were or now are in.  Their new contents are first written to a folder
-under ``changes/``, whose list of touched partitions is written last.  Only a
-change with that list is applied, by overwriting the partitions; a merge that
+The cost of a merge follows its batch: it replaces the fact quarters that its ids
+were or now are in, and the quarantine's months likewise, and leaves all other files
+alone.  Only a bucket of the state that has gathered many small files is written anew.
+
+New contents are first written to a folder under ``changes/``, whose list of touched
+partitions is written last.  Only a change with that list is applied; a merge that
 was stopped while applying is applied again before the next one starts, so no
 stop loses rows.  A partition left without rows is overwritten with an empty table.
+An applied change is deleted by the merge that made it; those of stopped merges stay, marked as applied.
 
-A merge is idempotent: the version state combines with max/min, so replaying
+A merge is idempotent: versions combine with max/min, so replaying
 a batch (after a failure, or a repeated batch) gives the same store.  That is
 what makes the streaming ingest exactly-once on top of ``foreachBatch``.
 """
@@ -31,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waterline.operators.fact import fact_from_priced, prepare_masters, price_lines
-from waterline.operators.lines import line_state, line_validation_quarantine, merge_line_state, resolve_state, \
+from waterline.operators.lines import line_state, line_validation_quarantine, merge_line_state, resolve_state, utc_date, \
     with_rejection_reason
 from waterline.schemas import FACT, FACT_COLUMNS
 from waterline.session import reliable_checkpoint
@@ -40,7 +42,10 @@ from waterline.sources.tables import Masters
 
 DEFAULT_BUCKETS = 16
 FACT_PARTS = ["year", "quarter"]
-PARTITION_KEYS = {"fact": FACT_PARTS, "quarantine": ["bucket"], "state": ["bucket"]}
+PARTITION_KEYS = {"fact": FACT_PARTS, "quarantine": ["load_month"], "state": ["bucket"]}
+#: A bucket of the state is written anew once it holds more than MAX_SMALL_FILES files below SMALL_FILE bytes.
+SMALL_FILE = 8 * 2**20
+MAX_SMALL_FILES = 32
 
 # Brings tables derived from the fact up to date: called with the store and the changed (year, quarter) pairs.
 Refresh = Callable[["FactStore", list[tuple]], None]
@@ -50,6 +55,11 @@ def bucket_of(id_col: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(id_col), F.lit(buckets)).cast("int")
 
 
+def load_month_of(loaded_at: Column) -> Column:
+    """UTC month of loading as a number such as 202607; 0 if unknown."""
+    return F.coalesce(F.date_format(utc_date(loaded_at), "yyyyMM").cast("int"), F.lit(0))
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -119,8 +129,26 @@ class FactStore:
             return self.spark.createDataFrame([], "transaction_id string, reason string, loaded_at timestamp")
         return self.spark.read.parquet(self.quarantine_path).select("transaction_id", "reason", "loaded_at")
 
-    def _state(self) -> DataFrame:
-        return self.spark.read.parquet(self.state_path)
+    def _state(self, buckets: list[int]) -> DataFrame:
+        """What was seen of the ids in ``buckets``; an id has a row for each merge that brought it."""
+        return self.spark.read.parquet(self.state_path).where(F.col("bucket").isin(buckets))
+
+    def _crowded(self, buckets: list[int]) -> list[int]:
+        """Those of ``buckets`` in which merges have left many small files."""
+        crowded = []
+        for bucket in buckets:
+            path, fs = _hadoop_path(self.spark, f"{self.state_path}/bucket={bucket}")
+            if fs.exists(path) and sum(f.getLen() < SMALL_FILE for f in fs.listStatus(path)) > MAX_SMALL_FILES:
+                crowded.append(bucket)
+        return crowded
+
+    def _parts_with(self, name: str, ids: DataFrame, candidates: list[tuple]) -> set[tuple]:
+        """Those of the ``candidates`` among a table's partitions that hold any of ``ids``; reads only the id column."""
+        path, keys = f"{self.root}/{name}", PARTITION_KEYS[name]
+        if not candidates or not path_exists(self.spark, path):
+            return set()
+        rows = self.spark.read.parquet(path).where(_parts_filter(candidates, keys))
+        return {tuple(r) for r in rows.join(ids, "transaction_id", "left_semi").select(*keys).distinct().collect()}
 
     # Writes -------------------------------------------------------------------------
     def _write_change(self, tables: dict[str, DataFrame], touched: dict[str, list[tuple]]) -> str:
@@ -133,13 +161,16 @@ class FactStore:
         return change
 
     def _apply(self, change: str, refresh: Refresh | None) -> list[tuple]:
-        """Overwrite the partitions a change lists, run ``refresh``, and mark the change as applied."""
+        """Overwrite the partitions a change lists, add what it saw, run ``refresh``, and mark it as applied."""
         spark = self.spark
         listed = spark.read.parquet(f"{change}/touched").collect()
         for name, keys in PARTITION_KEYS.items():
             touched = {tuple(r["part"]) for r in listed if r["name"] == name}
             if touched:
                 replace_parts(spark, spark.read.parquet(f"{change}/{name}"), f"{self.root}/{name}", keys, touched)
+        # Added again after a stop, these rows change nothing.
+        spark.read.parquet(f"{change}/seen").hint("rebalance", "bucket") \
+            .write.mode("append").partitionBy("bucket").parquet(self.state_path)
         quarters = sorted(tuple(r["part"]) for r in listed if r["name"] == "fact")
         if refresh is not None:
             refresh(self, quarters)
@@ -163,61 +194,54 @@ class FactStore:
         store and those pairs; if it is stopped, the next merge calls it again.
         """
         self.recover(refresh)
-        spark, n = self.spark, self.buckets
-        delta = reliable_checkpoint(line_state(batch).withColumn("bucket", bucket_of(F.col("transaction_id"), n)))
-        buckets = sorted(r[0] for r in delta.select("bucket").distinct().collect())
+        seen = reliable_checkpoint(
+            line_state(batch).withColumn("bucket", bucket_of(F.col("transaction_id"), self.buckets)))
+        buckets = sorted(r[0] for r in seen.select("bucket").distinct().collect())
         if not buckets:
             return []
-        exists = self.exists()
-        ids = delta.select("transaction_id")
-        if exists:
-            old_state = self._state().where(F.col("bucket").isin(buckets))
-            old_changed = old_state.join(ids, "transaction_id", "left_semi")
-        else:
-            old_state = old_changed = None
-
-        parts = [delta.select("transaction_id", "top", "bottom")]
-        if old_changed is not None:
-            parts.insert(0, old_changed.select("transaction_id", "top", "bottom"))
-        merged = merge_line_state(*parts)
+        ids, states = seen.select("transaction_id"), [seen.drop("bucket")]
+        old_quarters, old_months = set(), set()
+        if self.exists():
+            known = reliable_checkpoint(merge_line_state(
+                self._state(buckets).join(ids, "transaction_id", "left_semi").drop("bucket")))
+            states.append(known)
+            before = resolve_state(known).select(
+                F.year("transaction_date").alias("year"), F.quarter("transaction_date").alias("quarter"),
+                load_month_of(F.col("loaded_at")).alias("load_month"))
+            quarters = [tuple(r) for r in before.select(*FACT_PARTS).where("year is not null").distinct().collect()]
+            months = [tuple(r) for r in before.select("load_month").distinct().collect()]
+            old_quarters = self._parts_with("fact", ids, quarters)
+            old_months = self._parts_with("quarantine", ids, months)
 
         pm = prepare_masters(masters)
         checked = reliable_checkpoint(
-            with_rejection_reason(resolve_state(merged.select("transaction_id", "top", "bottom")), pm.skus,
-                                  pm.partners))
+            with_rejection_reason(resolve_state(merge_line_state(*states)), pm.skus, pm.partners))
         # Pricing is map-side work over the checkpointed lines, so it is recomputed rather than stored again.
-        new_rows = fact_from_priced(price_lines(checked.where(F.col("reason").isNull()), pm))
-        new_parts = {tuple(r) for r in new_rows.select(*FACT_PARTS).distinct().collect()}
-        old_parts = set()
-        if old_changed is not None:
-            old_parts = {tuple(r) for r in old_changed.where(F.col("part_year").isNotNull())
-                         .select("part_year", "part_quarter").distinct().collect()}
-        touched = sorted(new_parts | old_parts)
-
-        # Fact: touched partitions = their rows without the changed ids, plus the new rows.
-        content = new_rows
-        if path_exists(spark, self.fact_path):
-            kept = self.fact().where(_parts_filter(touched, FACT_PARTS)).join(ids, "transaction_id", "left_anti")
-            content = kept.unionByName(new_rows)
-
-        # Quarantine: touched buckets.
-        new_q = line_validation_quarantine(checked).withColumn("bucket", bucket_of(F.col("transaction_id"), n))
-        q_content = new_q
-        if path_exists(spark, self.quarantine_path):
-            old_q = spark.read.parquet(self.quarantine_path).where(F.col("bucket").isin(buckets))
-            q_content = old_q.join(ids, "transaction_id", "left_anti").unionByName(new_q)
-
-        placed = new_rows.select("transaction_id", F.col("year").alias("part_year"),
-                                 F.col("quarter").alias("part_quarter"))
-        new_state = merged.join(placed, "transaction_id", "left").withColumn(
-            "bucket", bucket_of(F.col("transaction_id"), n))
-        if old_state is not None:
-            new_state = old_state.join(ids, "transaction_id", "left_anti").unionByName(new_state)
-        in_buckets = [(b,) for b in buckets]
-        change = self._write_change(
-            {"fact": content.select(*FACT_COLUMNS), "quarantine": q_content, "state": new_state},
-            {"fact": touched, "quarantine": in_buckets, "state": in_buckets})
-        return self._apply(change, refresh)
+        valid = fact_from_priced(price_lines(checked.where(F.col("reason").isNull()), pm))
+        rejected = line_validation_quarantine(checked).withColumn("load_month", load_month_of(F.col("loaded_at")))
+
+        tables, touched = {"seen": seen}, {}
+        for name, new, old_parts in (("fact", valid, old_quarters), ("quarantine", rejected, old_months)):
+            keys = PARTITION_KEYS[name]
+            touched[name] = sorted(old_parts | {tuple(r) for r in new.select(*keys).distinct().collect()})
+            # A touched partition keeps its other ids' rows.
+            if path_exists(self.spark, f"{self.root}/{name}"):
+                stored = read_fact(self.spark, self.fact_path) if name == "fact" else self.spark.read.parquet(
+                    self.quarantine_path)
+                new = stored.where(_parts_filter(touched[name], keys)).join(ids, "transaction_id", "left_anti") \
+                    .unionByName(new)
+            tables[name] = new.select(*FACT_COLUMNS) if name == "fact" else new
+        crowded = self._crowded(buckets)
+        if crowded:
+            touched["state"] = [(b,) for b in crowded]
+            tables["state"] = merge_line_state(self._state(crowded)).withColumn(
+                "bucket", bucket_of(F.col("transaction_id"), self.buckets))
+
+        change = self._write_change(tables, touched)
+        quarters = self._apply(change, refresh)
+        path, fs = _hadoop_path(self.spark, change)
+        fs.delete(path, True)
+        return quarters
 
 
 def merge_batch_into_store(spark: SparkSession, root: str, existing_lines: DataFrame | None, batch: DataFrame,
