@@ -7,6 +7,9 @@ broadcast, others shuffled.
 lists, so matching a line to the intervals that hold its date is an
 equi-join on (key..., month) followed by an array filter on the line: no
 cross join, no range join and no shuffle of the lines.
+
+``keep_keys`` is for keys that grow with the data: most other rows are dropped
+before the join shuffles.
 """
 
 from __future__ import annotations
@@ -14,6 +17,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Hash places of a filter of keys.  64 share a row, so at most 2**18 small rows are broadcast, whatever the input.
+FILTER_PLACES = 2**24
+
+
 def month_key(date_col: Column) -> Column:
     return F.trunc(date_col, "month")
 
@@ -40,3 +47,19 @@ def effective_dated(intervals: DataFrame, keys: list[str], start: str, end: str,
 def first_covering(candidates: Column, date_col: Column) -> Column:
     """The first candidate whose [_from, _to] holds ``date_col``, or NULL."""
     return F.get(F.filter(candidates, lambda x: (x["_from"] <= date_col) & (date_col <= x["_to"])), 0)
+
+
+def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows of ``rows`` whose key is in ``keys``, a table of one column that ``rows`` has too.
+
+    The hash places taken by keys are broadcast as bits, which drops most rows without a key before the exact
+    join shuffles the rest.  With very many keys the places fill up and the join does all the work.
+    """
+    key = keys.columns[0]
+    place = F.pmod(F.xxhash64(key), F.lit(FILTER_PLACES))
+    word, bit = F.shiftright(place, 6), F.pmod(place, F.lit(64)).cast("int")
+    taken = (keys.select(word.alias("_word"), bit.alias("_bit")).groupBy("_word")
+             .agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits")))
+    likely = (rows.withColumn("_word", word).join(F.broadcast(taken), "_word")
+              .where(F.getbit("_bits", bit) == 1).select(*rows.columns))
+    return likely.join(keys, key, "left_semi")

@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from waterline.functions.lookup import keep_keys
 from waterline.schemas import LINE_PAYLOAD
 from waterline.operators.star_sql import with_star
 
@@ -155,10 +156,11 @@ def line_change_log(lines: DataFrame) -> DataFrame:
 
     Versions are ordered by loaded_at, then quantity_boxes and discount_pct
     (nulls first), then the remaining fields so the order is always total.
-    The window runs per id over distinct rows only, after exact copies have
-    been combined map-side.
+    Few ids come more than once, so these are found first from the id column alone;
+    only their rows are compared, exact copies combined map-side.
     """
-    distinct_rows = lines.dropDuplicates()
+    resent = lines.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("transaction_id")
+    distinct_rows = keep_keys(lines, resent).dropDuplicates()
     rest = [c for c in LINE_PAYLOAD if c not in ("quantity_boxes", "discount_pct")]
     order = [F.col("loaded_at").asc(), F.col("quantity_boxes").asc_nulls_first(),
              F.col("discount_pct").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in rest]]
