@@ -47,12 +47,15 @@ CURRENT_COLUMNS = ["transaction_id", "transaction_date", "loaded_at",
                    *[c for c in COMPARED_PAYLOAD if c != "transaction_date"], "conflict"]
 
 
-def line_state(lines: DataFrame, by: tuple[str, ...] = ("transaction_id",)) -> DataFrame:
-    """Aggregate raw rows to mergeable state per id (or per ``by``): top and bottom, remarks as a digest."""
+def line_state(lines: DataFrame, by: tuple[str, ...] = ("transaction_id",), also: tuple[Column, ...] = ()) -> DataFrame:
+    """Aggregate raw rows to mergeable state per id (or per ``by``): top and bottom, remarks as a digest.
+
+    ``also`` holds further aggregates to compute on the way.
+    """
     neg_load = (-F.unix_micros("loaded_at")).alias("neg_load")
     return (lines.groupBy(*by)
             .agg(F.max(F.struct(F.col("loaded_at"), *_compared_payload())).alias("top"),
-                 F.min(F.struct(neg_load, *_compared_payload())).alias("bottom")))
+                 F.min(F.struct(neg_load, *_compared_payload())).alias("bottom"), *also))
 
 
 def merge_line_state(*states: DataFrame) -> DataFrame:

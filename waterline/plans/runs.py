@@ -64,8 +64,8 @@ def line_change_log(spark, data_dir):
 
 
 def quarantine_summary(spark, data_dir):
-    build, _ = _build(spark, data_dir)
-    return summaries.quarantine_summary(build.quarantine, read_lines(spark, data_dir))
+    masters = read_masters(spark, data_dir)
+    return summaries.quarantine_summary(read_lines(spark, data_dir), masters.sku_master, masters.channel_partners)
 
 
 # Steps of the fact build ---------------------------------------------------------
