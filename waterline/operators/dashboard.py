@@ -14,11 +14,12 @@ from pyspark.sql.types import DecimalType
 from waterline.functions.numeric import (as_double, dec, hundred, mean, pct_change, ratio, round_quotient, round_to,
                                          rounded_change)
 from waterline.functions.rules import month_abbreviation
-from waterline.operators.analysis import (distributor_scorecard, distributor_scorecard_exact, family_analysis_exact,
+from waterline.operators.analysis import (DISTRIBUTOR_SCORECARD_SQL, distributor_scorecard, distributor_scorecard_exact, family_analysis_exact,
                                           promotion_summary_exact)
-from waterline.operators.findings import (contract_renewals, eligible_redemption_rate, growth_rebate,
+from waterline.operators.findings import (CONTRACT_RENEWALS_SQL, ELIGIBLE_REDEMPTION_RATE_SQL, GROWTH_REBATE_SQL,
+                                          HALF_YEAR_PRICE_CHANGE_SQL, PROMOTION_ACTIONS_SQL, contract_renewals, eligible_redemption_rate, growth_rebate,
                                           half_year_price_change, promotion_actions)
-from waterline.operators.reports import all_rows, pricing_recommendations
+from waterline.operators.reports import PRICING_RECOMMENDATIONS_SQL, all_rows, pricing_recommendations
 from waterline.operators.star_sql import (CAMPAIGN_STATUS_CTES, DISTRIBUTOR_SCORECARD_CTES,
                                          PERIOD_ROWS_CTES, TOP_PRODUCT_MATRIX_CTES, with_star)
 
@@ -348,3 +349,23 @@ FROM cs""")
 COMPETITOR_COMPARISON_SQL = with_star(TOP_PRODUCT_MATRIX_CTES + """
 SELECT rank, n, np, cp, CAST(round(CAST(cp AS DECIMAL(18,2)) - CAST(np AS DECIMAL(18,2)), 2) AS DOUBLE) AS gap
 FROM tpm WHERE rp = 'Daily' AND cp IS NOT NULL AND cp <> 0""")
+
+DASHBOARD_FINDINGS_SQL = f"""WITH halves AS ({HALF_YEAR_PRICE_CHANGE_SQL}), rates AS ({ELIGIBLE_REDEMPTION_RATE_SQL}),
+prices AS ({PRICING_RECOMMENDATIONS_SQL}), shares AS ({DISTRIBUTOR_SCORECARD_SQL}), actions AS ({PROMOTION_ACTIONS_SQL}),
+rebates AS ({GROWTH_REBATE_SQL}), renewals AS ({CONTRACT_RENEWALS_SQL}),
+latest AS (SELECT * FROM rebates WHERE 4 * year + quarter = (SELECT max(4 * year + quarter) FROM rebates))
+SELECT 'insight' AS section, 'PRICE_RISE_HELD' AS finding, family AS subject, asp_change_pct AS value FROM halves
+WHERE year = (SELECT max(year) FROM halves) AND asp_change_pct > 0 AND volume_change_pct >= 0
+UNION ALL SELECT 'insight', 'LOWEST_REDEMPTION', promo_id, redemption_rate FROM rates
+WHERE redemption_rate = (SELECT min(redemption_rate) FROM rates)
+UNION ALL SELECT 'insight', 'WIDEST_GAP', product_name, gap_to_competitor_pct FROM prices
+WHERE gap_to_competitor_pct = (SELECT max(gap_to_competitor_pct) FROM prices)
+UNION ALL SELECT 'insight', 'TOP_SHARE', distributor_name, revenue_share FROM shares
+WHERE revenue_share = (SELECT max(revenue_share) FROM shares)
+UNION ALL SELECT 'recommendation', 'PRICE_INCREASE', product_name, est_revenue_from_2pct_increase FROM prices
+WHERE recommendation = 'PRICE_INCREASE' AND est_revenue_from_2pct_increase IS NOT NULL
+UNION ALL SELECT 'recommendation', action, promo_name, saving FROM actions
+WHERE action IN ('RESTRUCTURE', 'DISCONTINUE') AND saving IS NOT NULL
+UNION ALL SELECT 'recommendation', 'GROWTH_REBATE', distributor_id, growth_rebate FROM latest
+WHERE growth_rebate > 0 AND revenue < (SELECT max(revenue) FROM latest)
+UNION ALL SELECT 'recommendation', 'RENEWAL_DUE', contract_id, days_left FROM renewals WHERE due_soon"""
