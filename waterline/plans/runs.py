@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from waterline.operators import analysis, campaigns, channel, closing, dashboard, estimates, fact as fact_ops, findings, growth
-from waterline.operators import lines as line_ops, reports, summaries
+from waterline.operators import lines as line_ops, reports, summaries, suspects
 from waterline.operators.fact import build_fact
 from waterline.plans import jobs
 from waterline.schemas import FACT
@@ -68,6 +68,11 @@ def quarantine_summary(spark, data_dir):
     return summaries.quarantine_summary(read_lines(spark, data_dir), masters.sku_master, masters.channel_partners)
 
 
+def duplicate_order_suspects(spark, data_dir):
+    build, _ = _build(spark, data_dir)
+    return suspects.duplicate_order_suspects(reliable_checkpoint(suspects.order_entries(build.priced)))
+
+
 # Steps of the fact build ---------------------------------------------------------
 
 def enrich_lines(spark, data_dir):
