@@ -82,3 +82,13 @@ def test_state_merges_batch_by_batch(spark):
     first, second = df.where(F.col("quantity_boxes") == 2), df.where(F.col("quantity_boxes") != 2)
     merged = L.resolve_state(L.merge_line_state(L.line_state(first), L.line_state(second)))
     assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, merged.collect()))
+
+
+def test_versions_gathered_by_quarter_are_the_current_ones(spark):
+    rows = [line("T1"), line("T2", qty=1), line("T2", qty=2, loaded=ts("2025-05-01")), line("T3"), line("T3"),
+            line("T4", qty=1), line("T4", qty=2), line("T5", remarks="late")]
+    df = lines_df(spark, rows)
+    gathered = L.current_versions_by_quarter(df)
+    assert sorted(gathered.drop("_quarter").collect(), key=str) == sorted(L.current_versions(df).collect(), key=str)
+    # Resolving once more by id would be a second shuffle of all rows: here they are only gathered.
+    assert gathered._jdf.queryExecution().optimizedPlan().toString().startswith("RebalancePartitions")
