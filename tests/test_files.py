@@ -68,3 +68,15 @@ def test_star_written_twice_keeps_one_copy(spark, data_root):
     assert {"year", "quarter"} <= set(stored.columns)
     assert _rows(files.read_fact(spark, f"{out}/fact")) == _rows(
         build_fact(read_lines(spark, data_dir), masters).fact)
+
+
+def test_compressed_export_is_small_and_lossless(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    fact = build_fact(read_lines(spark, data_dir), read_masters(spark, data_dir)).fact
+    root = f"{work_root(spark)}/csv-{uuid.uuid4().hex[:8]}"
+    size = {}
+    for compression in ("none", "gzip"):
+        files.write_csv(fact, f"{root}/{compression}", compression=compression)
+        size[compression] = spark.read.format("binaryFile").load(f"{root}/{compression}").agg(F.sum("length")).first()[0]
+    assert size["gzip"] * 3 < size["none"]
+    assert _rows(files.read_fact_csv(spark, f"{root}/gzip")) == _rows(fact)
