@@ -33,8 +33,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waterline.operators.fact import fact_from_priced, prepare_masters, price_lines
-from waterline.operators.lines import line_state, line_validation_quarantine, merge_line_state, resolve_state, utc_date, \
-    with_rejection_reason
+from waterline.operators.lines import by_quarter, line_state, line_validation_quarantine, merge_line_state, resolve_state, \
+    utc_date, with_rejection_reason
 from waterline.schemas import FACT, FACT_COLUMNS
 from waterline.session import reliable_checkpoint
 from waterline.sources.files import read_fact
@@ -85,14 +85,16 @@ def _parts_filter(parts: list[tuple], names: list[str]) -> Column:
     return cond
 
 
-def replace_parts(spark: SparkSession, df: DataFrame, path: str, names: list[str], touched: Iterable[tuple]) -> None:
+def replace_parts(spark: SparkSession, df: DataFrame, path: str, names: list[str], touched: Iterable[tuple],
+                  gathered: bool = False) -> None:
     """Replace the ``touched`` partitions of the table at ``path`` by ``df``'s rows.
 
-    ``df`` must not read ``path``.  Rows are gathered by partition; large partitions are split by size.
+    ``df`` must not read ``path``.  Rows are gathered by partition, unless they already are; large partitions are
+    split by size.
     """
     present = {tuple(r) for r in df.select(*names).distinct().collect()}
-    df.hint("rebalance", *names).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy(*names).parquet(path)
+    rows = df if gathered else df.hint("rebalance", *names)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*names).parquet(path)
     data_schema = StructType([f for f in df.schema.fields if f.name not in names])
     for part in set(touched) - present:
         sub = "/".join(f"{n}={v}" for n, v in zip(names, part))
@@ -167,7 +169,9 @@ class FactStore:
         for name, keys in PARTITION_KEYS.items():
             touched = {tuple(r["part"]) for r in listed if r["name"] == name}
             if touched:
-                replace_parts(spark, spark.read.parquet(f"{change}/{name}"), f"{self.root}/{name}", keys, touched)
+                # The first fact of a store was gathered before it was priced.
+                gathered = name == "fact" and not path_exists(spark, self.fact_path)
+                replace_parts(spark, spark.read.parquet(f"{change}/{name}"), f"{self.root}/{name}", keys, touched, gathered)
         # Added again after a stop, these rows change nothing.
         spark.read.parquet(f"{change}/seen").hint("rebalance", "bucket") \
             .write.mode("append").partitionBy("bucket").parquet(self.state_path)
@@ -214,8 +218,8 @@ class FactStore:
             old_months = self._parts_with("quarantine", ids, months)
 
         pm = prepare_masters(masters)
-        checked = reliable_checkpoint(
-            with_rejection_reason(resolve_state(merge_line_state(*states)), pm.skus, pm.partners))
+        merged = merge_line_state(*states) if len(states) > 1 else states[0]
+        checked = reliable_checkpoint(with_rejection_reason(by_quarter(resolve_state(merged)), pm.skus, pm.partners))
         # Pricing is map-side work over the checkpointed lines, so it is recomputed rather than stored again.
         valid = fact_from_priced(price_lines(checked.where(F.col("reason").isNull()), pm))
         rejected = line_validation_quarantine(checked).withColumn("load_month", load_month_of(F.col("loaded_at")))
