@@ -146,3 +146,34 @@ def test_a_small_batch_rewrites_only_what_it_touches(spark, monkeypatch):
     facts.merge(lines_df(spark, [line("T1", date="2025-08-01", loaded=ts("2025-08-30"), qty=9)]), masters)
     assert len([name for name in _files(facts.root) if name.startswith("state/")]) == 2
     assert {(r.transaction_id, r.quantity_boxes) for r in facts.fact().collect()} == {("T1", 2), ("T3", 2)}
+
+
+def _small_masters(spark):
+    masters = Masters(**{name: spark.createDataFrame([], schema) for name, schema in MASTER_SCHEMAS.items()})
+    return replace(masters, sku_master=skus_df(spark), channel_partners=partners_df(spark))
+
+
+def test_the_state_holds_an_agreed_version_once(spark):
+    facts = store.FactStore(spark, fresh_folder(spark, "compact"), buckets=1)
+    facts.merge(lines_df(spark, [line("T1"), line("T2", qty=1), line("T2", qty=2), line("T3"), line("T3")]), _small_masters(spark))
+    state = {r.transaction_id: r for r in spark.read.parquet(facts.state_path).collect()}
+    assert {i for i, r in state.items() if r.bottom is not None} == {"T2"}
+    # A second version of the same time disagrees with what was stored, and a later one settles it.
+    facts.merge(lines_df(spark, [line("T1", qty=9), line("T2", qty=5, loaded=ts("2025-06-01"))]), _small_masters(spark))
+    assert {(r.transaction_id, r.quantity_boxes) for r in facts.fact().collect()} == {("T2", 5), ("T3", 2)}
+    assert [tuple(r[:2]) for r in facts.quarantine().collect()] == [("T1", "conflict")]
+
+
+def test_a_stop_after_the_state_grew_loses_no_version(spark, monkeypatch):
+    monkeypatch.setattr(store, "MAX_SMALL_FILES", 0)
+    masters, facts = _small_masters(spark), store.FactStore(spark, fresh_folder(spark, "grown"), buckets=1)
+    facts.merge(lines_df(spark, [line("T1")]), masters)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError, match="stopped"):
+        facts.merge(lines_df(spark, [line("T1", qty=7, loaded=ts("2025-06-01")), line("T2")]), masters, stop)
+    # An older version comes last: the later one must still be known.
+    facts.merge(lines_df(spark, [line("T1", qty=3, loaded=ts("2025-05-01"))]), masters)
+    assert {(r.transaction_id, r.quantity_boxes) for r in facts.fact().collect()} == {("T1", 7), ("T2", 2)}

@@ -8,8 +8,8 @@ lists, so matching a line to the intervals that hold its date is an
 equi-join on (key..., month) followed by an array filter on the line: no
 cross join, no range join and no shuffle of the lines.
 
-``keep_keys`` is for keys that grow with the data: most other rows are dropped
-before the join shuffles.
+``keep_keys`` and ``drop_keys`` are for keys that grow with the data: most other
+rows are told apart before the join shuffles.
 """
 
 from __future__ import annotations
@@ -74,3 +74,22 @@ def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """
     key = keys.columns[0]
     return mark_keys(rows, F.col(key), keys, "_likely").where("_likely").select(*rows.columns).join(keys, key, "left_semi")
+
+
+def drop_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows of ``rows`` whose key is not in ``keys``, a table of one column that ``rows`` has too.
+
+    Most rows are kept without a shuffle; only those that likely have a key are compared exactly.
+    """
+    key = keys.columns[0]
+    marked = mark_keys(rows, F.col(key), keys, "_likely")
+    likely = marked.where("_likely").select(*rows.columns).join(keys, key, "left_anti").select(*rows.columns)
+    return marked.where(~F.col("_likely")).select(*rows.columns).unionByName(likely)
+
+
+def likely_shared(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The keys of ``rows`` that ``others`` has too, and few others; only hashes of the keys are shuffled."""
+    hashes = rows.select(F.xxhash64(key).alias("_id"), F.lit(1).alias("_side")).union(
+        others.select(F.xxhash64(key), F.lit(2)))
+    both = hashes.groupBy("_id").agg(F.expr("bit_or(_side)").alias("_sides")).where("_sides = 3").select("_id")
+    return mark_keys(rows.select(key), F.xxhash64(key), both, "_likely").where("_likely").select(key)

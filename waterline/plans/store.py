@@ -3,7 +3,7 @@
 Layout under one root folder:
 
 * ``state/``      versions seen per id (top/bottom structs, see ``operators.lines``), partitioned by ``bucket``
-                  (a hash of the id).  A merge only adds what its batch showed; readers combine an id's rows.
+                  (a hash of the id).  A merge only adds files with what its batch showed; readers combine an id's rows.
 * ``fact/``       the fact, partitioned by ``year`` and ``quarter``
 * ``quarantine/`` rejected current lines, partitioned by ``load_month``
 
@@ -14,7 +14,7 @@ alone.  Only a bucket of the state that has gathered many small files is written
 New contents are first written to a folder under ``changes/``, whose list of touched
 partitions is written last.  Only a change with that list is applied; a merge that
 was stopped while applying is applied again before the next one starts, so no
-stop loses rows.  A partition left without rows is overwritten with an empty table.
+stop loses rows.  What the batch showed is written once: its files are moved into the state.  A partition left without rows is overwritten with an empty table.
 An applied change is deleted by the merge that made it; those of stopped merges stay, marked as applied.
 
 A merge is idempotent: versions combine with max/min, so replaying
@@ -32,9 +32,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from waterline.functions.lookup import drop_keys, keep_keys, likely_shared, mark_keys
 from waterline.operators.fact import fact_from_priced, prepare_masters, price_lines
-from waterline.operators.lines import by_quarter, line_state, line_validation_quarantine, merge_line_state, resolve_state, \
-    utc_date, with_rejection_reason
+from waterline.operators.lines import by_quarter, compact_line_state, line_validation_quarantine, merge_line_state, \
+    resolve_state, utc_date, with_rejection_reason
 from waterline.schemas import FACT, FACT_COLUMNS
 from waterline.session import reliable_checkpoint
 from waterline.sources.files import read_fact
@@ -44,7 +45,7 @@ DEFAULT_BUCKETS = 16
 FACT_PARTS = ["year", "quarter"]
 PARTITION_KEYS = {"fact": FACT_PARTS, "quarantine": ["load_month"], "state": ["bucket"]}
 #: A bucket of the state is written anew once it holds more than MAX_SMALL_FILES files below SMALL_FILE bytes.
-SMALL_FILE = 8 * 2**20
+SMALL_FILE = 2 * 2**20
 MAX_SMALL_FILES = 32
 
 # Brings tables derived from the fact up to date: called with the store and the changed (year, quarter) pairs.
@@ -145,22 +146,36 @@ class FactStore:
         return crowded
 
     def _parts_with(self, name: str, ids: DataFrame, candidates: list[tuple]) -> set[tuple]:
-        """Those of the ``candidates`` among a table's partitions that hold any of ``ids``; reads only the id column."""
+        """Those of the ``candidates`` among a table's partitions that hold any of ``ids``; reads only the ids."""
         path, keys = f"{self.root}/{name}", PARTITION_KEYS[name]
         if not candidates or not path_exists(self.spark, path):
             return set()
         rows = self.spark.read.parquet(path).where(_parts_filter(candidates, keys))
-        return {tuple(r) for r in rows.join(ids, "transaction_id", "left_semi").select(*keys).distinct().collect()}
+        return {tuple(r) for r in keep_keys(rows.select("transaction_id", *keys), ids).select(*keys).distinct().collect()}
 
     # Writes -------------------------------------------------------------------------
-    def _write_change(self, tables: dict[str, DataFrame], touched: dict[str, list[tuple]]) -> str:
+    def _write_seen(self, batch: DataFrame, change: str) -> DataFrame:
+        """Write what a batch shows of each id, by bucket, and read it back."""
+        seen = compact_line_state(batch).withColumn("bucket", bucket_of(F.col("transaction_id"), self.buckets))
+        seen.write.partitionBy("bucket").parquet(f"{change}/seen")
+        return self.spark.read.schema(seen.schema).parquet(f"{change}/seen")
+
+    def _move_seen(self, change: str) -> None:
+        """Add the files with what a batch showed to the state; those moved before a stop are there already."""
+        path, fs = _hadoop_path(self.spark, f"{change}/seen")
+        for bucket in (s.getPath() for s in fs.listStatus(path) if s.isDirectory()):
+            target = f"{self.state_path}/{bucket.getName()}"
+            fs.mkdirs(_hadoop_path(self.spark, target)[0])
+            for file in (s.getPath() for s in fs.listStatus(bucket)):
+                if not fs.rename(file, _hadoop_path(self.spark, f"{target}/{file.getName()}")[0]):
+                    raise OSError(f"could not move {file} to {target}")
+
+    def _write_change(self, change: str, tables: dict[str, DataFrame], touched: dict[str, list[tuple]]) -> None:
         """Write the new contents of ``touched`` partitions beside the store, and their list last."""
-        change = f"{self.root}/changes/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         for name, df in tables.items():
             df.write.parquet(f"{change}/{name}")
         parts = [(name, [int(v) for v in part]) for name, parts in touched.items() for part in parts]
         self.spark.createDataFrame(parts, "name string, part array<int>").coalesce(1).write.parquet(f"{change}/touched")
-        return change
 
     def _apply(self, change: str, refresh: Refresh | None) -> list[tuple]:
         """Overwrite the partitions a change lists, add what it saw, run ``refresh``, and mark it as applied."""
@@ -169,12 +184,10 @@ class FactStore:
         for name, keys in PARTITION_KEYS.items():
             touched = {tuple(r["part"]) for r in listed if r["name"] == name}
             if touched:
-                # The first fact of a store was gathered before it was priced.
-                gathered = name == "fact" and not path_exists(spark, self.fact_path)
-                replace_parts(spark, spark.read.parquet(f"{change}/{name}"), f"{self.root}/{name}", keys, touched, gathered)
-        # Added again after a stop, these rows change nothing.
-        spark.read.parquet(f"{change}/seen").hint("rebalance", "bucket") \
-            .write.mode("append").partitionBy("bucket").parquet(self.state_path)
+                # New lines of the fact were gathered before they were priced, and stored ones lie by quarter.
+                replace_parts(spark, spark.read.parquet(f"{change}/{name}"), f"{self.root}/{name}", keys, touched,
+                              name == "fact")
+        self._move_seen(change)
         quarters = sorted(tuple(r["part"]) for r in listed if r["name"] == "fact")
         if refresh is not None:
             refresh(self, quarters)
@@ -198,52 +211,56 @@ class FactStore:
         store and those pairs; if it is stopped, the next merge calls it again.
         """
         self.recover(refresh)
-        seen = reliable_checkpoint(
-            line_state(batch).withColumn("bucket", bucket_of(F.col("transaction_id"), self.buckets)))
+        change = f"{self.root}/changes/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        path, fs = _hadoop_path(self.spark, change)
+        seen = self._write_seen(batch, change)
         buckets = sorted(r[0] for r in seen.select("bucket").distinct().collect())
         if not buckets:
+            fs.delete(path, True)
             return []
-        ids, states = seen.select("transaction_id"), [seen.drop("bucket")]
+        merged, again = seen.drop("bucket"), None
         old_quarters, old_months = set(), set()
         if self.exists():
-            known = reliable_checkpoint(merge_line_state(
-                self._state(buckets).join(ids, "transaction_id", "left_semi").drop("bucket")))
-            states.append(known)
+            state = self._state(buckets).drop("bucket")
+            # Few ids were seen before; only these are looked up and combined.
+            again = reliable_checkpoint(likely_shared(merged, state, "transaction_id"))
+            known = reliable_checkpoint(merge_line_state(keep_keys(state, again)))
+            marked = mark_keys(merged, F.col("transaction_id"), again, "_again")
+            merged = marked.where(~F.col("_again")).drop("_again").unionByName(
+                merge_line_state(marked.where("_again").drop("_again"), known))
             before = resolve_state(known).select(
                 F.year("transaction_date").alias("year"), F.quarter("transaction_date").alias("quarter"),
                 load_month_of(F.col("loaded_at")).alias("load_month"))
             quarters = [tuple(r) for r in before.select(*FACT_PARTS).where("year is not null").distinct().collect()]
             months = [tuple(r) for r in before.select("load_month").distinct().collect()]
-            old_quarters = self._parts_with("fact", ids, quarters)
-            old_months = self._parts_with("quarantine", ids, months)
+            old_quarters = self._parts_with("fact", again, quarters)
+            old_months = self._parts_with("quarantine", again, months)
 
         pm = prepare_masters(masters)
-        merged = merge_line_state(*states) if len(states) > 1 else states[0]
         checked = reliable_checkpoint(with_rejection_reason(by_quarter(resolve_state(merged)), pm.skus, pm.partners))
         # Pricing is map-side work over the checkpointed lines, so it is recomputed rather than stored again.
         valid = fact_from_priced(price_lines(checked.where(F.col("reason").isNull()), pm))
         rejected = line_validation_quarantine(checked).withColumn("load_month", load_month_of(F.col("loaded_at")))
 
-        tables, touched = {"seen": seen}, {}
+        tables, touched = {}, {}
         for name, new, old_parts in (("fact", valid, old_quarters), ("quarantine", rejected, old_months)):
             keys = PARTITION_KEYS[name]
             touched[name] = sorted(old_parts | {tuple(r) for r in new.select(*keys).distinct().collect()})
             # A touched partition keeps its other ids' rows.
-            if path_exists(self.spark, f"{self.root}/{name}"):
+            if again is not None and path_exists(self.spark, f"{self.root}/{name}"):
                 stored = read_fact(self.spark, self.fact_path) if name == "fact" else self.spark.read.parquet(
                     self.quarantine_path)
-                new = stored.where(_parts_filter(touched[name], keys)).join(ids, "transaction_id", "left_anti") \
-                    .unionByName(new)
+                new = drop_keys(stored.where(_parts_filter(touched[name], keys)), again).unionByName(new)
             tables[name] = new.select(*FACT_COLUMNS) if name == "fact" else new
         crowded = self._crowded(buckets)
         if crowded:
             touched["state"] = [(b,) for b in crowded]
-            tables["state"] = merge_line_state(self._state(crowded)).withColumn(
+            # With this batch, whose files may have been moved already when the bucket is replaced after a stop.
+            tables["state"] = merge_line_state(self._state(crowded), seen.where(F.col("bucket").isin(crowded))).withColumn(
                 "bucket", bucket_of(F.col("transaction_id"), self.buckets))
 
-        change = self._write_change(tables, touched)
+        self._write_change(change, tables, touched)
         quarters = self._apply(change, refresh)
-        path, fs = _hadoop_path(self.spark, change)
         fs.delete(path, True)
         return quarters
 
