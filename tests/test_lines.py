@@ -92,3 +92,25 @@ def test_versions_gathered_by_quarter_are_the_current_ones(spark):
     assert sorted(gathered.drop("_quarter").collect(), key=str) == sorted(L.current_versions(df).collect(), key=str)
     # Resolving once more by id would be a second shuffle of all rows: here they are only gathered.
     assert gathered._jdf.queryExecution().optimizedPlan().toString().startswith("RebalancePartitions")
+
+
+def test_only_ids_that_come_more_than_once_are_compared(spark, monkeypatch):
+    rows = [line("T1"), line("T2", qty=1), line("T2", qty=2, loaded=ts("2025-05-01")), line("T3", qty=1), line("T3", qty=2)]
+    compared, real = [], L.line_state
+
+    def recording(lines, **more):
+        compared.extend(r.transaction_id for r in lines.select("transaction_id").collect())
+        return real(lines, **more)
+
+    monkeypatch.setattr(L, "line_state", recording)
+    df = lines_df(spark, rows)
+    got = L.current_versions(df)
+    assert sorted(compared) == ["T2", "T2", "T3", "T3"]
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, L.resolve_state(real(df)).collect()), key=str)
+
+
+def test_current_versions_of_ids_that_ever_met_a_condition(spark):
+    rows = [line("T1"), line("T2", date="2026-03-10"), line("T3"), line("T3", date="2026-03-10"), line("T4"), line("T4", qty=5)]
+    got = L.current_versions(lines_df(spark, rows), ever=F.year("transaction_date") == 2025)
+    assert sorted((r.transaction_id, str(r.transaction_date), r.conflict) for r in got.collect()) == [
+        ("T1", "2025-03-10", False), ("T3", "2026-03-10", False), ("T4", "None", True)]
