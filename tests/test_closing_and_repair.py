@@ -177,3 +177,27 @@ def test_a_stop_after_the_state_grew_loses_no_version(spark, monkeypatch):
     # An older version comes last: the later one must still be known.
     facts.merge(lines_df(spark, [line("T1", qty=3, loaded=ts("2025-05-01"))]), masters)
     assert {(r.transaction_id, r.quantity_boxes) for r in facts.fact().collect()} == {("T1", 7), ("T2", 2)}
+
+
+def test_new_quarters_are_written_once_and_survive_a_stop(spark, data_root, monkeypatch):
+    lines, masters = read_lines(spark, f"{data_root}/sf0.001"), read_masters(spark, f"{data_root}/sf0.001")
+    facts = store.FactStore(spark, fresh_folder(spark, "moved"), buckets=2)
+    replaced, replace_parts, move, moved = [], store.replace_parts, store.FactStore._move_files, []
+
+    def recording(*args):
+        replaced.append(args[2])
+        replace_parts(*args)
+
+    def stopping(self, source, target):
+        if len(moved) == 2:
+            raise RuntimeError("stopped")
+        moved.append(move(self, source, target))
+
+    monkeypatch.setattr(store, "replace_parts", recording)
+    monkeypatch.setattr(store.FactStore, "_move_files", stopping)
+    with pytest.raises(RuntimeError, match="stopped"):
+        facts.merge(lines, masters)
+    monkeypatch.setattr(store.FactStore, "_move_files", move)
+    facts.recover()
+    assert facts.fact_path not in replaced
+    assert _rows(facts.fact()) == _rows(build_fact(lines, masters).fact)

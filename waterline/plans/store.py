@@ -14,7 +14,8 @@ alone.  Only a bucket of the state that has gathered many small files is written
 New contents are first written to a folder under ``changes/``, whose list of touched
 partitions is written last.  Only a change with that list is applied; a merge that
 was stopped while applying is applied again before the next one starts, so no
-stop loses rows.  What the batch showed is written once: its files are moved into the state.  A partition left without rows is overwritten with an empty table.
+stop loses rows.  What the batch showed is written once: its files are moved into the state, and so are those of
+fact quarters that the store does not have yet.  A partition left without rows is overwritten with an empty table.
 An applied change is deleted by the merge that made it; those of stopped merges stay, marked as applied.
 
 A merge is idempotent: versions combine with max/min, so replaying
@@ -43,6 +44,8 @@ from waterline.sources.tables import Masters
 
 DEFAULT_BUCKETS = 16
 FACT_PARTS = ["year", "quarter"]
+#: Fact quarters that a change brings and the store did not have before.
+NEW_QUARTERS = "new_fact"
 PARTITION_KEYS = {"fact": FACT_PARTS, "quarantine": ["load_month"], "state": ["bucket"]}
 #: A bucket of the state is written anew once it holds more than MAX_SMALL_FILES files below SMALL_FILE bytes.
 SMALL_FILE = 2 * 2**20
@@ -86,6 +89,10 @@ def _parts_filter(parts: list[tuple], names: list[str]) -> Column:
     return cond
 
 
+def part_folder(names: list[str], values: Iterable) -> str:
+    return "/".join(f"{n}={v}" for n, v in zip(names, values))
+
+
 def replace_parts(spark: SparkSession, df: DataFrame, path: str, names: list[str], touched: Iterable[tuple],
                   gathered: bool = False) -> None:
     """Replace the ``touched`` partitions of the table at ``path`` by ``df``'s rows.
@@ -98,8 +105,7 @@ def replace_parts(spark: SparkSession, df: DataFrame, path: str, names: list[str
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*names).parquet(path)
     data_schema = StructType([f for f in df.schema.fields if f.name not in names])
     for part in set(touched) - present:
-        sub = "/".join(f"{n}={v}" for n, v in zip(names, part))
-        spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{path}/{sub}")
+        spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{path}/{part_folder(names, part)}")
 
 
 class FactStore:
@@ -160,20 +166,24 @@ class FactStore:
         seen.write.partitionBy("bucket").parquet(f"{change}/seen")
         return self.spark.read.schema(seen.schema).parquet(f"{change}/seen")
 
+    def _move_files(self, source: str, target: str) -> None:
+        """Move the files of one folder into another; those moved before a stop are there already."""
+        path, fs = _hadoop_path(self.spark, source)
+        fs.mkdirs(_hadoop_path(self.spark, target)[0])
+        for file in (s.getPath() for s in fs.listStatus(path)):
+            if not fs.rename(file, _hadoop_path(self.spark, f"{target}/{file.getName()}")[0]):
+                raise OSError(f"could not move {file} to {target}")
+
     def _move_seen(self, change: str) -> None:
-        """Add the files with what a batch showed to the state; those moved before a stop are there already."""
+        """Add the files with what a batch showed to the state."""
         path, fs = _hadoop_path(self.spark, f"{change}/seen")
         for bucket in (s.getPath() for s in fs.listStatus(path) if s.isDirectory()):
-            target = f"{self.state_path}/{bucket.getName()}"
-            fs.mkdirs(_hadoop_path(self.spark, target)[0])
-            for file in (s.getPath() for s in fs.listStatus(bucket)):
-                if not fs.rename(file, _hadoop_path(self.spark, f"{target}/{file.getName()}")[0]):
-                    raise OSError(f"could not move {file} to {target}")
+            self._move_files(str(bucket), f"{self.state_path}/{bucket.getName()}")
 
     def _write_change(self, change: str, tables: dict[str, DataFrame], touched: dict[str, list[tuple]]) -> None:
         """Write the new contents of ``touched`` partitions beside the store, and their list last."""
         for name, df in tables.items():
-            df.write.parquet(f"{change}/{name}")
+            df.write.partitionBy(*PARTITION_KEYS[name] if name == "fact" else []).parquet(f"{change}/{name}")
         parts = [(name, [int(v) for v in part]) for name, parts in touched.items() for part in parts]
         self.spark.createDataFrame(parts, "name string, part array<int>").coalesce(1).write.parquet(f"{change}/touched")
 
@@ -183,12 +193,17 @@ class FactStore:
         listed = spark.read.parquet(f"{change}/touched").collect()
         for name, keys in PARTITION_KEYS.items():
             touched = {tuple(r["part"]) for r in listed if r["name"] == name}
-            if touched:
+            if touched and name == "fact":
                 # New lines of the fact were gathered before they were priced, and stored ones lie by quarter.
-                replace_parts(spark, spark.read.parquet(f"{change}/{name}"), f"{self.root}/{name}", keys, touched,
-                              name == "fact")
+                rows = read_fact(spark, f"{change}/fact").where(_parts_filter(sorted(touched), keys))
+                replace_parts(spark, rows, self.fact_path, keys, touched, True)
+            elif touched:
+                replace_parts(spark, spark.read.parquet(f"{change}/{name}"), f"{self.root}/{name}", keys, touched)
+        new = [tuple(r["part"]) for r in listed if r["name"] == NEW_QUARTERS]
+        for folder in (part_folder(FACT_PARTS, part) for part in new):
+            self._move_files(f"{change}/fact/{folder}", f"{self.fact_path}/{folder}")
         self._move_seen(change)
-        quarters = sorted(tuple(r["part"]) for r in listed if r["name"] == "fact")
+        quarters = sorted([*new, *(tuple(r["part"]) for r in listed if r["name"] == "fact")])
         if refresh is not None:
             refresh(self, quarters)
         path, fs = _hadoop_path(spark, f"{change}/touched")
@@ -259,6 +274,9 @@ class FactStore:
             tables["state"] = merge_line_state(self._state(crowded), seen.where(F.col("bucket").isin(crowded))).withColumn(
                 "bucket", bucket_of(F.col("transaction_id"), self.buckets))
 
+        touched[NEW_QUARTERS] = [p for p in touched["fact"]
+                                 if not path_exists(self.spark, f"{self.fact_path}/{part_folder(FACT_PARTS, p)}")]
+        touched["fact"] = [p for p in touched["fact"] if p not in touched[NEW_QUARTERS]]
         self._write_change(change, tables, touched)
         quarters = self._apply(change, refresh)
         fs.delete(path, True)
