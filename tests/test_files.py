@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from waterline.operators.fact import build_fact
-from waterline.plans import jobs
+from waterline.plans import jobs, runs
 from waterline.session import work_root
 from waterline.sources import files
 from waterline.sources.tables import read_lines, read_masters
@@ -70,6 +70,15 @@ def test_star_written_twice_keeps_one_copy(spark, data_root):
         build_fact(read_lines(spark, data_dir), masters).fact)
 
 
+def test_feed_stores_only_the_columns_it_reads(spark, data_root, monkeypatch):
+    data_dir = f"{data_root}/sf0.001"
+    fact, masters = runs._stored_fact(spark, data_dir)
+    whole, written, write = jobs.feed_document(fact, masters).collect(), [], files.write_parquet
+    monkeypatch.setattr(files, "write_parquet", lambda df, path: (written.extend(df.columns), write(df, path)))
+    assert runs.dashboard_feed(spark, data_dir).collect() == whole
+    assert "net_revenue" in written and "transaction_id" not in written
+
+
 def test_compressed_export_is_small_and_lossless(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     fact = build_fact(read_lines(spark, data_dir), read_masters(spark, data_dir)).fact

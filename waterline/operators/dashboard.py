@@ -24,6 +24,10 @@ from waterline.operators.star_sql import (CAMPAIGN_STATUS_CTES, DISTRIBUTOR_SCOR
                                          PERIOD_ROWS_CTES, TOP_PRODUCT_MATRIX_CTES, with_star)
 
 FEED_SECTIONS = ["quarterly", "monthly", "products", "promos", "distributors", "insights", "recommendations"]
+#: Columns of the fact that the feed is computed from.
+FEED_INPUT = ["product_name", "family", "lens_type", "replacement", "distributor_id", "distributor_name", "distributor_tier",
+              "total_lenses", "list_price_per_lens", "discount_pct", "net_price_per_lens", "net_revenue", "gross_margin",
+              "margin_pct", "rebate_amount", "rebate_promo_id", "month", "quarter", "year", "eligible_promo_id"]
 
 
 def _target_year(df: DataFrame, year: int | None) -> DataFrame:
